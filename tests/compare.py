@@ -32,14 +32,14 @@ def normalize(value):
 def _sort_key(row):
     def key(v):
         if v is None:
-            return (0, "")
-        if isinstance(v, float):
-            return (1, f"{v:.6e}")
+            return (0, 0)
         if isinstance(v, bool):
-            return (2, str(v))
+            return (2, int(v))
+        if isinstance(v, float):
+            return (1, float(f"{v:.8g}"))
         if isinstance(v, int):
-            return (1, f"{float(v):.6e}")
-        return (3, repr(v))
+            return (1, v)
+        return (3, 0, repr(v))
     return tuple(key(v) for v in row)
 
 
