@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.money import parse_currency, strip_space
+from staylens.functions.money import parse_currency, parse_digits, strip_space
 
 NIGHTS_PER_STAY = 3
 REVIEWED_SHARE = 0.7  # share of stays that leave a review
@@ -141,3 +141,16 @@ def preview_rows(listings: DataFrame, n: int = 20) -> DataFrame:
 def dedup_listings(listings: DataFrame) -> DataFrame:
     """One copy of each distinct row (all columns compared, NULL equal to NULL)."""
     return listings.distinct()
+
+
+def money_texts(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every distinct non-NULL text among the listing and calendar money columns."""
+    listed = listings.select(F.explode(F.array("price", "weekly_price", "cleaning_fee")).alias("text"))
+    nightly = calendar.select(F.col("price").alias("text"))
+    return listed.unionByName(nightly).where("text IS NOT NULL").distinct()
+
+
+def parsed_money_texts(listings: DataFrame, calendar: DataFrame, digits_only: bool = False) -> DataFrame:
+    """(text, value) for each distinct money text, by the currency or the digit-keeping rule."""
+    parse = parse_digits if digits_only else parse_currency
+    return money_texts(listings, calendar).select("text", parse("text").alias("value"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import market
-from staylens.sources.tables import LISTINGS, load
+from staylens.sources.tables import CALENDAR, LISTINGS, load
 
 
 def _listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,3 +70,12 @@ def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.dedup_listings(_listings(spark, base_dir))
+
+
+def parse_currency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.parsed_money_texts(_listings(spark, base_dir), load(spark, base_dir, CALENDAR))
+
+
+def parse_digits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.parsed_money_texts(_listings(spark, base_dir), load(spark, base_dir, CALENDAR),
+                                     digits_only=True)

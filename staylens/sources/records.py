@@ -187,7 +187,7 @@ def _typed(text: Column, kind: str) -> Column:
         return F.when(value.rlike(SIGNED_DECIMAL), value.try_cast("double"))
     if kind == "date":
         return F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                      F.try_to_date(value, F.lit("yyyy-MM-dd")))
+                      F.try_to_date(value, "yyyy-MM-dd"))
     return value
 
 
