@@ -7,12 +7,18 @@ UDF so values cross to Python in Arrow batches rather than one row at a time.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's functions to Python workers by value, so workers do not
+# need the package installed to run a cleaner defined here.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def value_cleaner(fn: Callable[[object], object], return_type: str = "double") -> Callable[[Column], Column]:
     """Turn ``fn(value) -> cleaned`` into a Column function; ``fn`` sees None for NULL."""

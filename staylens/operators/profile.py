@@ -72,15 +72,17 @@ def distinct_counts(export: RawExport) -> DataFrame:
 
 
 def approx_distinct_counts(export: RawExport, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates per column, all in one aggregate over the lines."""
-    fields = split_fields("value")
-    estimates = [F.approx_count_distinct(field_at(fields, i), relative_error).alias(f"c{i}")
-                 for i in range(export.width)]
-    row = export.data_lines().agg(*estimates)
-    unpivoted = row.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.col(f"c{i}").alias("distinct_values"))
-        for i in range(export.width)])))
-    return (export.catalog().join(unpivoted, "position", "left")
+    """HyperLogLog++ estimates per column.
+
+    Lines are unpivoted to (position, value) and grouped by position, so each
+    map task sends one sketch per column to the shuffle.  (One aggregate with a
+    sketch per column keeps every sketch in a single wide buffer, which is far
+    slower at this precision.)
+    """
+    pairs = _pairs(export.data_lines(), list(range(export.width)))
+    estimates = pairs.groupBy("position").agg(
+        F.approx_count_distinct("value", relative_error).alias("distinct_values"))
+    return (export.catalog().join(estimates, "position", "left")
             .select(F.col("position").cast("int"), "column_name",
                     F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
 

@@ -56,26 +56,38 @@ def _tabs(text: Column) -> Column:
     return F.length(text) - F.length(F.translate(text, "\t", ""))
 
 
-def _from_field_start(text: Column) -> tuple[Column, Column]:
-    """(ends inside quotes 0/1, separators) for text that starts at a field start."""
-    masked = F.regexp_replace(text, QUOTED_FIELD, "$1Q")
+def _mask(text: Column) -> Column:
+    """The text with every complete quoted field replaced by a placeholder."""
+    return F.regexp_replace(text, QUOTED_FIELD, "$1Q")
+
+
+def _from_masked(masked: Column) -> tuple[Column, Column]:
+    """(ends inside quotes 0/1, separators) for masked text that starts at a field start."""
     opens = masked.rlike(FIELD_START_QUOTE)
     head = F.regexp_extract(masked, BEFORE_OPEN_QUOTE, 1)
     return opens.cast("int"), _tabs(F.when(opens, head).otherwise(masked))
 
 
 def line_transitions(lines: DataFrame) -> DataFrame:
-    """Adds e0, n0 (start outside quotes) and e1, n1 (start inside a quoted field)."""
+    """Adds e0, n0 (start outside quotes) and e1, n1 (start inside a quoted field).
+
+    The masked texts are computed in their own projection so that each regular
+    expression runs once per line; later expressions only read those columns.
+    """
     value = F.col("value")
-    e0, n0 = _from_field_start(value)
-    rest = F.regexp_extract(value, AFTER_QUOTE_TAB, 1)
-    rest_end, rest_seps = _from_field_start(rest)
     closes_with_tab = value.contains('"\t')
-    e1 = (F.when(closes_with_tab, rest_end).when(value.endswith('"'), F.lit(0))
-          .otherwise(F.lit(1)))
-    n1 = F.when(closes_with_tab, rest_seps + 1).otherwise(F.lit(0))
-    return lines.select("file_name", "line_no", e0.alias("e0"), n0.alias("n0"),
-                        e1.alias("e1"), n1.alias("n1"))
+    staged = lines.select(
+        "file_name", "line_no",
+        _mask(value).alias("_masked"),
+        F.when(closes_with_tab, _mask(F.regexp_extract(value, AFTER_QUOTE_TAB, 1))).alias("_rest"),
+        F.when(closes_with_tab, F.lit(2)).when(value.endswith('"'), F.lit(0))
+        .otherwise(F.lit(1)).alias("_close"))
+    e0, n0 = _from_masked(F.col("_masked"))
+    rest_end, rest_seps = _from_masked(F.col("_rest"))
+    e1 = F.when(F.col("_close") == 2, rest_end).when(F.col("_close") == 0, F.lit(0)).otherwise(F.lit(1))
+    n1 = F.when(F.col("_close") == 2, rest_seps + 1).otherwise(F.lit(0))
+    return staged.select("file_name", "line_no", e0.alias("e0"), n0.alias("n0"),
+                         e1.alias("e1"), n1.alias("n1"))
 
 
 def _compose(df: DataFrame, partition: list[str], order: str, out0: str, out1: str,
@@ -193,11 +205,15 @@ def _typed(text: Column, kind: str) -> Column:
 
 def typed_rows(accepted: DataFrame, export: RawExport,
                types: list[tuple[str, str]] = LISTING_COLUMNS) -> DataFrame:
-    """Convert accepted records to rows named by the header, typed by ``types``."""
+    """Convert accepted records to rows named by the header, typed by ``types``.
+
+    The record is split once, in its own projection; the typed columns then
+    read that array.
+    """
     kinds = dict(types)
-    fields = record_fields(F.col("text"))
-    return accepted.select(*[
-        _typed(F.get(fields, F.lit(i)), kinds.get(name, "string")).alias(name)
+    split = accepted.select(record_fields(F.col("text")).alias("_fields"))
+    return split.select(*[
+        _typed(F.get(F.col("_fields"), F.lit(i)), kinds.get(name, "string")).alias(name)
         for i, name in enumerate(export.names)])
 
 

@@ -94,3 +94,49 @@ def test_export_records_match_sequential_reader(spark, folder):
     assert set(got) == set(expected)
     for key, (text, fields) in expected.items():
         assert got[key] == (len(fields), fields), key
+
+
+def _typed_value(text, kind):
+    import datetime as dt
+    import re
+    if text is None or text == "":
+        return None
+    if kind in ("bigint", "int"):
+        if not re.fullmatch(r"[+-]?[0-9]+", text):
+            return None
+        value = int(text)
+        bits = 63 if kind == "bigint" else 31
+        return value if -(1 << bits) <= value < (1 << bits) else None
+    if kind == "double":
+        if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+            return None
+        return float(text)
+    if kind == "date":
+        try:
+            return dt.date.fromisoformat(text) if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text) else None
+        except ValueError:
+            return None
+    return text
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_typed_load_and_quarantine_match_sequential_reader(spark, folder):
+    from staylens.plans.exports import load_listings_typed, quarantine_malformed_lines
+    from staylens.sources.tables import LISTING_COLUMNS
+    from tests.compare import assert_same_rows
+
+    base = sf_dir(folder)
+    lines = load(spark, base, LISTING_LINES).collect()
+    header = {r.file_name: r.value for r in lines if r.line_no == 1}
+    records = parse_export([(r.file_name, r.line_no, r.value) for r in lines])
+    width = len(next(iter(header.values())).split("\t"))
+    rows, rejects = [], []
+    for (file_name, line_no), (text, fields) in records.items():
+        if text == header[file_name]:
+            rejects.append((file_name, line_no, "header", len(fields)))
+        elif len(fields) != width:
+            rejects.append((file_name, line_no, "field_count", len(fields)))
+        else:
+            rows.append(tuple(_typed_value(f, kind) for f, (_, kind) in zip(fields, LISTING_COLUMNS)))
+    assert_same_rows(load_listings_typed(spark, base).collect(), rows)
+    assert_same_rows(quarantine_malformed_lines(spark, base).collect(), rejects)
