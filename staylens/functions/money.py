@@ -64,5 +64,7 @@ def two_decimals(c: Column | str, prefix: str = "") -> Column:
 
     ``prefix`` goes before the whole text, so a negative price reads '$-5.00'.
     """
-    text = F.format_string("%.2f", F.round(_col(c).cast("double"), 2))
+    value = _col(c).cast("double")
+    # format_string renders NULL as the text 'null' cut to the precision; keep NULL.
+    text = F.when(value.isNotNull(), F.format_string("%.2f", F.round(value, 2)))
     return F.concat(F.lit(prefix), text) if prefix else text

@@ -2,8 +2,8 @@
 
 CSV options are set for an exact round trip: quotes are escaped by doubling,
 leading and trailing spaces are kept, NULL is written as an empty field and
-the empty string as "", and records may span lines (``multiLine``) because
-text fields hold line breaks.  Reading always takes an explicit schema, so no
+the empty string as "" (and read back apart), and records may span lines
+(``multiLine``) because text fields hold line breaks.  Reading always takes an explicit schema, so no
 extra pass infers types.
 
 ``append_csv_checked`` refuses to add rows whose columns differ from those
@@ -44,7 +44,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
                    sep: str = ",", header: bool = True) -> DataFrame:
     options = _csv_options(sep, header)
-    options.update({"multiLine": "true", "emptyValue": "", "mode": "FAILFAST"})
+    # An unquoted empty field reads as ``nullValue`` and a quoted empty field
+    # ("") as ``emptyValue``; Spark then turns any value equal to ``nullValue``
+    # into NULL.  A NUL character as the null token keeps '' and NULL apart.
+    options.update({"multiLine": "true", "nullValue": "\u0000", "emptyValue": "",
+                    "mode": "FAILFAST"})
     return spark.read.schema(schema).options(**options).csv(path)
 
 
