@@ -57,3 +57,22 @@ def monthly_occupancy(calendar: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("known_nights"),
                  F.sum("booked").cast("bigint").alias("booked_nights"))
             .withColumn("occupancy", F.col("booked_nights") / F.col("known_nights")))
+
+
+def occupancy_by_city_month(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Known nights, booked nights and occupancy per city and calendar month.
+
+    Nights are distinct (listing, date) pairs as in ``monthly_occupancy``; each
+    listing counts once in its city (listings are taken once per id).  The
+    calendar is reduced to one row per listing and month before it meets
+    listings, so the join moves listing-month rows, not calendar rows.
+    """
+    per_listing = monthly_occupancy(calendar).select("listing_id", "month", "known_nights",
+                                                     "booked_nights")
+    cities = listings.select(F.col("id").alias("listing_id"), "city").dropDuplicates(["listing_id"])
+    joined = per_listing.join(cities, "listing_id")
+    return (joined.groupBy("city", "month")
+            .agg(F.countDistinct("listing_id").alias("listings"),
+                 F.sum("known_nights").alias("known_nights"),
+                 F.sum("booked_nights").alias("booked_nights"))
+            .withColumn("occupancy", F.col("booked_nights") / F.col("known_nights")))

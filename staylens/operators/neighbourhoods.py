@@ -115,3 +115,35 @@ def neighbourhood_label_check(listings: DataFrame, labels: DataFrame, shapes: Da
                                              F.col("latitude")), F.lit(False))
     unknown = F.col("longitude").isNull() | F.col("latitude").isNull() | F.col("label").isNull()
     return joined.select("id", "label", F.when(~unknown, inside).alias("matched"))
+
+
+# Placeholder entries that listing sites emit for untranslated amenity labels.
+PLACEHOLDER_AMENITY = r"^missing label: "
+# One amenity of a brace list: a quoted item (quotes removed below) or a bare item.
+AMENITY_ITEM = r'("[^"]*"|[^,]+)'
+
+
+def amenity_items(amenities: str = "amenities"):
+    """The single amenities of a brace list such as {TV,"Cable TV",Wifi}, without
+    quotes, surrounding spaces or placeholder entries."""
+    inner = F.regexp_replace(F.col(amenities), r"^\{|\}$", "")
+    items = F.regexp_extract_all(inner, F.lit(AMENITY_ITEM), 1)
+    cleaned = F.transform(items, lambda i: F.trim(F.regexp_replace(i, '^"|"$', "")))
+    return F.filter(cleaned, lambda i: (i != "") & ~i.rlike(PLACEHOLDER_AMENITY))
+
+
+def amenity_variety_by_neighbourhood(listings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per labelled neighbourhood: joined listings rows and distinct single amenities.
+
+    The lists are exploded per listing before the join key is grouped, and
+    (neighbourhood, amenity) pairs are de-duplicated map-side, so a
+    neighbourhood holding many listings sends few rows to the shuffle.
+    """
+    joined = listings_with_neighbourhood(listings, labels)
+    per_neighbourhood = joined.groupBy("neighbourhood").agg(F.count(F.lit(1)).alias("listings"))
+    items = (joined.select("neighbourhood", F.explode(amenity_items()).alias("amenity"))
+             .groupBy("neighbourhood").agg(F.countDistinct("amenity").alias("amenities")))
+    return (per_neighbourhood.join(items, per_neighbourhood["neighbourhood"].eqNullSafe(
+                items["neighbourhood"]), "left")
+            .select(per_neighbourhood["neighbourhood"], "listings",
+                    F.coalesce("amenities", F.lit(0)).alias("amenities")))

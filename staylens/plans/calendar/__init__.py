@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import calendar
-from staylens.sources.tables import CALENDAR, load
+from staylens.sources.tables import CALENDAR, LISTINGS, load
 
 
 def _calendar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,3 +30,8 @@ def distinct_booked_nights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar.monthly_occupancy(_calendar(spark, base_dir))
+
+
+def occupancy_by_city_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.occupancy_by_city_month(_calendar(spark, base_dir),
+                                            load(spark, base_dir, LISTINGS))

@@ -41,3 +41,8 @@ def neighbourhood_label_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return neighbourhoods.neighbourhood_label_check(load(spark, base_dir, LISTINGS),
                                                     load(spark, base_dir, NEIGHBOURHOODS),
                                                     _shapes(spark, base_dir))
+
+
+def amenity_variety_by_neighbourhood(spark: SparkSession, base_dir: str) -> DataFrame:
+    return neighbourhoods.amenity_variety_by_neighbourhood(load(spark, base_dir, LISTINGS),
+                                                           load(spark, base_dir, NEIGHBOURHOODS))

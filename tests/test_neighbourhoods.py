@@ -121,3 +121,58 @@ def test_price_summary_and_label_check(spark, folder):
             expected.append((i, label, label in geometry and _contains(geometry[label], x, y)))
     got = neighbourhood_label_check(listings, load(spark, base, NEIGHBOURHOODS), shapes).collect()
     assert_same_rows(got, expected)
+
+
+def _amenity_items(text):
+    if text is None:
+        return []
+    inner = text[1:] if text.startswith("{") else text
+    inner = inner[:-1] if inner.endswith("}") else inner
+    items, current, quoted = [], "", False
+    for ch in inner:
+        if ch == '"' and (quoted or current == ""):
+            quoted = not quoted
+            current += ch
+        elif ch == "," and not quoted:
+            items.append(current)
+            current = ""
+        else:
+            current += ch
+    items.append(current)
+    out = []
+    for item in items:
+        item = item[1:] if item.startswith('"') else item
+        item = item[:-1] if item.endswith('"') else item
+        item = item.strip()
+        if item and not item.startswith("missing label: "):
+            out.append(item)
+    return out
+
+
+def test_amenity_items_on_made_up_lists(spark):
+    from staylens.operators.neighbourhoods import amenity_items
+    lists = ['{TV,"Cable TV",Wifi}', "{}", None, '{"missing label: amenity_07",Kitchen}',
+             '{" Pool ",Gym,Gym}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lists)], "i int, amenities string")
+    got = [r.items for r in df.orderBy("i").select(amenity_items().alias("items")).collect()]
+    assert got == [["TV", "Cable TV", "Wifi"], [], None, ["Kitchen"], ["Pool", "Gym", "Gym"]]
+    assert [_amenity_items(t) for t in lists[:2]] == got[:2]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_amenity_variety_against_brute_force(spark, folder):
+    from staylens.operators.neighbourhoods import amenity_variety_by_neighbourhood
+    base = sf_dir(folder)
+    listings = load(spark, base, LISTINGS)
+    labels = load(spark, base, NEIGHBOURHOODS)
+    amenities = {}
+    for r in listings.select("id", "amenities").collect():
+        amenities.setdefault(r.id, []).append(r.amenities)
+    groups = {}
+    for r in labels.collect():
+        for text in amenities.get(r.id, []):
+            rows, items = groups.setdefault(r.neighbourhood, [0, set()])
+            groups[r.neighbourhood][0] += 1
+            items.update(_amenity_items(text))
+    expected = [(n, rows, len(items)) for n, (rows, items) in groups.items()]
+    assert_same_rows(amenity_variety_by_neighbourhood(listings, labels).collect(), expected)
