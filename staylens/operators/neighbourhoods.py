@@ -6,9 +6,10 @@ every listing with every polygon, each polygon is listed under the grid cells
 its bounding box touches and each listing computes its own cell; an
 equi-join on the cell finds the few candidates, and the exact ray-casting test
 (``functions.geometry``) runs only on those.  The cell table has one row per
-(cell, neighbourhood) and is broadcast only when its size is checked to be
-under ``MAX_BROADCAST_CELLS``; otherwise it is shuffled on the cell key, and
-adaptive execution splits a cell that holds a large share of listings.
+(cell, neighbourhood) and is broadcast only when its rows and polygon
+positions are checked to be under the bounds below; otherwise it is shuffled
+on the cell key, and adaptive execution splits a cell that holds a large
+share of listings.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from staylens.functions.geometry import any_polygon_contains, bounding_box, grid
 from staylens.functions.money import parse_currency
 
 DEFAULT_CELL_SIZE = 0.1  # degrees
-MAX_BROADCAST_CELLS = 2_000_000
+# Broadcast bounds for polygon tables: rows, and positions summed over rows
+# (16 bytes each, so 4M positions is about 64 MB before compression).
+MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_POSITIONS = 4_000_000
 
 
 def listings_with_neighbourhood(listings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -55,9 +59,20 @@ def neighbourhood_cells(shapes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE)
     return cells.join(polygons, "neighbourhood")
 
 
-def _sized_for_broadcast(cells: DataFrame) -> DataFrame:
-    size = cells.limit(MAX_BROADCAST_CELLS + 1).count()
-    return F.broadcast(cells) if size <= MAX_BROADCAST_CELLS else cells
+def _positions(polygons: DataFrame) -> DataFrame:
+    """Adds the number of positions over all polygons of each row."""
+    return polygons.withColumn("_positions", F.aggregate(
+        F.col("polygons"), F.lit(0).cast("bigint"),
+        lambda acc, rings: acc + F.size(F.flatten(rings)).cast("bigint")))
+
+
+def sized_for_broadcast(polygons: DataFrame) -> DataFrame:
+    """Mark a polygon table for broadcast only when its rows and positions are checked
+    to be under the bounds; otherwise leave the join to shuffle on its key."""
+    stats = _positions(polygons).agg(F.count(F.lit(1)).alias("rows"),
+                                     F.sum("_positions").alias("positions")).first()
+    small = stats["rows"] <= MAX_BROADCAST_ROWS and (stats["positions"] or 0) <= MAX_BROADCAST_POSITIONS
+    return F.broadcast(polygons) if small else polygons
 
 
 def place_points(points: DataFrame, shapes: DataFrame,
@@ -67,7 +82,7 @@ def place_points(points: DataFrame, shapes: DataFrame,
     A point inside no polygon, or with NULL coordinates, keeps one row with a
     NULL neighbourhood; overlapping neighbourhoods give one row each.
     """
-    cells = _sized_for_broadcast(neighbourhood_cells(shapes, cell_size))
+    cells = sized_for_broadcast(neighbourhood_cells(shapes, cell_size))
     keyed = points.select("*", grid_cell(F.col("longitude"), cell_size).alias("_cx"),
                           grid_cell(F.col("latitude"), cell_size).alias("_cy"))
     condition = ((keyed["_cx"] == cells["cell_x"]) & (keyed["_cy"] == cells["cell_y"])
@@ -107,9 +122,8 @@ def neighbourhood_label_check(listings: DataFrame, labels: DataFrame, shapes: Da
     positions = listings.select("id", "longitude", "latitude").dropDuplicates(["id"])
     pairs = (labels.select("id", F.col("neighbourhood").alias("label")).distinct()
              .join(positions, "id", "inner"))
-    polygons = shapes.groupBy("neighbourhood").agg(F.collect_list("rings").alias("polygons"))
-    count = polygons.limit(MAX_BROADCAST_CELLS + 1).count()
-    polygons = F.broadcast(polygons) if count <= MAX_BROADCAST_CELLS else polygons
+    polygons = sized_for_broadcast(
+        shapes.groupBy("neighbourhood").agg(F.collect_list("rings").alias("polygons")))
     joined = pairs.join(polygons, pairs["label"] == polygons["neighbourhood"], "left")
     inside = F.coalesce(any_polygon_contains(F.col("polygons"), F.col("longitude"),
                                              F.col("latitude")), F.lit(False))

@@ -176,3 +176,17 @@ def test_amenity_variety_against_brute_force(spark, folder):
             items.update(_amenity_items(text))
     expected = [(n, rows, len(items)) for n, (rows, items) in groups.items()]
     assert_same_rows(amenity_variety_by_neighbourhood(listings, labels).collect(), expected)
+
+
+def test_match_without_broadcast(spark, monkeypatch):
+    """Past the broadcast bound the cell table is shuffled; results do not change."""
+    from staylens.operators import neighbourhoods as ops
+    monkeypatch.setattr(ops, "MAX_BROADCAST_POSITIONS", 0)
+    base = sf_dir("odd")
+    listings = load(spark, base, LISTINGS)
+    shapes = parse_shapes(load(spark, base, NEIGHBOURHOOD_SHAPES))
+    monkeypatch.setattr(ops, "MAX_BROADCAST_POSITIONS", 0)
+    shuffled = ops.neighbourhood_match(listings, shapes)
+    monkeypatch.setattr(ops, "MAX_BROADCAST_POSITIONS", 4_000_000)
+    broadcast = ops.neighbourhood_match(listings, shapes)
+    assert_same_rows(shuffled.collect(), broadcast.collect())
