@@ -33,7 +33,8 @@ def booked_nights_per_listing(calendar: DataFrame) -> DataFrame:
 
 def sample_calendar(calendar: DataFrame, seed: int = 7, fraction: float = 0.01) -> DataFrame:
     """Rows kept by the keyed rule on (listing_id, date); independent of partitioning."""
-    keep = keyed_sample_predicate([F.col("listing_id"), F.date_format("date", "yyyy-MM-dd")],
+    # A date cast to text is its ISO form, YYYY-MM-DD.
+    keep = keyed_sample_predicate([F.col("listing_id"), F.col("date").cast("string")],
                                   seed=seed, fraction=fraction)
     return calendar.where(keep)
 

@@ -151,6 +151,7 @@ def _amenity_items(text):
 
 def test_amenity_items_on_made_up_lists(spark):
     from staylens.operators.neighbourhoods import amenity_items
+    # Made-up amenity lists for the test.
     lists = ['{TV,"Cable TV",Wifi}', "{}", None, '{"missing label: amenity_07",Kitchen}',
              '{" Pool ",Gym,Gym}']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(lists)], "i int, amenities string")
