@@ -189,19 +189,37 @@ def formatted_summaries(export: RawExport) -> DataFrame:
 
 
 def listing_profile(export: RawExport) -> DataFrame:
-    """The whole profiling job as rows of (metric, column_name, value)."""
-    row = _summary_row(export, SUMMARY_COLUMNS)
-    entries = [F.struct(F.lit("data_lines").alias("metric"),
-                        F.lit(None).cast("string").alias("column_name"),
-                        F.col("__lines").cast("double").alias("value"))]
-    for name in SUMMARY_COLUMNS:
-        for stat in ("min", "max", "mean"):
-            entries.append(F.struct(F.lit(stat).alias("metric"), F.lit(name).alias("column_name"),
-                                    F.col(f"{name}__{stat}").cast("double").alias("value")))
-    summary = row.select(F.inline(F.array(*entries)))
-    columns = column_count(export).select(F.lit("columns").alias("metric"),
-                                          F.lit(None).cast("string").alias("column_name"),
-                                          F.col("columns").cast("double").alias("value"))
-    distinct = distinct_counts(export).select(F.lit("distinct").alias("metric"), "column_name",
-                                              F.col("distinct_values").cast("double").alias("value"))
-    return summary.unionByName(columns).unionByName(distinct)
+    """The whole profiling job as rows of (metric, column_name, value), in one pass.
+
+    Lines are unpivoted to (position, value) and counted per distinct pair
+    (de-duplicated map-side).  From those counts come the distinct values per
+    column, the number of data lines, and min, max and mean of the zero-filled
+    parse for the summary columns; the parse runs once per distinct text, and
+    the mean is the count-weighted sum over distinct texts.
+    """
+    summary_positions = [export.position(name) for name in SUMMARY_COLUMNS]
+    per_value = (_pairs(export.data_lines(), list(range(export.width)))
+                 .groupBy("position", "value").agg(F.count(F.lit(1)).alias("n")))
+    parsed = F.when(F.col("position").isin(summary_positions), _f1(F.col("value")))
+    per_column = (per_value.withColumn("parsed", parsed).groupBy("position").agg(
+        F.count(F.lit(1)).alias("distinct_values"),
+        F.sum("n").alias("lines"),
+        F.min("parsed").alias("min"),
+        F.max("parsed").alias("max"),
+        (F.sum(F.col("parsed") * F.col("n")) / F.sum("n")).alias("mean")))
+    columns = export.catalog().join(per_column, "position", "left")
+    entries = [F.struct(F.lit("distinct").alias("metric"), F.col("column_name"),
+                        F.coalesce("distinct_values", F.lit(0)).cast("double").alias("value"))]
+    for stat in ("min", "max", "mean"):
+        entries.append(F.when(
+            F.col("position").isin(summary_positions),
+            F.struct(F.lit(stat).alias("metric"), F.col("column_name"),
+                     F.col(stat).cast("double").alias("value"))))
+    # Counts over the whole export, read from the first column's row.
+    entries.append(F.when(F.col("position") == 0, F.struct(
+        F.lit("data_lines").alias("metric"), F.lit(None).cast("string").alias("column_name"),
+        F.coalesce("lines", F.lit(0)).cast("double").alias("value"))))
+    entries.append(F.when(F.col("position") == 0, F.struct(
+        F.lit("columns").alias("metric"), F.lit(None).cast("string").alias("column_name"),
+        F.lit(float(export.width)).alias("value"))))
+    return columns.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
