@@ -78,3 +78,47 @@ def test_global_position_avoids_single_partition(spark):
     from staylens.plans.hosts import hosts_by_income
     text = plan_text(hosts_by_income(spark, sf_dir("sf0.01")))
     assert "SinglePartition" not in text.split("BroadcastExchange")[0]
+
+
+SKEW_TEST_CONF = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+
+@contextlib.contextmanager
+def session_conf(spark, conf):
+    saved = {k: spark.conf.get(k, None) for k in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def test_hot_listing_partition_is_split_in_the_review_join(spark):
+    """With listings too large to broadcast, the reviews of a hot listing are
+    split over several join tasks, and the counts do not change."""
+    from staylens.operators.guests import review_counts_by_city
+    from staylens.sources.tables import LISTINGS, REVIEWS, load
+    base = sf_dir("sf0.1")
+    listings = load(spark, base, LISTINGS)
+    expected = review_counts_by_city(load(spark, base, REVIEWS), listings).collect()
+    with session_conf(spark, SKEW_TEST_CONF):
+        reviews = load(spark, base, REVIEWS).repartition(16)  # several map tasks, as in a real table
+        df = review_counts_by_city(reviews, listings)
+        rows = df.collect()
+        text = plan_text(df, "simple")
+    assert "SortMergeJoin(skew=true)" in text
+    from tests.compare import assert_same_rows
+    assert_same_rows(rows, expected)
