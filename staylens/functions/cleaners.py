@@ -31,7 +31,7 @@ def value_cleaner(fn: Callable[[object], object], return_type: str = "double") -
     return clean
 
 
-def reference_price_cleaner(text: object) -> float | None:
+def float_price_cleaner(text: object) -> float | None:
     """Drop '$' and ',' and read the rest as a float; None when that fails.
 
     Python's float() is more lenient than ``money.parse_currency``: it also

@@ -14,8 +14,8 @@ FAMILIES = ["market", "hosts", "calendar", "guests", "neighbourhoods", "profile"
             "exports", "streams"]
 
 
-def reference_sql() -> dict[str, str]:
-    """Map query name -> reference SQL text, for every query that has one."""
+def equivalent_sql() -> dict[str, str]:
+    """Map query name -> equivalent SQL text, for every query that has one."""
     texts: dict[str, str] = {}
     for family in FAMILIES:
         folder = resources.files(f"{__name__}.{family}")

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.functions.cleaners import reference_price_cleaner
+from staylens.functions.cleaners import float_price_cleaner
 from staylens.operators import exports
 from staylens.operators.market import avg_price_by_city
 from staylens.session import new_work_dir, shared_root
@@ -40,7 +40,7 @@ def market_price_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def custom_price_cleaner(spark: SparkSession, base_dir: str) -> DataFrame:
-    return exports.cleaned_prices(load(spark, base_dir, LISTINGS), reference_price_cleaner)
+    return exports.cleaned_prices(load(spark, base_dir, LISTINGS), float_price_cleaner)
 
 
 def load_listings_typed(spark: SparkSession, base_dir: str) -> DataFrame:

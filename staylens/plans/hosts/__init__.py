@@ -37,8 +37,9 @@ def top_hosts_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_hosts_by_city_sampled(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole hosts job as first written: top three per city from a 1 % keyed
-    calendar sample, incomes left unscaled."""
+    """Top three hosts per city from a 1 % keyed calendar sample, incomes left
+    unscaled: a cheap preview of ``top_hosts_by_city`` that any engine with MD5
+    reproduces exactly."""
     listings, cal = _tables(spark, base_dir)
     return hosts.top_hosts_by_city(listings, calendar.sample_calendar(cal, seed=7, fraction=0.01), k=3)
 

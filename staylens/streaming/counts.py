@@ -57,8 +57,15 @@ def review_counts(reviews_stream: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def start_counts(counts: DataFrame, checkpoint: str, result: str,
-                 available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Start writing updated counts; with ``available_now`` the query stops when caught up."""
+                 available_now: bool = True, name: str | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
+    """Start writing updated counts; with ``available_now`` the query stops when caught up.
+
+    ``state_partitions`` sets how many partitions hold the counting state.  It
+    is fixed in the checkpoint at the first start (later starts reuse it), so
+    size it for the number of keys; by default the session's
+    ``spark.sql.shuffle.partitions`` applies.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(result, f"batch_id={batch_id}"))
@@ -69,7 +76,15 @@ def start_counts(counts: DataFrame, checkpoint: str, result: str,
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = counts.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def latest_counts(spark: SparkSession, result: str, keys: list[str], value: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """A plain, character-by-character reader of the quoted export format, used as
-the brute-force reference for the distributed record assembly."""
+the brute-force check of the distributed record assembly."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from staylens.functions.cleaners import reference_price_cleaner, value_cleaner
+from staylens.functions.cleaners import float_price_cleaner, value_cleaner
 from staylens.functions.money import parse_currency, parse_digits, two_decimals, zero_filled
 from staylens.functions.sampling import keyed_sample_predicate
 from staylens.functions.text import field_at, split_fields
@@ -37,12 +37,14 @@ def test_parsers_on_edge_cases(spark):
     assert _eval(spark, lambda c: zero_filled(parse_currency(c)), ["x", "$3"]) == [0.0, 3.0]
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.integers(min_value=-10**9, max_value=10**9), st.integers(min_value=0, max_value=99))
-def test_formatted_money_parses_back(spark, whole, cents):
-    value = whole + (cents / 100 if whole >= 0 else -cents / 100)
-    text = ("-" if value < 0 else "") + "${:,.2f}".format(abs(value))
-    assert _eval(spark, parse_currency, [text]) == [pytest.approx(value, rel=1e-12, abs=1e-9)]
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=-10**9, max_value=10**9),
+                          st.integers(min_value=0, max_value=99)), min_size=1, max_size=200))
+def test_formatted_money_parses_back(spark, amounts):
+    values = [w + (c / 100 if w >= 0 else -c / 100) for w, c in amounts]
+    texts = [("-" if v < 0 else "") + "${:,.2f}".format(abs(v)) for v in values]
+    parsed = _eval(spark, parse_currency, texts)
+    assert parsed == [pytest.approx(v, rel=1e-12, abs=1e-9) for v in values]
 
 
 def test_two_decimals_rounds_half_away_from_zero(spark):
@@ -79,7 +81,7 @@ def test_keyed_sample_rule(spark):
 
 def test_python_cleaner_agrees_with_native_parser(spark):
     texts = [c[0] for c in CASES]
-    clean = value_cleaner(reference_price_cleaner)
+    clean = value_cleaner(float_price_cleaner)
     python = _eval(spark, clean, texts)
     native = _eval(spark, parse_currency, texts)
     for text, p, n in zip(texts, python, native):

@@ -1,4 +1,4 @@
-"""Polygon placement against a brute-force ray-casting reference."""
+"""Polygon placement against a brute-force ray-casting check."""
 
 import json
 

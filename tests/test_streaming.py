@@ -42,7 +42,7 @@ def test_booked_nights_resume_after_stop_and_replay(spark, scratch):
     job = os.path.join(work, "job")
 
     _move_in(parts[:2], incoming)
-    first = run_booked_nights(spark, incoming, job, max_files_per_trigger=1)
+    first = run_booked_nights(spark, incoming, job, max_files_per_trigger=1, state_partitions=4)
     assert first.count() > 0
 
     # Forget the last commit, as if the job died after writing that batch's
