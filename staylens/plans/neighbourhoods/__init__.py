@@ -24,10 +24,12 @@ def amenity_sets_by_neighbourhood(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def load_neighbourhood_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per neighbourhood polygon with its rings, from GeoJSON text."""
     return _shapes(spark, base_dir)
 
 
 def neighbourhood_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every neighbourhood polygon containing each listing's position (NULL when none)."""
     return neighbourhoods.neighbourhood_match(load(spark, base_dir, LISTINGS),
                                               _shapes(spark, base_dir))
 

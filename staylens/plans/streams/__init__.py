@@ -41,10 +41,12 @@ def run_review_counts(spark: SparkSession, source: str, listings: DataFrame, fol
 
 
 def streaming_booked_nights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booked-night counts per listing kept by a restartable stream over the calendar."""
     return run_booked_nights(spark, table_path(base_dir, CALENDAR),
                              new_work_dir(spark, "booked-nights-stream"))
 
 
 def streaming_review_counts_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review counts per city and guest kept by a restartable stream over reviews."""
     return run_review_counts(spark, table_path(base_dir, REVIEWS), load(spark, base_dir, LISTINGS),
                              new_work_dir(spark, "review-counts-stream"))

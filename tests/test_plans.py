@@ -1,32 +1,19 @@
 """Physical plans have the intended shape."""
 
 import contextlib
-import importlib
 import io
 import re
 
 import pytest
 
-from staylens import plans
+from staylens.plans.catalog import all_queries
 from tests.conftest import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-def _all_queries():
-    found = {}
-    for family in plans.FAMILIES:
-        module = importlib.import_module(f"staylens.plans.{family}")
-        for name in dir(module):
-            fn = getattr(module, name)
-            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ \
-                    and not name.startswith(("_", "run_")):
-                found[name] = fn
-    return found
-
-
-QUERIES = _all_queries()
+QUERIES = all_queries()
 
 
 def plan_text(df, mode: str = "formatted") -> str:
