@@ -50,22 +50,27 @@ def column_count(export: RawExport) -> DataFrame:
     return export.catalog().agg(F.count(F.lit(1)).cast("int").alias("columns"))
 
 
-def _pairs(lines: DataFrame, positions: list[int]) -> DataFrame:
+def _split_to_width(width: int) -> Column:
+    """The line split once, cut or padded with '' to exactly ``width`` fields."""
     fields = split_fields("value")
-    pairs = F.array(*[F.struct(F.lit(i).alias("position"), field_at(fields, i).alias("value"))
-                      for i in positions])
-    return lines.select(F.inline(pairs))
+    missing = F.greatest(F.lit(width) - F.size(fields), F.lit(0))
+    return F.slice(F.concat(fields, F.array_repeat(F.lit(""), missing)), 1, width)
 
 
-def _exact_distinct(lines: DataFrame, positions: list[int]) -> DataFrame:
+def _pairs(lines: DataFrame, width: int) -> DataFrame:
+    """(position, value) for positions 0..width-1 of every line; the line is split once."""
+    return lines.select(F.posexplode(_split_to_width(width)).alias("position", "value"))
+
+
+def _exact_distinct(lines: DataFrame, width: int) -> DataFrame:
     """(position, distinct_values) for positions that occur; partial dedup before the shuffle."""
-    return (_pairs(lines, positions).distinct()
+    return (_pairs(lines, width).distinct()
             .groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values")))
 
 
 def distinct_counts(export: RawExport) -> DataFrame:
     """Exact distinct field texts per header column over data lines (0 with no data)."""
-    counts = _exact_distinct(export.data_lines(), list(range(export.width)))
+    counts = _exact_distinct(export.data_lines(), export.width)
     return (export.catalog().join(counts, "position", "left")
             .select(F.col("position").cast("int"), "column_name",
                     F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
@@ -79,7 +84,7 @@ def approx_distinct_counts(export: RawExport, relative_error: float = 0.01) -> D
     sketch per column keeps every sketch in a single wide buffer, which is far
     slower at this precision.)
     """
-    pairs = _pairs(export.data_lines(), list(range(export.width)))
+    pairs = _pairs(export.data_lines(), export.width)
     estimates = pairs.groupBy("position").agg(
         F.approx_count_distinct("value", relative_error).alias("distinct_values"))
     return (export.catalog().join(estimates, "position", "left")
@@ -89,12 +94,12 @@ def approx_distinct_counts(export: RawExport, relative_error: float = 0.01) -> D
 
 def header_kept_cardinalities(export: RawExport, columns: int = 11) -> DataFrame:
     """Line count and distinct values of the first ``columns`` positions, headers kept."""
-    positions = list(range(min(columns, export.width)))
-    per_value = _pairs(export.lines, positions).groupBy("position", "value").agg(
+    width = min(columns, export.width)
+    per_value = _pairs(export.lines, width).groupBy("position", "value").agg(
         F.count(F.lit(1)).alias("n"))
     counts = per_value.groupBy("position").agg(F.sum("n").alias("lines"),
                                                F.count(F.lit(1)).alias("distinct_values"))
-    catalog = export.catalog().where(F.col("position") < len(positions))
+    catalog = export.catalog().where(F.col("position") < width)
     return (catalog.join(counts, "position", "left")
             .select(F.col("position").cast("int"), "column_name",
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
@@ -130,19 +135,29 @@ def lines_per_value(export: RawExport, name: str, alias: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
+def _with_fields(export: RawExport) -> DataFrame:
+    """Data lines with the line split once into ``_fields``."""
+    return export.data_lines().select("file_name", "line_no",
+                                      split_fields("value").alias("_fields"))
+
+
+def _field(export: RawExport, name: str) -> Column:
+    return export.field(name, F.col("_fields"))
+
+
 def value_range(export: RawExport, name: str, with_mean: bool = False) -> DataFrame:
     """min_value, max_value (and mean_value) of the zero-filled parse of one field."""
-    value = _f1(export.field(name))
-    stats = [F.min(value).alias("min_value"), F.max(value).alias("max_value")]
+    values = _with_fields(export).select(_f1(_field(export, name)).alias("v"))
+    stats = [F.min("v").alias("min_value"), F.max("v").alias("max_value")]
     if with_mean:
-        stats.append(F.avg(value).alias("mean_value"))
-    return export.data_lines().agg(*stats)
+        stats.append(F.avg("v").alias("mean_value"))
+    return values.agg(*stats)
 
 
 def mean_price_zero_filled(export: RawExport) -> DataFrame:
-    price = export.field("price")
-    return export.data_lines().agg(F.avg(_f1(price)).alias("mean_f1"),
-                                   F.avg(_f2(price)).alias("mean_f2"))
+    prices = _with_fields(export).select(_field(export, "price").alias("p"))
+    return prices.agg(F.avg(_f1(F.col("p"))).alias("mean_f1"),
+                      F.avg(_f2(F.col("p"))).alias("mean_f2"))
 
 
 def raw_mean_price(export: RawExport) -> DataFrame:
@@ -151,11 +166,12 @@ def raw_mean_price(export: RawExport) -> DataFrame:
 
 def beds_arg_extremes(export: RawExport) -> DataFrame:
     """Beds text of the line with most beds (ties: first file and line) and the fewest beds."""
-    text = export.field("beds")
-    beds = _f2(text)
-    first_of_largest = F.struct((-beds).alias("neg"), F.col("file_name"), F.col("line_no"))
-    return export.data_lines().agg(F.min_by(text, first_of_largest).alias("max_beds_text"),
-                                   F.min(beds).alias("min_beds"))
+    beds = (_with_fields(export)
+            .select("file_name", "line_no", _field(export, "beds").alias("text"))
+            .withColumn("beds", _f2(F.col("text"))))
+    first_of_largest = F.struct((-F.col("beds")).alias("neg"), F.col("file_name"), F.col("line_no"))
+    return beds.agg(F.min_by("text", first_of_largest).alias("max_beds_text"),
+                    F.min("beds").alias("min_beds"))
 
 
 def first_row(export: RawExport) -> DataFrame:
@@ -165,12 +181,13 @@ def first_row(export: RawExport) -> DataFrame:
 
 
 def _summary_row(export: RawExport, names: list[str]) -> DataFrame:
+    """One row: data line count and min, max, mean of each named field's zero-filled parse."""
+    values = _with_fields(export).select(*[_f1(_field(export, n)).alias(n) for n in names])
     stats = []
     for name in names:
-        value = _f1(export.field(name))
-        stats += [F.min(value).alias(f"{name}__min"), F.max(value).alias(f"{name}__max"),
-                  F.avg(value).alias(f"{name}__mean")]
-    return export.data_lines().agg(F.count(F.lit(1)).alias("__lines"), *stats)
+        stats += [F.min(name).alias(f"{name}__min"), F.max(name).alias(f"{name}__max"),
+                  F.avg(name).alias(f"{name}__mean")]
+    return values.agg(F.count(F.lit(1)).alias("__lines"), *stats)
 
 
 def formatted_summaries(export: RawExport) -> DataFrame:
@@ -198,7 +215,7 @@ def listing_profile(export: RawExport) -> DataFrame:
     the mean is the count-weighted sum over distinct texts.
     """
     summary_positions = [export.position(name) for name in SUMMARY_COLUMNS]
-    per_value = (_pairs(export.data_lines(), list(range(export.width)))
+    per_value = (_pairs(export.data_lines(), export.width)
                  .groupBy("position", "value").agg(F.count(F.lit(1)).alias("n")))
     parsed = F.when(F.col("position").isin(summary_positions), _f1(F.col("value")))
     per_column = (per_value.withColumn("parsed", parsed).groupBy("position").agg(
