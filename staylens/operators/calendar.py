@@ -39,25 +39,42 @@ def sample_calendar(calendar: DataFrame, seed: int = 7, fraction: float = 0.01)
     return calendar.where(keep)
 
 
-def _nights(calendar: DataFrame) -> DataFrame:
-    """One row per distinct (listing_id, date) with whether any of its rows is booked."""
-    return (calendar.groupBy("listing_id", "date")
-            .agg(F.max(is_booked().cast("int")).alias("booked")))
+def _day_bit() -> Column:
+    """The date's day of month as one bit of a 64-bit mask (days 1..31)."""
+    return F.expr("shiftleft(CAST(1 AS BIGINT), dayofmonth(date) - 1)")
+
+
+def month_day_masks(calendar: DataFrame) -> DataFrame:
+    """Per (listing_id, month): bit masks of the days with any row and with a booked row.
+
+    Distinct nights of a month are the set bits of an OR of day bits, so one
+    aggregation with map-side combining replaces a distinct over (listing,
+    date) followed by a count: each map task sends at most one row per listing
+    and month, however often a night is repeated.
+    """
+    bit = _day_bit()
+    return calendar.groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
+        F.bit_or(bit).alias("known_days"),
+        F.bit_or(F.when(is_booked(), bit).otherwise(F.lit(0).cast("bigint"))).alias("booked_days"))
 
 
 def distinct_booked_nights(calendar: DataFrame) -> DataFrame:
     """Booked nights per listing counted once per date despite repeated or conflicting rows."""
-    booked = calendar.where(is_booked()).select("listing_id", "date").distinct()
-    return booked.groupBy("listing_id").agg(F.count(F.lit(1)).alias("booked_nights"))
+    booked = calendar.where(is_booked())
+    masks = booked.groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
+        F.bit_or(_day_bit()).alias("days"))
+    return masks.groupBy("listing_id").agg(
+        F.sum(F.bit_count("days")).cast("bigint").alias("booked_nights"))
 
 
 def monthly_occupancy(calendar: DataFrame) -> DataFrame:
     """Known and booked nights and their ratio per listing and calendar month."""
-    nights = _nights(calendar).withColumn("month", F.trunc("date", "month"))
-    return (nights.groupBy("listing_id", "month")
-            .agg(F.count(F.lit(1)).alias("known_nights"),
-                 F.sum("booked").cast("bigint").alias("booked_nights"))
-            .withColumn("occupancy", F.col("booked_nights") / F.col("known_nights")))
+    masks = month_day_masks(calendar)
+    known = F.bit_count("known_days").cast("bigint")
+    booked = F.bit_count("booked_days").cast("bigint")
+    return masks.select("listing_id", "month", known.alias("known_nights"),
+                        booked.alias("booked_nights"),
+                        (booked / known).alias("occupancy"))
 
 
 def occupancy_by_city_month(calendar: DataFrame, listings: DataFrame) -> DataFrame:
