@@ -56,14 +56,23 @@ def _tabs(text: Column) -> Column:
     return F.length(text) - F.length(F.translate(text, "\t", ""))
 
 
+def _has_field_start_quote(text: Column) -> Column:
+    """Same as matching FIELD_START_QUOTE, with plain substring tests."""
+    return text.startswith('"') | text.contains('\t"')
+
+
 def _mask(text: Column) -> Column:
-    """The text with every complete quoted field replaced by a placeholder."""
-    return F.regexp_replace(text, QUOTED_FIELD, "$1Q")
+    """The text with every complete quoted field replaced by a placeholder.
+
+    Most lines have no quote at a field start; they skip the regular expression.
+    """
+    return F.when(_has_field_start_quote(text),
+                  F.regexp_replace(text, QUOTED_FIELD, "$1Q")).otherwise(text)
 
 
 def _from_masked(masked: Column) -> tuple[Column, Column]:
     """(ends inside quotes 0/1, separators) for masked text that starts at a field start."""
-    opens = masked.rlike(FIELD_START_QUOTE)
+    opens = _has_field_start_quote(masked)
     head = F.regexp_extract(masked, BEFORE_OPEN_QUOTE, 1)
     return opens.cast("int"), _tabs(F.when(opens, head).otherwise(masked))
 
@@ -178,8 +187,11 @@ def classify_records(records: DataFrame, export: RawExport) -> DataFrame:
 
 
 def record_fields(text: Column) -> Column:
-    """The record split into fields, outer quotes removed."""
-    raw = F.regexp_extract_all(text, F.lit(RECORD_FIELD), 1)
+    """The record split into fields, outer quotes removed.
+
+    A record with no quote at a field start is split on every tab directly.
+    """
+    quoted = F.regexp_extract_all(text, F.lit(RECORD_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"')
@@ -188,7 +200,8 @@ def record_fields(text: Column) -> Column:
         rest = F.substring(f, 2, F.length(f))
         return F.when(closed, inner).when(quoted, rest).otherwise(f)
 
-    return F.transform(raw, unquote)
+    return F.when(_has_field_start_quote(text), F.transform(quoted, unquote)) \
+        .otherwise(F.split(text, "\t", -1))
 
 
 def _typed(text: Column, kind: str) -> Column:
