@@ -74,7 +74,8 @@ def load_export(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
     rows and the quarantine are both read from one assembly.
     """
     export = RawExport(lines)
-    classified = classify_records(assemble_records(lines, chunk_lines), export)
+    records = assemble_records(lines, chunk_lines, width=export.width)
+    classified = classify_records(records, export)
     return export, classified.checkpoint(eager=True)
 
 

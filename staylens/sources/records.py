@@ -160,21 +160,33 @@ def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     )
 
 
-def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """(file_name, line_no of the first line, text, fields) per record after line 1."""
+def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
+                     width: int | None = None) -> DataFrame:
+    """(file_name, line_no of the first line, text, fields) per record after line 1.
+
+    With ``width`` (the header's field count), a multi-line record whose field
+    count differs keeps a NULL text: its lines are only counted, never
+    collected, so an unclosed quote that runs to the end of a file cannot pull
+    the rest of the file into one task.
+    """
     states = line_states(lines, chunk_lines)
     joined = lines.select("file_name", "line_no", "value").join(states, ["file_name", "line_no"])
     one_line = (F.col("start") == 0) & (F.col("end") == 0)
     single = joined.where(one_line).select(
         "file_name", "line_no", F.col("value").alias("text"),
         (F.col("separators") + 1).cast("int").alias("fields"))
-    grouped = (joined.where(~one_line).groupBy("file_name", "record_start")
-               .agg(F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("parts"),
-                    F.sum("separators").alias("separators")))
-    multi = grouped.select(
-        "file_name", F.col("record_start").alias("line_no"),
-        F.concat_ws("\n", F.transform("parts", lambda p: p["value"])).alias("text"),
-        (F.col("separators") + 1).cast("int").alias("fields"))
+    spanning = joined.where(~one_line)
+    counted = (spanning.groupBy("file_name", "record_start")
+               .agg((F.sum("separators") + 1).cast("int").alias("fields")))
+    wanted = counted if width is None else counted.where(F.col("fields") == width)
+    texts = (spanning.join(wanted.select("file_name", "record_start"),
+                           ["file_name", "record_start"], "left_semi")
+             .groupBy("file_name", "record_start")
+             .agg(F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("parts"))
+             .select("file_name", "record_start",
+                     F.concat_ws("\n", F.transform("parts", lambda p: p["value"])).alias("text")))
+    multi = (counted.join(texts, ["file_name", "record_start"], "left")
+             .select("file_name", F.col("record_start").alias("line_no"), "text", "fields"))
     return single.unionByName(multi)
 
 

@@ -140,3 +140,14 @@ def test_typed_load_and_quarantine_match_sequential_reader(spark, folder):
             rows.append(tuple(_typed_value(f, kind) for f, (_, kind) in zip(fields, LISTING_COLUMNS)))
     assert_same_rows(load_listings_typed(spark, base).collect(), rows)
     assert_same_rows(quarantine_malformed_lines(spark, base).collect(), rejects)
+
+
+def test_unclosed_quote_is_counted_not_collected(spark):
+    # Made-up export: an unclosed quote on line 3 runs to the end of the file.
+    lines = [HEADER, "1\tok\tx", '2\t"never closed'] + [f"filler {i}\tmore" for i in range(50)]
+    df = _lines(spark, {"f.tsv": lines})
+    records = assemble_records(df, chunk_lines=8, width=3).collect()
+    by_line = {r.line_no: r for r in records}
+    assert by_line[3].text is None and by_line[3].fields == 2
+    assert by_line[2].text == "1\tok\tx"
+    assert set(by_line) == {2, 3}
