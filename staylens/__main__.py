@@ -3,6 +3,8 @@
     python -m staylens list
     python -m staylens run top_hosts_by_city --tables /data/rentals --out /out/top_hosts
     python -m staylens run avg_price_by_city --tables /data/rentals --out /out/p.csv --format csv
+    python -m staylens import --out /data/rentals --listings listings.tsv --calendar calendar.tsv \
+        --reviews reviews.tsv --neighbourhoods labels.tsv --shapes neighbourhoods.geojson
 
 The session comes from ``spark-submit`` settings (or a local one when run
 directly); ``--master`` overrides the master for a local run.
@@ -29,8 +31,22 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--mode", default="errorifexists",
                      choices=["errorifexists", "overwrite", "append"])
     run.add_argument("--master", default=None)
+    load = sub.add_parser("import", help="write text files as the Parquet tables the reports read")
+    load.add_argument("--out", required=True)
+    for table in ("listings", "calendar", "reviews", "neighbourhoods", "shapes"):
+        load.add_argument(f"--{table}", default=None)
+    load.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
+    if args.command == "import":
+        from staylens.sources.text_files import import_tables
+        spark = build_session("staylens-import", master=args.master)
+        written = import_tables(spark, args.out, listings=args.listings, calendar=args.calendar,
+                                reviews=args.reviews, neighbourhoods=args.neighbourhoods,
+                                shapes=args.shapes)
+        print("wrote " + ", ".join(written))
+        return 0
+
     queries = all_queries()
     if args.command == "list":
         for name in sorted(queries):

@@ -31,3 +31,20 @@ def parse_shapes(shapes: DataFrame, geometry: str = "geometry") -> DataFrame:
         F.posexplode(checked).alias("part", "rings"),
     ).select("neighbourhood", "neighbourhood_group", F.col("part").cast("int"),
              F.col("rings").cast(POLYGON))
+
+
+FEATURE_COLLECTION = ("features array<struct<properties: struct<neighbourhood: string, "
+                      "neighbourhood_group: string>, geometry: string>>")
+
+
+def read_feature_collection(spark, path: str) -> DataFrame:
+    """(neighbourhood, neighbourhood_group, geometry text) per feature of GeoJSON files.
+
+    Declaring ``geometry`` as a string keeps each geometry's JSON text as
+    written, whatever its nesting depth, for ``parse_shapes``.
+    """
+    collection = spark.read.schema(FEATURE_COLLECTION).option("multiLine", "true").json(path)
+    features = collection.select(F.explode("features").alias("f"))
+    return features.select(F.col("f.properties.neighbourhood").alias("neighbourhood"),
+                           F.col("f.properties.neighbourhood_group").alias("neighbourhood_group"),
+                           F.col("f.geometry").alias("geometry"))
