@@ -28,8 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     run.add_argument("--out", required=True, help="output folder")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    run.add_argument("--mode", default="errorifexists",
-                     choices=["errorifexists", "overwrite", "append"])
+    run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append"])
     run.add_argument("--master", default=None)
     load = sub.add_parser("import", help="write text files as the Parquet tables the reports read")
     load.add_argument("--out", required=True)

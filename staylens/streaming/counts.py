@@ -2,11 +2,12 @@
 
 The counts are a stateful streaming aggregation; its state and the source
 progress live in the checkpoint folder, so a stopped job resumes where it
-left off.  Each micro-batch writes the keys it updated, with their new
-counts, into ``<result>/batch_id=<n>`` with overwrite: if a batch runs again
-after a failure, it rewrites the same folder with the same rows, so nothing is
-lost or counted twice.  ``latest_counts`` reads the table back and keeps each
-key's row from its newest batch.
+left off.  Each micro-batch appends the keys it updated, with their new
+counts, under ``<result>/batch_id=<n>``.  If a batch runs again after a
+failure it recomputes the same counts from the same input and state, so a
+repeated row carries the same value; ``latest_counts`` keeps each key's value
+from its newest batch, so nothing is lost or counted twice, and nothing is
+ever deleted.
 
 No watermark is set: the counts are not windowed in time, nothing is dropped
 as late, and the state holds one row per key (listing, or city and guest).
@@ -68,7 +69,7 @@ def start_counts(counts: DataFrame, checkpoint: str, result: str,
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(result, f"batch_id={batch_id}"))
+        batch.write.mode("append").parquet(os.path.join(result, f"batch_id={batch_id}"))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
