@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.money import SIGNED_DECIMAL
+from staylens.session import shared_root
 from staylens.sources.raw_export import RawExport
 from staylens.sources.tables import LISTING_COLUMNS
 
@@ -164,24 +165,31 @@ def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
                      width: int | None = None) -> DataFrame:
     """(file_name, line_no of the first line, text, fields) per record after line 1.
 
-    With ``width`` (the header's field count), a multi-line record whose field
-    count differs keeps a NULL text: its lines are only counted, never
-    collected, so an unclosed quote that runs to the end of a file cannot pull
-    the rest of the file into one task.
+    The compact per-line states are computed once and pinned with a reliable
+    checkpoint; field counts of multi-line records come from those states
+    alone.  Full lines are joined once, and only the lines whose text is
+    needed take part.  With ``width`` (the header's field count), a multi-line
+    record whose field count differs keeps a NULL text: its lines are counted,
+    never collected, so an unclosed quote that runs to the end of a file
+    cannot pull the rest of the file into one task.
     """
-    states = line_states(lines, chunk_lines)
-    joined = lines.select("file_name", "line_no", "value").join(states, ["file_name", "line_no"])
+    shared_root(lines.sparkSession)
+    states = line_states(lines, chunk_lines).checkpoint(eager=True)
     one_line = (F.col("start") == 0) & (F.col("end") == 0)
-    single = joined.where(one_line).select(
-        "file_name", "line_no", F.col("value").alias("text"),
-        (F.col("separators") + 1).cast("int").alias("fields"))
-    spanning = joined.where(~one_line)
-    counted = (spanning.groupBy("file_name", "record_start")
+    counted = (states.where(~one_line).groupBy("file_name", "record_start")
                .agg((F.sum("separators") + 1).cast("int").alias("fields")))
     wanted = counted if width is None else counted.where(F.col("fields") == width)
-    texts = (spanning.join(wanted.select("file_name", "record_start"),
-                           ["file_name", "record_start"], "left_semi")
-             .groupBy("file_name", "record_start")
+    line_info = (states.select("file_name", "line_no", "record_start",
+                               one_line.alias("single"),
+                               (F.col("separators") + 1).cast("int").alias("single_fields"))
+                 .join(wanted.select("file_name", "record_start", F.lit(True).alias("wanted")),
+                       ["file_name", "record_start"], "left")
+                 .where(F.col("single") | F.col("wanted").isNotNull()))
+    joined = lines.select("file_name", "line_no", "value").join(line_info, ["file_name", "line_no"])
+    single = joined.where("single").select(
+        "file_name", "line_no", F.col("value").alias("text"),
+        F.col("single_fields").alias("fields"))
+    texts = (joined.where(~F.col("single")).groupBy("file_name", "record_start")
              .agg(F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("parts"))
              .select("file_name", "record_start",
                      F.concat_ws("\n", F.transform("parts", lambda p: p["value"])).alias("text")))
