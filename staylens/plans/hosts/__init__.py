@@ -41,7 +41,10 @@ def top_hosts_by_city_sampled(spark: SparkSession, base_dir: str) -> DataFrame:
     unscaled: a cheap preview of ``top_hosts_by_city`` that any engine with MD5
     reproduces exactly."""
     listings, cal = _tables(spark, base_dir)
-    return hosts.top_hosts_by_city(listings, calendar.sample_calendar(cal, seed=7, fraction=0.01), k=3)
+    # Booked rows first: the two filters commute, and the cheap one then spares
+    # the MD5 of every free night.
+    sampled = calendar.sample_calendar(calendar.booked_nights(cal), seed=7, fraction=0.01)
+    return hosts.top_hosts_by_city(listings, sampled, k=3)
 
 
 def hosts_by_income(spark: SparkSession, base_dir: str) -> DataFrame:
