@@ -14,7 +14,7 @@ share of listings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.geometry import any_polygon_contains, bounding_box, grid_cell
@@ -137,7 +137,7 @@ PLACEHOLDER_AMENITY = r"^missing label: "
 AMENITY_ITEM = r'("[^"]*"|[^,]+)'
 
 
-def amenity_items(amenities: str = "amenities"):
+def amenity_items(amenities: str = "amenities") -> Column:
     """The single amenities of a brace list such as {TV,"Cable TV",Wifi}, without
     quotes, surrounding spaces or placeholder entries."""
     inner = F.regexp_replace(F.col(amenities), r"^\{|\}$", "")
