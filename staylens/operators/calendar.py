@@ -87,7 +87,8 @@ def occupancy_by_city_month(calendar: DataFrame, listings: DataFrame) -> DataFra
     """
     per_listing = monthly_occupancy(calendar).select("listing_id", "month", "known_nights",
                                                      "booked_nights")
-    cities = listings.select(F.col("id").alias("listing_id"), "city").dropDuplicates(["listing_id"])
+    # Rows sharing an id are exact copies: distinct rows are one per listing.
+    cities = listings.select(F.col("id").alias("listing_id"), "city").distinct()
     joined = per_listing.join(cities, "listing_id")
     return (joined.groupBy("city", "month")
             .agg(F.countDistinct("listing_id").alias("listings"),

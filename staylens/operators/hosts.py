@@ -75,8 +75,9 @@ def multi_listing_hosts(listings: DataFrame, min_listings: int = 2) -> DataFrame
 
 def host_portfolio(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per host, over listings taken once per id: listings, cities, booked nights, income."""
-    unique = (listings.select("id", "host_id", "city", parse_currency("price").alias("price"))
-              .dropDuplicates(["id"]))
+    # Rows sharing an id are exact copies, so distinct rows are the listings
+    # taken once per id (a hash aggregate, no sort).
+    unique = listings.select("id", "host_id", "city", parse_currency("price").alias("price")).distinct()
     nights = booked_nights_per_listing(calendar)
     joined = unique.join(nights, unique["id"] == nights["listing_id"], "left")
     return joined.groupBy("host_id").agg(
