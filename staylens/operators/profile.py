@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.money import (parse_currency, parse_digits, strip_space, two_decimals,
                                       zero_filled)
-from staylens.functions.text import field_at, split_fields
+from staylens.functions.text import split_fields
 from staylens.sources.raw_export import RawExport
 
 SUMMARY_COLUMNS = ["beds", "price", "minimum_nights", "maximum_nights"]
