@@ -1,6 +1,5 @@
 """Distributed record assembly against a brute-force sequential reader."""
 
-
 import pytest
 
 from staylens.sources.raw_export import RawExport
