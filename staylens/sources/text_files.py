@@ -8,7 +8,8 @@ task: every row knows its file and the byte offset of its block (Spark's
 hidden ``_metadata`` columns) and its index within the task; a small table
 with one row per (file, block) holds the running line count of the earlier
 blocks of the same file.  The lines are pinned with a reliable checkpoint
-first, so both passes see the same rows.
+first, so both passes see the same rows.  Line ids combine the file's number
+(by name) with the line number, so they are unique.
 
 ``read_tsv_table`` reads a headered tab-separated table (calendar, reviews,
 neighbourhood labels) with a declared schema, quote-aware, without an
@@ -52,11 +53,15 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file_name").orderBy("block_start") \
         .rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    # Files numbered 0.. by name (one row per file), so line ids are unique:
+    # file number in the high bits, line number (an int) in the low 31.
+    files = blocks.select("file_name").distinct().withColumn(
+        "_file", F.dense_rank().over(Window.orderBy("file_name")).cast("bigint") - 1)
+    blocks = blocks.join(files, "file_name")
     numbered = raw.join(F.broadcast(blocks), ["file_name", "block_start", "_partition"])
     line_no = (F.col("_before") + F.col("_index") - F.col("_first") + 1).cast("int")
-    return numbered.select(
-        F.xxhash64("file_name", line_no).alias("line_id"),
-        "file_name", line_no.alias("line_no"), "value")
+    line_id = F.shiftleft(F.col("_file"), 31) + line_no.cast("bigint")
+    return numbered.select(line_id.alias("line_id"), "file_name", line_no.alias("line_no"), "value")
 
 
 def read_tsv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -31,9 +31,11 @@ def test_export_lines_round_trip(spark, scratch, max_bytes):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", max_bytes)  # small blocks: many per file
     try:
-        got = read_export_lines(spark, folder).select("file_name", "line_no", "value").collect()
+        read = read_export_lines(spark, folder).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len({r.line_id for r in read}) == len(read)
+    got = [(r.file_name, r.line_no, r.value) for r in read]
     expected = [(name, i + 1, v) for name, lines in by_file.items() for i, v in enumerate(lines)]
     assert_same_rows(got, expected)
 
