@@ -64,11 +64,17 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(line_id.alias("line_id"), "file_name", line_no.alias("line_no"), "value")
 
 
-def read_tsv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A headered tab-separated table with declared column types."""
+def read_tsv_table(spark: SparkSession, path: str, schema: str,
+                   multi_line: bool = False) -> DataFrame:
+    """A headered tab-separated table with declared column types.
+
+    Files are split into blocks read by many tasks unless ``multi_line`` is
+    set for tables whose quoted fields hold line breaks (review comments);
+    such files cannot be split, so they should come as many files.
+    """
     return (spark.read.schema(schema)
-            .options(sep="\t", header="true", quote='"', escape='"', multiLine="true",
-                     mode="PERMISSIVE")
+            .options(sep="\t", header="true", quote='"', escape='"',
+                     multiLine=str(multi_line).lower(), mode="PERMISSIVE")
             .csv(path))
 
 
@@ -85,11 +91,12 @@ def import_tables(spark: SparkSession, out_dir: str, listings: str | None = None
     if listings:
         read_export_lines(spark, listings).write.mode(mode).parquet(table_path(out_dir, LISTING_LINES))
         written.append(LISTING_LINES)
-    for name, source, schema in (("calendar", calendar, CALENDAR_SCHEMA),
-                                 ("reviews", reviews, REVIEWS_SCHEMA),
-                                 ("neighbourhoods", neighbourhoods, NEIGHBOURHOODS_SCHEMA)):
+    for name, source, schema, multi_line in (
+            ("calendar", calendar, CALENDAR_SCHEMA, False),
+            ("reviews", reviews, REVIEWS_SCHEMA, True),
+            ("neighbourhoods", neighbourhoods, NEIGHBOURHOODS_SCHEMA, False)):
         if source:
-            read_tsv_table(spark, source, schema).write.mode(mode).parquet(
+            read_tsv_table(spark, source, schema, multi_line).write.mode(mode).parquet(
                 os.path.join(out_dir, f"{name}.parquet"))
             written.append(name)
     if shapes:

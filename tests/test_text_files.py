@@ -79,3 +79,17 @@ def test_import_then_report(spark, scratch):
     imported = summary(load_listings_typed(spark, out),
                        parse_shapes(load(spark, out, "neighbourhood_shapes")))
     assert_same_rows(imported.collect(), neighbourhood_price_summary(spark, base).collect())
+
+
+def test_tsv_reviews_with_line_breaks(spark, scratch):
+    # Made-up review comments with tabs, quotes and line breaks.
+    rows = [(1, 10, "2024-01-02", 7, "Ana", "great\nstay"), (2, 10, "2024-01-03", 8, "Bo", 'said "hi"\tthen left'),
+            (3, 11, "2024-02-01", 7, None, None)]
+    df = spark.createDataFrame(rows, "id bigint, listing_id bigint, d string, reviewer_id bigint, "
+                                     "reviewer_name string, comments string") \
+        .selectExpr("id", "listing_id", "cast(d as date) as date", "reviewer_id", "reviewer_name", "comments")
+    folder = os.path.join(scratch, "reviews-text")
+    df.write.options(sep="\t", header="true", quote='"', escape='"').csv(folder)
+    from staylens.sources.text_files import REVIEWS_SCHEMA
+    back = read_tsv_table(spark, folder, REVIEWS_SCHEMA, multi_line=True)
+    assert_same_rows(back.collect(), df.collect())
