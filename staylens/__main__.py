@@ -3,6 +3,7 @@
     python -m staylens list
     python -m staylens run top_hosts_by_city --tables /data/rentals --out /out/top_hosts
     python -m staylens run avg_price_by_city --tables /data/rentals --out /out/p.csv --format csv
+    python -m staylens explain top_hosts_by_city --tables /data/rentals
     python -m staylens import --out /data/rentals --listings listings.tsv --calendar calendar.tsv \
         --reviews reviews.tsv --neighbourhoods labels.tsv --shapes neighbourhoods.geojson
 
@@ -30,6 +31,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append"])
     run.add_argument("--master", default=None)
+    explain = sub.add_parser("explain", help="print a report's physical plan without running it")
+    explain.add_argument("query")
+    explain.add_argument("--tables", required=True)
+    explain.add_argument("--mode", default="formatted",
+                         choices=["simple", "extended", "codegen", "cost", "formatted"])
+    explain.add_argument("--master", default=None)
     load = sub.add_parser("import", help="write text files as the Parquet tables the reports read")
     load.add_argument("--out", required=True)
     for table in ("listings", "calendar", "reviews", "neighbourhoods", "shapes"):
@@ -55,6 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown report {args.query!r}; see 'python -m staylens list'")
     spark = build_session(f"staylens-{args.query}", master=args.master)
     result = queries[args.query](spark, args.tables)
+    if args.command == "explain":
+        result.explain(args.mode)
+        return 0
     writer = result.write.mode(args.mode).format(args.format)
     if args.format == "csv":
         writer = writer.option("header", "true")

@@ -20,3 +20,9 @@ def test_run_writes_the_report(spark, scratch):
     written = spark.read.parquet(out)
     assert written.columns == ["city", "host_id", "income", "rank"]
     assert written.count() > 0
+
+
+def test_explain_prints_the_plan(spark, capsys):
+    assert main(["explain", "booked_nights_per_listing", "--tables", sf_dir("sf0.01")]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "EqualTo(available,f)" in out
