@@ -214,6 +214,11 @@ def listing_profile(export: RawExport) -> DataFrame:
     parse for the summary columns; the parse runs once per distinct text, and
     the mean is the count-weighted sum over distinct texts.
     """
+    if export.empty:
+        counts = export.lines.agg(F.count(F.lit(1)).cast("double").alias("value"))
+        return counts.select(F.inline(F.array(*[
+            F.struct(F.lit(metric).alias("metric"), F.lit(None).cast("string").alias("column_name"),
+                     F.col("value").alias("value")) for metric in ("data_lines", "columns")])))
     summary_positions = [export.position(name) for name in SUMMARY_COLUMNS]
     per_value = (_pairs(export.data_lines(), export.width)
                  .groupBy("position", "value").agg(F.count(F.lit(1)).alias("n")))

@@ -22,12 +22,14 @@ class ExportHeaderError(ValueError):
     """The export has no header, files disagree on it, or it repeats a name."""
 
 
-def read_header(lines: DataFrame) -> str:
-    """The header text shared by every file (line 1 of each)."""
+def read_header(lines: DataFrame) -> str | None:
+    """The header text shared by every file (line 1 of each); None for an empty export."""
     found = (lines.where(F.col("line_no") == 1).select("value").distinct()
              .limit(2).collect())
     if not found:
-        raise ExportHeaderError("the export has no header line")
+        if lines.limit(1).count() == 0:
+            return None
+        raise ExportHeaderError("the export has lines but no header line")
     if len(found) > 1:
         raise ExportHeaderError("export files disagree on their header line")
     return found[0]["value"]
@@ -49,7 +51,7 @@ class RawExport:
     def __init__(self, lines: DataFrame, header: str | None = None):
         self.lines = lines
         self.header = read_header(lines) if header is None else header
-        self.names = header_names(self.header)
+        self.names = [] if self.header is None else header_names(self.header)
 
     @property
     def width(self) -> int:
@@ -58,7 +60,13 @@ class RawExport:
     def position(self, name: str) -> int:
         return self.names.index(name)
 
+    @property
+    def empty(self) -> bool:
+        return self.header is None
+
     def is_header_line(self) -> Column:
+        if self.empty:
+            return F.lit(False)
         return F.col("value") == F.lit(self.header)
 
     def data_lines(self) -> DataFrame:
@@ -67,6 +75,8 @@ class RawExport:
 
     def field(self, name: str, fields: Column | None = None) -> Column:
         """The named field of a data line ('' when the line is short)."""
+        if self.empty:
+            return F.lit("")
         fields = split_fields("value") if fields is None else fields
         return field_at(fields, self.position(name))
 

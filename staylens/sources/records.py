@@ -244,10 +244,11 @@ def typed_rows(accepted: DataFrame, export: RawExport,
     read that array.
     """
     kinds = dict(types)
+    names = export.names or [name for name, _ in types]  # an empty export keeps the declared columns
     split = accepted.select(record_fields(F.col("text")).alias("_fields"))
     return split.select(*[
         _typed(F.get(F.col("_fields"), F.lit(i)), kinds.get(name, "string")).alias(name)
-        for i, name in enumerate(export.names)])
+        for i, name in enumerate(names)])
 
 
 def quarantined(classified: DataFrame) -> DataFrame:

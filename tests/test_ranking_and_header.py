@@ -28,6 +28,7 @@ def test_top_k_ties_never_add_rows(spark):
 
 
 def _lines(spark, files):
+    """Made-up export lines: {file name: [line, ...]}."""
     rows = [(i, name, n + 1, value) for i, (name, lines) in enumerate(files.items())
             for n, value in enumerate(lines)]
     return spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, value string")
@@ -43,3 +44,22 @@ def test_files_must_share_the_header(spark):
     lines = _lines(spark, {"a.tsv": ["id\tcity", "1\tx"], "b.tsv": ["id\ttown", "2\ty"]})
     with pytest.raises(ExportHeaderError, match="disagree"):
         RawExport(lines)
+
+
+def test_empty_export_gives_empty_reports(spark):
+    from staylens.operators import profile
+    empty = _lines(spark, {})
+    export = RawExport(empty)
+    assert export.empty and export.width == 0
+    assert profile.row_count(export).first().data_lines == 0
+    assert profile.raw_mean_price(export).first().mean_price is None
+    assert profile.distinct_counts(export).count() == 0
+    assert {(r.metric, r.value) for r in profile.listing_profile(export).collect()} == \
+        {("data_lines", 0.0), ("columns", 0.0)}
+
+
+def test_lines_without_header_are_rejected(spark):
+    lines = spark.createDataFrame([(1, "a.tsv", 2, "1\tx")],
+                                  "line_id bigint, file_name string, line_no int, value string")
+    with pytest.raises(ExportHeaderError, match="no header"):
+        RawExport(lines)
