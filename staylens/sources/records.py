@@ -47,8 +47,11 @@ FIELD_START_QUOTE = r'(^|\t)"'
 BEFORE_OPEN_QUOTE = r'(?s)^(.*?(?:^|\t))"'
 # Text after the first quote-and-tab.
 AFTER_QUOTE_TAB = r'(?s)^.*?"\t(.*)\z'
-# One field of a record: closed quoted, open quoted (runs to the end), or plain.
-RECORD_FIELD = r'(?s)(?:^|\t)("(?:.*?)"(?=\t|\z)|".*\z|[^\t]*)'
+# One field of a record after a tab: closed quoted, open quoted (runs to the
+# end), or plain.  The record is prefixed with a tab so that every match
+# starts with one and is never empty (after an empty match the next search
+# would skip a character).
+RECORD_FIELD = r'(?s)\t("(?:.*?)"(?=\t|\z)|".*\z|[^\t]*)'
 
 DEFAULT_CHUNK_LINES = 100_000
 
@@ -211,7 +214,7 @@ def record_fields(text: Column) -> Column:
 
     A record with no quote at a field start is split on every tab directly.
     """
-    quoted = F.regexp_extract_all(text, F.lit(RECORD_FIELD), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit("\t"), text), F.lit(RECORD_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"')

@@ -1,6 +1,8 @@
 """Distributed record assembly against a brute-force sequential reader."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from staylens.sources.raw_export import RawExport
 from staylens.sources.records import (accepted, assemble_records, classify_records,
@@ -149,3 +151,22 @@ def test_unclosed_quote_is_counted_not_collected(spark):
     assert by_line[3].text is None and by_line[3].fields == 2
     assert by_line[2].text == "1\tok\tx"
     assert set(by_line) == {2, 3}
+
+
+# Made-up lines built from tokens that stress the quoting rules.
+TOKENS = ['"', '"\t', '\t"', "\t", "a", "b c", '""', 'x"y', "{TV,\"Cable TV\"}", ""]
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(TOKENS), min_size=0, max_size=8), min_size=1, max_size=25),
+       st.integers(min_value=1, max_value=5))
+def test_random_lines_match_sequential_reader(spark, token_lines, chunk_lines):
+    lines = [HEADER] + ["".join(tokens) for tokens in token_lines]
+    df = _lines(spark, {"r.tsv": lines})
+    expected = parse_export([("r.tsv", i, v) for i, v in enumerate(lines, start=1)])
+    records = assemble_records(df, chunk_lines=chunk_lines)
+    got = {(r.file_name, r.line_no): (r.text, r.fields, r.parsed)
+           for r in records.withColumn("parsed", record_fields(records["text"])).collect()}
+    assert set(got) == set(expected)
+    for key, (text, fields) in expected.items():
+        assert got[key] == (text, len(fields), fields), key
