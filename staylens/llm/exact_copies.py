@@ -26,8 +26,12 @@ from staylens.session import new_work_dir
 from staylens.sources.tables import table_path
 from staylens.streaming.counts import parquet_stream, start_counts
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; without preallocated logs, as each state partition is small.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _TO_LOWER = bytes(tx.LOWER)
 _KEY_DIGITS = 15  # hex digits of a digest that make its bigint key
@@ -53,12 +57,14 @@ def track_texts(spark: SparkSession, path: str, state: str, updates: str,
     arrivals = _located(parquet_stream(spark, path), id_column, text_column)
     texts = arrivals.groupBy(_digest().alias("text_sha256")).agg(
         F.max(F.struct("id", "file", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = start_counts(texts, state, updates)
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     # Both values only grow, so the largest is the newest, also if a batch was written twice.
     return (spark.read.schema("text_sha256 string, keep struct<id:" +

@@ -27,6 +27,7 @@ from staylens.sources.tables import load
 
 MARKER = "▁"
 SPACE = 32
+SLICE_BYTES = 1 << 20  # each byte of a distinct word has several candidate pieces in memory
 FALLBACK_PENALTY = 10.0  # below the lowest piece, for each character written as bytes
 
 
@@ -250,7 +251,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, id_column: st
     names = [id_column, "pieces", "n_pieces", "restored"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.slices(batches, text_column):
+        for batch in tx.slices(batches, text_column, SLICE_BYTES):
             texts = tx.texts_of(batch.column(1))
             pieces, offsets = encode(texts, shared.value)
             back = decode(pieces, offsets, shared.value)

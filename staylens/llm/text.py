@@ -91,12 +91,13 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0])
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], text: str,
+           size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
         sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for begin, end in zip(cuts[:-1], cuts[1:]):
             if end > begin:
