@@ -25,6 +25,7 @@ from staylens.sources.tables import load
 
 KEY_BUCKETS = 1024
 LEAST_QUALITY = 0.05
+BROADCAST_SOURCES = 100_000  # a name and three numbers each: a few MB
 
 
 class Mix(NamedTuple):
@@ -113,6 +114,32 @@ def mix_sources(documents: DataFrame, mix: Mix = Mix(), id_column: str = "doc_id
                     "key"))
 
 
+def mixed_documents(documents: DataFrame, mix: Mix = Mix(), id_column: str = "doc_id",
+                    source_column: str = "source", text_column: str = "text") -> DataFrame:
+    """The documents of the mix with all their columns, a row for each epoch they are in.
+
+    Documents stay whole: the one at which a budget ends is in if half of it or more fits.
+    Only the epochs and the last key of each source are joined to the documents.
+    """
+    planned = mix_sources(documents, mix, id_column, source_column, text_column)
+    epochs = F.when(F.col("source_size") > 0, F.least(
+        F.lit(mix.max_epochs), F.floor(F.col("target") / F.col("source_size")))).otherwise(0)
+    partly = F.col("taken") - F.col("epochs") * F.col("size")
+    ends = (planned.withColumn("epochs", epochs.cast("int"))
+            .groupBy(F.col("source").alias("_source"))
+            .agg(F.max("epochs").alias("_epochs"),
+                 F.max(F.when((F.col("size") > 0) & (2 * partly >= F.col("size")), F.col("key")))
+                 .alias("_end")).checkpoint())
+    if ends.count() <= BROADCAST_SOURCES:
+        ends = F.broadcast(ends)
+    key = sampling_key(id_column, word_count(text_column), quality_weight(text_column), mix.seed)
+    times = F.col("_epochs") + F.coalesce((key <= F.col("_end")).cast("int"), F.lit(0))
+    return (documents.join(ends, F.col(source_column).eqNullSafe(F.col("_source")))
+            .withColumn("_times", times).where("_times > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .select(*(documents[c] for c in documents.columns)))
+
+
 def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that the default mix takes from every stored document."""
     return mix_sources(load(spark, base_dir, "documents")).select(

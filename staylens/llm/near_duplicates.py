@@ -240,14 +240,15 @@ def drop_near_duplicates(documents: DataFrame, like: Similarity = Similarity(),
     shingles one stays.
     """
     found = near_duplicates(documents, like, id_column, text_column).where("node is not null")
-    found = found.groupBy("node", id_column, "component_id").agg(F.count(F.lit(1)).alias("copies"))
+    found = (found.groupBy("node", F.col(id_column).alias("id"), "component_id")
+             .agg(F.count(F.lit(1)).alias("copies")))
     # The smallest id may belong to two different texts; then the smaller node stays.
-    keep = (found.where(F.col(id_column).eqNullSafe(F.col("component_id")))
-            .groupBy("component_id").agg(F.min("node").alias("kept")))
-    judged = found.join(keep, found["component_id"].eqNullSafe(keep["component_id"]), "left").select(
-        F.col("node").alias("_node"), F.col(id_column).alias("_id"), "copies",
-        (F.col(id_column).eqNullSafe(found["component_id"]) & (F.col("node") == F.col("kept")))
-        .alias("stays")).checkpoint()
+    smallest = F.col("id").eqNullSafe(F.col("component_id"))
+    keep = (found.where(smallest).groupBy(F.col("component_id").alias("component"))
+            .agg(F.min("node").alias("kept")))
+    judged = (found.join(keep, F.col("component_id").eqNullSafe(F.col("component")), "left")
+              .select(F.col("node").alias("_node"), F.col("id").alias("_id"), "copies",
+                      (smallest & (F.col("node") == F.col("kept"))).alias("stays")).checkpoint())
 
     def add_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, text_column):

@@ -176,6 +176,13 @@ def score_documents(documents: DataFrame, model: Model, text_column: str = "text
     return documents.mapInArrow(run, schema)
 
 
+def drop_poor_documents(documents: DataFrame, model: Model, least: float = 0.5,
+                        text_column: str = "text") -> DataFrame:
+    """The documents scoring ``least`` or more, with their own columns."""
+    scored = score_documents(documents, model, text_column, "_quality")
+    return scored.where(F.col("_quality") >= least).drop("_quality")
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every stored document; a quarter of the labels is held out of training."""
     documents = load(spark, base_dir, "documents", ["doc_id", "text"])
