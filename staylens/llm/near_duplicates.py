@@ -28,7 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -69,26 +69,27 @@ def _node(shingles: np.ndarray) -> int | None:
 
 
 def _looked_at(shingles: np.ndarray, like: Similarity) -> np.ndarray:
-    """The part of a set with small hashes: half as many again as may be missing."""
-    share = min(1.0, 1.5 * (100 - like.percent) / 100)
+    """The part of a set with small hashes: 2.5 times as many as may be missing."""
+    share = min(1.0, 2.5 * (100 - like.percent) / 100)
     return shingles[shingles <= np.uint64(int(share * (2 ** 64 - 1025)))].view(np.int64)
 
 
 def _seen_elsewhere(source: DataFrame, like: Similarity) -> np.ndarray:
-    """Sieve of the looked-at shingles that occur in two or more different sets."""
+    """Sieve of the looked-at shingles that occur in two or more sets.
+
+    Equal sets count once in a slice of texts but again in others, which lets a few more
+    sets pass than need to and keeps the rows that are shuffled small.
+    """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, "text"):
             sets = {_node(s): _looked_at(s, like)
                     for s in shingle_sets(tx.texts_of(batch.column(1)), like.words)}
             sets.pop(None, None)
             if sets:
-                lengths = [len(s) for s in sets.values()]
-                yield pa.record_batch([
-                    np.repeat(np.fromiter(sets, np.int64), lengths), np.concatenate(
-                        list(sets.values()))], names=["node", "shingle"])
+                yield pa.record_batch([np.concatenate(list(sets.values()))], names=["shingle"])
 
-    shared = (source.mapInArrow(emit, "node bigint, shingle bigint").groupBy("shingle")
-              .agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high"))
+    shared = (source.mapInArrow(emit, "shingle bigint").groupBy("shingle")
+              .agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"))
     return build_sieve(shared, "shingle")
 
 
@@ -117,11 +118,12 @@ def _rows(source: DataFrame, like: Similarity, sieve: np.ndarray) -> DataFrame:
 def _prefixes(sets: DataFrame, like: Similarity) -> DataFrame:
     """For each node the shared shingles of its prefix, rarest first, and ``own``, how many
     shingles of its own come before them.  Nodes with an unshared prefix have no partner."""
-    each = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    counts = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
+    each = sets.select("node", F.explode("shingles").alias("shingle"))
+    nodes = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
     room = (like.missing(F.col("size")) + 1 - F.col("own")).cast("int")
-    return (each.join(counts, "shingle").groupBy("node", "size")
+    return (each.withColumn("nodes", nodes).where("nodes > 1").groupBy("node")
             .agg(F.sort_array(F.collect_list(F.struct("nodes", "shingle"))).alias("shared"))
+            .join(sets.select("node", "size"), "node")
             .withColumn("own", F.col("size") - F.size("shared"))
             .where(room > 0)
             .select("node", "size", "own", F.slice("shared", 1, room)["shingle"].alias("prefix"))
