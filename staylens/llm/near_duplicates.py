@@ -139,6 +139,15 @@ def _may_link(like: Similarity) -> Column:
         reach * (100 + like.percent) >= both * like.percent)
 
 
+def _prefixes_allow(like: Similarity) -> Column:
+    """Prefix filter of two groups: what both prefixes share, and all that comes after the
+    prefix ending first, must be enough for the threshold."""
+    after = F.greatest(F.col("size") - F.col("own") - F.size("prefix"),
+                       F.col("size2") - F.col("own2") - F.size("prefix2"))
+    most = F.size(F.array_intersect("prefix", "prefix2")) + after
+    return most * (100 + like.percent) >= (F.col("size") + F.col("size2")) * like.percent
+
+
 def _postings(groups: DataFrame, *columns: str) -> DataFrame:
     return groups.select(*columns, "size", "own", F.posexplode("prefix").alias("at", "shingle")
                          ).withColumn("place", F.col("own") + F.col("at")).drop("at")
@@ -189,6 +198,9 @@ def _components(sets: DataFrame, like: Similarity) -> DataFrame:
                     & ((F.col("label2") == F.col("main")) | (F.col("label") < F.col("label2")))
                     & _may_link(like))
              .select("group", "label", "group2", "label2").distinct())
+    parts2 = parts.toDF(*(f"{c}2" for c in parts.columns))
+    pairs = (pairs.join(parts, ["group", "label"]).join(parts2, ["group2", "label2"])
+             .where(_prefixes_allow(like)).select("group", "label", "group2", "label2"))
     member = placed.select("group", "label", F.col("node").alias("a"))
     member2 = placed.select(F.col("group").alias("group2"), F.col("label").alias("label2"),
                             F.col("node").alias("b"))
