@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20  # texts handled at once; bounds the size of numpy's temporary arrays
+SLICE_BYTES = 1 << 20  # texts handled at once; bounds the size of numpy's temporary arrays
 
 BYTES = np.arange(256)
 SPACES = np.isin(BYTES, [32, 9, 10, 11, 12, 13])
