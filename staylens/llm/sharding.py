@@ -22,9 +22,9 @@ DIGIT_BITS, DIGITS = 12, 4
 SLOT_BUCKETS = 512
 # Text properties and the range over which each is laid out; values beyond are cut off.
 DIMENSIONS = {
-    "log2 of the bytes": (F.log2("size"), 0.0, 40.0),
-    "characters for each byte": (F.col("characters") / F.col("size"), 0.25, 1.0),
-    "words for each byte": (F.col("words") / F.col("size"), 0.0, 0.5),
+    "log2 of the bytes": ("log2(size)", 0.0, 40.0),
+    "characters for each byte": ("characters / size", 0.25, 1.0),
+    "words for each byte": ("words / size", 0.0, 0.5),
 }
 
 
@@ -39,7 +39,7 @@ def _points(documents: DataFrame, id_column: str, text_column: str) -> DataFrame
         F.regexp_count(text, F.lit(r"\s+")).alias("words"))
     scale = (1 << 24) - 1
     positions = [
-        (F.greatest(F.lit(0.0), F.least(F.lit(1.0), (value - low) / (high - low))) * scale)
+        (F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.expr(value) - low) / (high - low))) * scale)
         .cast("bigint") * (1 << 24) + F.shiftright("crc", 8)
         for value, low, high in DIMENSIONS.values()]
     return measured.select("id", "size", "crc", F.array(*positions).alias("at"))
