@@ -104,7 +104,7 @@ def mix_sources(documents: DataFrame, mix: Mix = Mix(), id_column: str = "doc_id
     placed = running_total(rows.withColumn("bucket", bucket), "source", "bucket",
                            [F.col("key"), F.col("id"), F.col("size")], "size", "earlier")
     targets = targets.withColumnRenamed("source", "of")
-    epochs = F.least(F.lit(mix.max_epochs), F.floor(F.col("target") / F.col("source_size")))
+    epochs = F.least(F.lit(mix.max_epochs), F.floor(F.try_divide("target", "source_size")))
     rest = F.round("target").cast("bigint") - F.col("epochs") * F.col("source_size")
     return (placed.join(targets, F.col("source").eqNullSafe(F.col("of")), "left")
             .withColumn("epochs", F.coalesce(epochs, F.lit(0)))
@@ -123,7 +123,7 @@ def mixed_documents(documents: DataFrame, mix: Mix = Mix(), id_column: str = "do
     """
     planned = mix_sources(documents, mix, id_column, source_column, text_column)
     epochs = F.when(F.col("source_size") > 0, F.least(
-        F.lit(mix.max_epochs), F.floor(F.col("target") / F.col("source_size")))).otherwise(0)
+        F.lit(mix.max_epochs), F.floor(F.try_divide("target", "source_size")))).otherwise(0)
     partly = F.col("taken") - F.col("epochs") * F.col("size")
     ends = (planned.withColumn("epochs", epochs.cast("int"))
             .groupBy(F.col("source").alias("_source"))
