@@ -1,7 +1,7 @@
 """Caller-supplied per-value cleaning, run in Arrow batches.
 
 Spark's built-in expressions cover the package's own parsers.  When a team
-has its own per-value rule in Python, ``value_cleaner`` wraps it in a pandas
+has its own per-value rule in Python, ``value_cleaner`` wraps it in an Arrow
 UDF so values cross to Python in Arrow batches rather than one row at a time.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,12 +21,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def value_cleaner(fn: Callable[[object], object], return_type: str = "double") -> Callable[[Column], Column]:
-    """Turn ``fn(value) -> cleaned`` into a Column function; ``fn`` sees None for NULL."""
+    """Turn ``fn(value) -> cleaned`` into a Column function; ``fn`` sees None for NULL.
 
-    @F.pandas_udf(return_type)
-    def clean(values: pd.Series) -> pd.Series:
-        cleaned = [fn(None if pd.isna(v) else v) for v in values]
-        return pd.Series(cleaned, dtype="object" if return_type == "string" else None)
+    Values stay Python objects on both sides: pandas would turn whole numbers beside a
+    NULL into floats and lose digits beyond 2**53.
+    """
+
+    @F.arrow_udf(return_type)
+    def clean(values: pa.Array) -> pa.Array:
+        return pa.array([fn(v) for v in values.to_pylist()])
 
     return clean
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.
-SIGNED_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+SIGNED_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The same without sign or exponent.
-UNSIGNED_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+UNSIGNED_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Leading or trailing white space, Unicode-aware.
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -44,9 +44,14 @@ def _accepted_double(text: Column, pattern: str) -> Column:
     return F.when(F.abs(value) < F.lit(_INF), value)
 
 
+def parse_decimal(text: Column) -> Column:
+    """A plain decimal number with nothing around it; NULL for anything else."""
+    return _accepted_double(text, SIGNED_DECIMAL)
+
+
 def parse_currency(c: Column | str) -> Column:
     """'$1,250.00' -> 1250.0, '-$5.50' -> -5.5; NULL for anything else."""
-    return _accepted_double(strip_space(F.translate(_col(c), "$,", "")), SIGNED_DECIMAL)
+    return parse_decimal(strip_space(F.translate(_col(c), "$,", "")))
 
 
 def parse_digits(c: Column | str) -> Column:

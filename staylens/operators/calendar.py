@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.money import parse_currency
 from staylens.functions.sampling import keyed_sample_predicate
 
 BOOKED = "f"
@@ -95,3 +96,20 @@ def occupancy_by_city_month(calendar: DataFrame, listings: DataFrame) -> DataFra
                  F.sum("known_nights").alias("known_nights"),
                  F.sum("booked_nights").alias("booked_nights"))
             .withColumn("occupancy", F.col("booked_nights") / F.col("known_nights")))
+
+
+def calendar_price_gap_by_listing(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Mean asking price of each listing's free nights against its list price.
+
+    A large ``gap`` points to a stale list price.  Listings count once per id; those
+    without a priced free night are left out.
+    """
+    asked = (calendar.where("available = 't'")
+             .select("listing_id", parse_currency("price").alias("asked"))
+             .where("asked IS NOT NULL").groupBy("listing_id")
+             .agg(F.count(F.lit(1)).alias("free_nights"), F.avg("asked").alias("mean_asked")))
+    prices = listings.select(F.col("id").alias("listing_id"),
+                             parse_currency("price").alias("list_price")).distinct()
+    return prices.join(asked, "listing_id").select(
+        "listing_id", "list_price", "free_nights", "mean_asked",
+        (F.col("mean_asked") - F.col("list_price")).alias("gap"))

@@ -71,11 +71,11 @@ def top_guest(reviews: DataFrame, listings: DataFrame,
 
 
 def approx_distinct_reviewers_by_city(reviews: DataFrame, listings: DataFrame,
-                                      relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewer ids per city."""
+                                      log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct reviewer ids per city, also close for small cities."""
     joined = reviews_with_listing(reviews, listings)
     return joined.groupBy("city").agg(
-        F.approx_count_distinct("reviewer_id", relative_error).alias("reviewers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("reviewer_id", log2_buckets)).alias("reviewers"))
 
 
 def daily_reviews_by_city(reviews: DataFrame, listings: DataFrame) -> DataFrame:

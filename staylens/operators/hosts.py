@@ -73,6 +73,17 @@ def multi_listing_hosts(listings: DataFrame, min_listings: int = 2) -> DataFrame
     return _listings_per_host(listings).where(F.col("listings") >= min_listings)
 
 
+def reviews_per_host_by_year(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+    """Reviews and distinct guest ids per host and year, over listings taken once per id."""
+    owners = listings.select(F.col("id").alias("listing_id"), "host_id").distinct()
+    rows = reviews.select("listing_id", "reviewer_id", F.year("date").alias("year"))
+    # Counted per guest before the join, so a listing with many reviews shrinks first.
+    per_guest = rows.groupBy("listing_id", "reviewer_id", "year").agg(
+        F.count(F.lit(1)).alias("reviews"))
+    return per_guest.join(owners, "listing_id").groupBy("host_id", "year").agg(
+        F.sum("reviews").alias("reviews"), F.countDistinct("reviewer_id").alias("guests"))
+
+
 def host_portfolio(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per host, over listings taken once per id: listings, cities, booked nights, income."""
     # Rows sharing an id are exact copies, so distinct rows are the listings

@@ -98,17 +98,20 @@ def neighbourhood_match(listings: DataFrame, shapes: DataFrame,
 
 
 def neighbourhood_price_summary(listings: DataFrame, shapes: DataFrame,
-                                cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+                                cell_size: float = DEFAULT_CELL_SIZE,
+                                names: DataFrame | None = None) -> DataFrame:
     """Listings and mean parsed price per neighbourhood, placing listings by coordinates.
 
-    Every neighbourhood of ``shapes`` appears (0 listings allowed), plus one row
-    with a NULL neighbourhood for listings placed nowhere.
+    Every neighbourhood of ``names`` appears (0 listings allowed), plus one row
+    with a NULL neighbourhood for listings placed nowhere.  ``names`` defaults to
+    ``shapes``, which has no row for a neighbourhood without polygons.
     """
     points = listings.select("longitude", "latitude", parse_currency("price").alias("price"))
     placed = place_points(points, shapes, cell_size)
     stats = placed.groupBy("neighbourhood").agg(F.count(F.lit(1)).alias("listings"),
                                                 F.avg("price").alias("avg_price"))
-    names = (shapes.select("neighbourhood").distinct()
+    names = ((shapes if names is None else names)
+             .select("neighbourhood").where("neighbourhood IS NOT NULL").distinct()
              .unionByName(placed.sparkSession.range(1).select(
                  F.lit(None).cast("string").alias("neighbourhood"))))
     return (names.join(stats, names["neighbourhood"].eqNullSafe(stats["neighbourhood"]), "left")

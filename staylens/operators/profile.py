@@ -76,8 +76,10 @@ def distinct_counts(export: RawExport) -> DataFrame:
                     F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
 
 
-def approx_distinct_counts(export: RawExport, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates per column.
+def approx_distinct_counts(export: RawExport, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimates per column, exact or nearly so for small counts.
+
+    The sketch passes over empty texts, so each text gets a character in front.
 
     Lines are unpivoted to (position, value) and grouped by position, so each
     map task sends one sketch per column to the shuffle.  (One aggregate with a
@@ -86,7 +88,8 @@ def approx_distinct_counts(export: RawExport, relative_error: float = 0.01) -> D
     """
     pairs = _pairs(export.data_lines(), export.width)
     estimates = pairs.groupBy("position").agg(
-        F.approx_count_distinct("value", relative_error).alias("distinct_values"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "value"), log2_buckets))
+        .alias("distinct_values"))
     return (export.catalog().join(estimates, "position", "left")
             .select(F.col("position").cast("int"), "column_name",
                     F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))

@@ -35,3 +35,8 @@ def monthly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
 def occupancy_by_city_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar.occupancy_by_city_month(_calendar(spark, base_dir),
                                             load(spark, base_dir, LISTINGS))
+
+
+def calendar_price_gap_by_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.calendar_price_gap_by_listing(load(spark, base_dir, LISTINGS),
+                                                  _calendar(spark, base_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import calendar, hosts
-from staylens.sources.tables import CALENDAR, LISTINGS, load
+from staylens.sources.tables import CALENDAR, LISTINGS, REVIEWS, load
 
 
 def _tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -51,5 +51,10 @@ def hosts_by_income(spark: SparkSession, base_dir: str) -> DataFrame:
     return hosts.hosts_by_income(*_tables(spark, base_dir))
 
 
+def reviews_per_host_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hosts.reviews_per_host_by_year(load(spark, base_dir, REVIEWS),
+                                          load(spark, base_dir, LISTINGS))
+
+
 def host_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
     return hosts.host_portfolio(*_tables(spark, base_dir))

@@ -35,8 +35,9 @@ def neighbourhood_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def neighbourhood_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return neighbourhoods.neighbourhood_price_summary(load(spark, base_dir, LISTINGS),
-                                                      _shapes(spark, base_dir))
+    return neighbourhoods.neighbourhood_price_summary(
+        load(spark, base_dir, LISTINGS), _shapes(spark, base_dir),
+        names=load(spark, base_dir, NEIGHBOURHOOD_SHAPES))
 
 
 def neighbourhood_label_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.money import SIGNED_DECIMAL
+from staylens.functions.money import parse_decimal
 from staylens.session import shared_root
 from staylens.sources.raw_export import RawExport
 from staylens.sources.tables import LISTING_COLUMNS
@@ -227,14 +227,15 @@ def record_fields(text: Column) -> Column:
         .otherwise(F.split(text, "\t", -1))
 
 
-def _typed(text: Column, kind: str) -> Column:
+def typed_value(text: Column, kind: str) -> Column:
+    """A field's text as ``kind``; NULL when empty or when it does not convert."""
     value = F.nullif(text, F.lit(""))
     if kind in ("bigint", "int"):
-        return F.when(value.rlike(r"^[+-]?[0-9]+$"), value.try_cast(kind))
+        return F.when(value.rlike(r"^[+-]?[0-9]+\z"), value.try_cast(kind))
     if kind == "double":
-        return F.when(value.rlike(SIGNED_DECIMAL), value.try_cast("double"))
+        return parse_decimal(value)
     if kind == "date":
-        return F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        return F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                       F.try_to_date(value, "yyyy-MM-dd"))
     return value
 
@@ -250,7 +251,7 @@ def typed_rows(accepted: DataFrame, export: RawExport,
     names = export.names or [name for name, _ in types]  # an empty export keeps the declared columns
     split = accepted.select(record_fields(F.col("text")).alias("_fields"))
     return split.select(*[
-        _typed(F.get(F.col("_fields"), F.lit(i)), kinds.get(name, "string")).alias(name)
+        typed_value(F.get(F.col("_fields"), F.lit(i)), kinds.get(name, "string")).alias(name)
         for i, name in enumerate(names)])
 
 

@@ -19,13 +19,15 @@ including neighbourhood shapes from a GeoJSON FeatureCollection.
 
 from __future__ import annotations
 
-import os
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from staylens.session import shared_root
 from staylens.sources.geojson import read_feature_collection
+from staylens.sources.records import typed_value
 from staylens.sources.tables import LISTING_LINES, NEIGHBOURHOOD_SHAPES, table_path
 
 CALENDAR_SCHEMA = "listing_id bigint, date date, available string, price string"
@@ -33,6 +35,7 @@ REVIEWS_SCHEMA = ("id bigint, listing_id bigint, date date, reviewer_id bigint,
                   "reviewer_name string, comments string")
 NEIGHBOURHOODS_SCHEMA = "id bigint, neighbourhood string"
 
+_MALFORMED = "_malformed"  # filled by the CSV reader when a record has too few or too many fields
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -64,18 +67,54 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(line_id.alias("line_id"), "file_name", line_no.alias("line_no"), "value")
 
 
+class TextTable(NamedTuple):
+    """``rows`` with the declared types, and the records that are none of them.
+
+    ``rejected`` has file_name, reason ('field_count', or the name of the first column
+    whose text does not convert) and the record's fields as texts.
+    """
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
 def read_tsv_table(spark: SparkSession, path: str, schema: str,
-                   multi_line: bool = False) -> DataFrame:
-    """A headered tab-separated table with declared column types.
+                   multi_line: bool = False) -> TextTable:
+    """A headered tab-separated table; ``schema`` declares the columns wanted and their types.
+
+    Columns are found by their names in the header, in any order; other columns are left
+    out.  A missing column is an error, and so is a file whose header differs from the
+    others'.  An empty field is NULL, a quoted empty field an empty text.
 
     Files are split into blocks read by many tasks unless ``multi_line`` is
     set for tables whose quoted fields hold line breaks (review comments);
     such files cannot be split, so they should come as many files.
     """
-    return (spark.read.schema(schema)
-            .options(sep="\t", header="true", quote='"', escape='"',
-                     multiLine=str(multi_line).lower(), mode="PERMISSIVE")
-            .csv(path))
+    options = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "emptyValue": "",
+               "nullValue": "\u0000", "multiLine": str(multi_line).lower()}
+    names = spark.read.options(**options).csv(path).columns
+    wanted = StructType.fromDDL(schema)
+    if missing := [c.name for c in wanted if c.name not in names]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its header names {names}")
+    texts = StructType([StructField(n, StringType()) for n in [*names, _MALFORMED]])
+    # Fields are only counted when every column is parsed.
+    raw = spark.read.schema(texts).options(
+        **options, enforceSchema="false", columnPruning="false",
+        columnNameOfCorruptRecord=_MALFORMED).csv(path)
+
+    reason = F.when(F.col(_MALFORMED).isNotNull(), F.lit("field_count"))
+    columns = []
+    for column in wanted:
+        text, kind = F.col(f"`{column.name}`"), column.dataType.simpleString()
+        value = text if kind == "string" else typed_value(text, kind)
+        columns.append(value.alias(column.name))
+        reason = reason.when((text != "") & value.isNull(), F.lit(column.name))
+    return TextTable(
+        raw.where(reason.isNull()).select(*columns),
+        raw.where(reason.isNotNull()).select(
+            F.col("_metadata.file_name").alias("file_name"), reason.alias("reason"),
+            F.when(F.col(_MALFORMED).isNotNull(), F.split(_MALFORMED, "\t", -1))
+            .otherwise(F.array(*[F.col(f"`{n}`") for n in names])).alias("fields")))
 
 
 def import_tables(spark: SparkSession, out_dir: str, listings: str | None = None,
@@ -86,6 +125,7 @@ def import_tables(spark: SparkSession, out_dir: str, listings: str | None = None
 
     The listing export is stored as raw lines (``listing_lines``); the typed
     listings table is then ``plans.exports.load_listings_typed`` of that folder.
+    Records of the other tables that do not fit their columns go to ``<table>_rejected``.
     """
     written = []
     if listings:
@@ -96,9 +136,10 @@ def import_tables(spark: SparkSession, out_dir: str, listings: str | None = None
             ("reviews", reviews, REVIEWS_SCHEMA, True),
             ("neighbourhoods", neighbourhoods, NEIGHBOURHOODS_SCHEMA, False)):
         if source:
-            read_tsv_table(spark, source, schema, multi_line).write.mode(mode).parquet(
-                os.path.join(out_dir, f"{name}.parquet"))
-            written.append(name)
+            table = read_tsv_table(spark, source, schema, multi_line)
+            table.rows.write.mode(mode).parquet(table_path(out_dir, name))
+            table.rejected.write.mode(mode).parquet(table_path(out_dir, f"{name}_rejected"))
+            written += [name, f"{name}_rejected"]
     if shapes:
         read_feature_collection(spark, shapes).write.mode(mode).parquet(
             table_path(out_dir, NEIGHBOURHOOD_SHAPES))

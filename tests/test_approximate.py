@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.functions.money import parse_currency
+from staylens.operators import guests, profile
 from staylens.plans.guests import approx_distinct_reviewers_by_city
 from staylens.plans.market import price_quantiles_by_city
 from staylens.plans.profile import approx_distinct_counts, distinct_counts
+from staylens.sources.raw_export import RawExport
 from staylens.sources.tables import LISTINGS, REVIEWS, load
 from tests.conftest import sf_dir
 
@@ -55,3 +57,25 @@ def test_price_quartiles_rank_within_one_percent(spark, folder):
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks, (city, column)
             assert min(abs(rank - target) for rank in ranks) <= 0.01 * n + 1e-9, (city, column)
+
+
+def test_estimates_hold_for_thousands_of_small_groups(spark):
+    # Group g has 5 + g % 36 values, one of them an empty text where texts are counted.
+    groups = spark.range(4000).withColumn("n", F.expr("5 + id % 36"))
+    reviews = groups.select(
+        F.monotonically_increasing_id().alias("id"), F.col("id").alias("listing_id"),
+        F.lit("x").alias("reviewer_name"),
+        F.explode(F.expr("transform(sequence(1, n), i -> id * 1000 + i)")).alias("reviewer_id"))
+    listings = groups.select("id", F.col("id").cast("string").alias("city"), F.lit("1").alias("price"))
+    for r in guests.approx_distinct_reviewers_by_city(reviews, listings).collect():
+        exact = 5 + int(r.city) % 36
+        assert abs(r.reviewers - exact) <= 0.05 * exact, r
+    width = 40
+    lines = [(0, "a", 1, "\t".join(f"c{k}" for k in range(width)))]
+    lines += [(n, "a", n + 1, "\t".join("" if n == 1 else f"{k}-{n % (k + 2)}" for k in range(width)))
+              for n in range(1, 200)]
+    export = RawExport(spark.createDataFrame(
+        lines, "line_id long, file_name string, line_no int, value string"))
+    exact = {r.position: r.distinct_values for r in profile.distinct_counts(export).collect()}
+    for r in profile.approx_distinct_counts(export).collect():
+        assert abs(r.distinct_values - exact[r.position]) <= 0.05 * exact[r.position], r

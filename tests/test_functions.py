@@ -10,6 +10,7 @@ from staylens.functions.money import parse_currency, parse_digits, two_decimals,
 from staylens.functions.sampling import keyed_sample_predicate
 from staylens.functions.text import field_at, split_fields
 from staylens.operators.calendar import sample_calendar
+from staylens.sources.records import typed_value
 from staylens.sources.tables import CALENDAR, load
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
@@ -87,3 +88,18 @@ def test_python_cleaner_agrees_with_native_parser(spark):
     for text, p, n in zip(texts, python, native):
         if n is not None:
             assert p == pytest.approx(n), text
+
+
+def test_value_cleaner_keeps_whole_numbers_beside_nulls(spark):
+    large = 2 ** 53 + 1
+    df = spark.createDataFrame([(large,), (None,)], "v bigint").coalesce(1)
+    got = df.select(value_cleaner(lambda v: v, "bigint")(F.col("v")).alias("v")).collect()
+    assert {r.v for r in got} == {large, None}
+    texts = df.select(value_cleaner(lambda v: None, "string")(F.col("v")).alias("v")).collect()
+    assert [r.v for r in texts] == [None, None]
+
+
+def test_numbers_followed_by_a_line_break_do_not_convert(spark):
+    df = spark.createDataFrame([("5\n",), ("5",), ("1e999",)], "t string")
+    got = df.select(typed_value(F.col("t"), "int"), typed_value(F.col("t"), "double")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (5, 5.0), (None, None)]

@@ -191,3 +191,13 @@ def test_match_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(ops, "MAX_BROADCAST_POSITIONS", 4_000_000)
     broadcast = ops.neighbourhood_match(listings, shapes)
     assert_same_rows(shuffled.collect(), broadcast.collect())
+
+
+def test_neighbourhood_without_polygons_keeps_its_row(spark):
+    stored = spark.createDataFrame(
+        [("Empty", None, '{"type": "MultiPolygon", "coordinates": []}')],
+        "neighbourhood string, neighbourhood_group string, geometry string")
+    listings = spark.createDataFrame([(1, 0.5, 0.5, "$3")],
+                                     "id bigint, longitude double, latitude double, price string")
+    rows = neighbourhood_price_summary(listings, parse_shapes(stored), names=stored).collect()
+    assert {(r.neighbourhood, r.listings, r.avg_price) for r in rows} == {("Empty", 0, None), (None, 1, 3.0)}

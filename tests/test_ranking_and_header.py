@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from staylens.operators import profile
 from staylens.operators.ranking import top_k_per_group, with_global_position
 from staylens.sources.raw_export import ExportHeaderError, RawExport
 
@@ -36,18 +37,28 @@ def _lines(spark, files):
 
 def test_repeated_header_name_is_rejected(spark):
     lines = _lines(spark, {"a.tsv": ["id\tcity\tid", "1\tx\t2"]})
+    export = RawExport(lines)
     with pytest.raises(ExportHeaderError, match="more than once"):
-        RawExport(lines)
+        profile.column_catalog(export)
+    # Reports that use no names still work.
+    assert profile.scan_lines(export).count() == 2
+    assert profile.row_count(export).first().data_lines == 1
+    assert profile.first_row(export).first().fields == ["1", "x", "2"]
 
 
-def test_files_must_share_the_header(spark):
-    lines = _lines(spark, {"a.tsv": ["id\tcity", "1\tx"], "b.tsv": ["id\ttown", "2\ty"]})
+def test_names_need_a_shared_header(spark):
+    lines = _lines(spark, {"a.tsv": ["id\tcity", "1\tx", "id\tcity", "id\ttown"],
+                           "b.tsv": ["id\ttown", "2\ty"]})
+    export = RawExport(lines)
     with pytest.raises(ExportHeaderError, match="disagree"):
-        RawExport(lines)
+        profile.column_catalog(export)
+    # A header line equals line 1 of its own file.
+    assert sorted(r.value for r in profile.drop_header_rows(export).collect()) == \
+        ["1\tx", "2\ty", "id\ttown"]
+    assert profile.row_count(export).first().data_lines == 3
 
 
 def test_empty_export_gives_empty_reports(spark):
-    from staylens.operators import profile
     empty = _lines(spark, {})
     export = RawExport(empty)
     assert export.empty and export.width == 0
@@ -62,4 +73,4 @@ def test_lines_without_header_are_rejected(spark):
     lines = spark.createDataFrame([(1, "a.tsv", 2, "1\tx")],
                                   "line_id bigint, file_name string, line_no int, value string")
     with pytest.raises(ExportHeaderError, match="no header"):
-        RawExport(lines)
+        profile.row_count(RawExport(lines))

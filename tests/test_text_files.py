@@ -5,7 +5,7 @@ import os
 import pytest
 
 from staylens.sources.tables import LISTING_LINES, load
-from staylens.sources.text_files import read_export_lines, read_tsv_table
+from staylens.sources.text_files import CALENDAR_SCHEMA, read_export_lines, read_tsv_table
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
@@ -45,7 +45,8 @@ def test_tsv_table(spark, scratch):
     folder = os.path.join(scratch, "calendar-text")
     calendar.write.options(sep="\t", header="true").csv(folder)
     back = read_tsv_table(spark, folder, "listing_id bigint, date date, available string, price string")
-    assert_same_rows(back.collect(), calendar.collect())
+    assert_same_rows(back.rows.collect(), calendar.collect())
+    assert back.rejected.isEmpty()
 
 
 def test_import_then_report(spark, scratch):
@@ -92,4 +93,30 @@ def test_tsv_reviews_with_line_breaks(spark, scratch):
     df.write.options(sep="\t", header="true", quote='"', escape='"').csv(folder)
     from staylens.sources.text_files import REVIEWS_SCHEMA
     back = read_tsv_table(spark, folder, REVIEWS_SCHEMA, multi_line=True)
-    assert_same_rows(back.collect(), df.collect())
+    assert_same_rows(back.rows.collect(), df.collect())
+    assert back.rejected.isEmpty()
+
+
+def test_tsv_columns_by_name_and_rejected_records(spark, scratch):
+    # Made-up lines: columns in another order, one column too many, and damaged records.
+    folder = os.path.join(scratch, "reordered")
+    _write_files({"a.tsv": ["date\tlisting_id\textra\tprice\tavailable", "2026-01-02\t7\tx\t\"\"\tt",
+                            "2026-01-03\t8\tx\t\tf", "soon\t9\tx\t$5\tt", "2026-01-04\t10\tx\t$5\tt\tmore",
+                            "2026-01-05\t11"]}, folder)
+    for multi_line in (False, True):
+        table = read_tsv_table(spark, folder, CALENDAR_SCHEMA, multi_line)
+        assert sorted((r.listing_id, str(r.date), r.available, r.price) for r in table.rows.collect()) == \
+            [(7, "2026-01-02", "t", ""), (8, "2026-01-03", "f", None)]
+        assert table.rejected.count() == 3
+        assert {(r.file_name, r.reason, r.fields[0]) for r in table.rejected.collect()} == {
+            ("a.tsv", "date", "soon"), ("a.tsv", "field_count", "2026-01-04"),
+            ("a.tsv", "field_count", "2026-01-05")}
+    with pytest.raises(ValueError, match="no column reviewer"):
+        read_tsv_table(spark, folder, "listing_id bigint, reviewer string")
+
+
+def test_tsv_files_must_share_their_header(spark, scratch):
+    folder = os.path.join(scratch, "mixed-headers")
+    _write_files({"a.tsv": ["id\tneighbourhood", "1\tx"], "b.tsv": ["neighbourhood\tid", "x\t1"]}, folder)
+    with pytest.raises(Exception, match="header"):
+        read_tsv_table(spark, folder, "id bigint, neighbourhood string").rows.collect()
