@@ -17,7 +17,7 @@ def fold(id_column: str, folds: int) -> Column:
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column,
                     per_class: int, id_column: str = "doc_id") -> DataFrame:
-    """Documents with their 0/1 ``label`` and a ``weight``: at most ``per_class`` of each class.
+    """``text``, 0/1 ``label`` and ``weight`` of at most ``per_class`` documents of each class.
 
     The sample is the same in every run (smallest hash of the id), so training repeats.
     Weights make the classes count as they do among all labelled rows.  At most
@@ -33,7 +33,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
         chosen = part if chosen is None else chosen.unionByName(part)
     if chosen is None:
         chosen = known.withColumn("weight", F.lit(1.0)).limit(0)
-    return documents.join(F.broadcast(chosen), F.col(id_column) == F.col("_id"))
+    texts = documents.select(F.col(id_column).alias("_document"), "text")
+    return (texts.join(F.broadcast(chosen), F.col("_document") == F.col("_id"))
+            .select("text", "label", "weight"))
 
 
 def sigmoid(z: np.ndarray) -> np.ndarray:
