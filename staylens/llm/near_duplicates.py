@@ -11,11 +11,14 @@ prefixes are joined:
 3. The remaining nodes get prefixes, rarest shingles first.  Nodes with the same size
    and the same shared prefix form a group, and groups are joined instead of nodes.
    Pairs are dropped when sizes or places in the prefixes rule the threshold out.
-4. For each shingle, one group (the one with the fewest shingles of its own) is compared
-   with all others, and members with the first member of their group.  In a cluster of
-   copies this links nearly everything with few comparisons.
+4. For each shingle, two groups (the one with the fewest shingles of its own, and one
+   chosen by hash) are compared with all others, and members with the first member of their
+   group.  In a cluster of copies this links nearly everything with few comparisons.
 5. Pairs of groups that are still in different components are expanded to pairs of
-   members and compared, so no link between components is lost.
+   members and compared, so no link between components is lost.  Bitmaps of the sets first
+   drop most pairs that differ in too many shingles.  This matters for many copies of one
+   text that were each changed a little too much to be similar.  Here a node with shingles
+   of its own is a group by itself, as its prefix equals no other.
 
 Every comparison uses the whole sets.
 """
@@ -39,6 +42,9 @@ from staylens.session import new_work_dir
 from staylens.sources.tables import load
 
 
+MARK_WORDS = 16  # 64-bit words in the bitmap of a set
+
+
 class Similarity(NamedTuple):
     """Shingles of ``words`` words, and the least Jaccard similarity in percent."""
 
@@ -68,6 +74,13 @@ def _node(shingles: np.ndarray) -> int | None:
     return int(tx.mix(total).view(np.int64)[0])
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap of a set: each shingle marks one place, chosen by its hash."""
+    places = np.zeros(64 * MARK_WORDS, bool)
+    places[shingles % np.uint64(len(places))] = True
+    return np.packbits(places).view(np.int64)
+
+
 def _looked_at(shingles: np.ndarray, like: Similarity) -> np.ndarray:
     """The part of a set with small hashes: 2.5 times as many as may be missing."""
     share = min(1.0, 2.5 * (100 - like.percent) / 100)
@@ -100,19 +113,22 @@ def _rows(source: DataFrame, like: Similarity, sieve: np.ndarray) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, "text"):
             sets = shingle_sets(tx.texts_of(batch.column(1)), like.words)
-            nodes, known, shingles = [_node(s) for s in sets], {None}, []
+            nodes, known, shingles, marks = [_node(s) for s in sets], {None}, [], []
             for node, found in zip(nodes, sets):
                 part = _looked_at(found, like)
                 own = len(part) - int(passes(bits.value, part).sum())
                 open_ = node not in known and own <= like.missing(len(found))
                 shingles.append(found.view(np.int64) if open_ else None)
+                marks.append(_marks(found) if open_ else None)
                 known.add(node)
             yield pa.record_batch([
                 batch.column(0), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets]),
-                pa.array(shingles, pa.list_(pa.int64()))], names=["id", "node", "size", "shingles"])
+                pa.array(shingles, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
+                names=["id", "node", "size", "shingles", "marks"])
 
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(emit, f"id {kind}, node bigint, size bigint, shingles array<bigint>")
+    return source.mapInArrow(emit, f"id {kind}, node bigint, size bigint, "
+                                   "shingles array<bigint>, marks array<bigint>")
 
 
 def _prefixes(sets: DataFrame, like: Similarity) -> DataFrame:
@@ -123,10 +139,11 @@ def _prefixes(sets: DataFrame, like: Similarity) -> DataFrame:
     room = (like.missing(F.col("size")) + 1 - F.col("own")).cast("int")
     return (each.withColumn("nodes", nodes).where("nodes > 1").groupBy("node")
             .agg(F.sort_array(F.collect_list(F.struct("nodes", "shingle"))).alias("shared"))
-            .join(sets.select("node", "size"), "node")
+            .join(sets.select("node", "size", "marks"), "node")
             .withColumn("own", F.col("size") - F.size("shared"))
             .where(room > 0)
-            .select("node", "size", "own", F.slice("shared", 1, room)["shingle"].alias("prefix"))
+            .select("node", "size", "own", "marks",
+                    F.slice("shared", 1, room)["shingle"].alias("prefix"))
             .withColumn("group", F.xxhash64("size", "own", "prefix")))
 
 
@@ -148,6 +165,14 @@ def _prefixes_allow(like: Similarity) -> Column:
     return most * (100 + like.percent) >= (F.col("size") + F.col("size2")) * like.percent
 
 
+def _marks_allow(like: Similarity) -> Column:
+    """Bitmap filter of two groups: a place that all sets of one group mark and none of the
+    other stands for at least one shingle that only the first has."""
+    apart = sum((F.bit_count(F.col(a)[k].bitwiseAND(F.bitwise_not(F.col(b)[k])))
+                 for a, b in (("all", "any2"), ("all2", "any")) for k in range(MARK_WORDS)), F.lit(0))
+    return apart * (100 + like.percent) <= (F.col("size") + F.col("size2")) * (100 - like.percent)
+
+
 def _postings(groups: DataFrame, *columns: str) -> DataFrame:
     return groups.select(*columns, "size", "own", F.posexplode("prefix").alias("at", "shingle")
                          ).withColumn("place", F.col("own") + F.col("at")).drop("at")
@@ -170,8 +195,11 @@ def _components(sets: DataFrame, like: Similarity) -> DataFrame:
     groups = nodes.groupBy("group").agg(
         F.min("node").alias("first"), *(F.first(c).alias(c) for c in ("size", "own", "prefix")))
     postings = _postings(groups, "first")
-    hubs = (postings.groupBy("shingle").agg(F.min(F.struct("own", "first", "size", "place"))
-                                            .alias("hub"))
+    hub = F.struct("first", "size", "place")
+    hubs = (postings.groupBy("shingle")
+            .agg(F.min(F.struct("own", hub.alias("hub")))["hub"].alias("fewest"),
+                 F.min(F.struct(F.xxhash64("first", "shingle"), hub.alias("hub")))["hub"].alias("any"))
+            .select("shingle", F.explode(F.array_distinct(F.array("fewest", "any"))).alias("hub"))
             .select("shingle", F.col("hub.first").alias("b"), F.col("hub.size").alias("size2"),
                     F.col("hub.place").alias("place2")))
     stars = (postings.join(hubs, "shingle").where(_may_link(like))
@@ -181,22 +209,27 @@ def _components(sets: DataFrame, like: Similarity) -> DataFrame:
     labels = connected_components(_linked(stars.unionByName(members), sets, like))
 
     placed = (nodes.join(labels, "node", "left")
-              .withColumn("label", F.coalesce("label", "node")).checkpoint())
+              .withColumn("label", F.coalesce("label", "node"))
+              .withColumn("group", F.when(F.col("own") > 0, F.xxhash64("node"))
+                          .otherwise(F.col("group"))).checkpoint())
     parts = placed.groupBy("group", "label").agg(
-        *(F.first(c).alias(c) for c in ("size", "own", "prefix")))
+        *(F.first(c).alias(c) for c in ("size", "own", "prefix")),
+        *(F.array(*(combine(F.col("marks")[k]) for k in range(MARK_WORDS))).alias(name)
+          for name, combine in (("all", F.bit_and), ("any", F.bit_or)))).checkpoint()
     postings = _postings(parts, "group", "label")
     # Of each shingle's components, all but the largest are compared with every other.
     main = (postings.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("shingle").agg(F.max(F.struct("n", "label")).alias("top"),
                                     F.count(F.lit(1)).alias("labels"))
             .where("labels > 1").select("shingle", F.col("top.label").alias("main")))
-    postings = postings.join(main, "shingle")
-    others = postings.select("shingle", "main", *(F.col(c).alias(f"{c}2") for c in (
-        "group", "label", "size", "place"))).drop("own")
-    pairs = (postings.where("label != main").join(others.drop("main"), "shingle")
+    postings = (postings.join(main, "shingle")
+                .join(parts.select("group", "label", "all", "any"), ["group", "label"]))
+    others = postings.select("shingle", *(F.col(c).alias(f"{c}2") for c in (
+        "group", "label", "size", "place", "all", "any")))
+    pairs = (postings.where("label != main").join(others, "shingle")
              .where((F.col("label") != F.col("label2"))
                     & ((F.col("label2") == F.col("main")) | (F.col("label") < F.col("label2")))
-                    & _may_link(like))
+                    & _may_link(like) & _marks_allow(like))
              .select("group", "label", "group2", "label2").distinct())
     parts2 = parts.toDF(*(f"{c}2" for c in parts.columns))
     pairs = (pairs.join(parts, ["group", "label"]).join(parts2, ["group2", "label2"])
@@ -231,7 +264,7 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity(),
     rows.write.parquet(os.path.join(work, "rows"))
     rows = spark.read.schema(rows.schema).parquet(os.path.join(work, "rows"))
     sets = rows.where("shingles is not null").groupBy("node").agg(
-        F.first("size").alias("size"), F.first("shingles").alias("shingles"))
+        *(F.first(c).alias(c) for c in ("size", "shingles", "marks")))
     sets.write.parquet(os.path.join(work, "sets"))
     sets = spark.read.schema(sets.schema).parquet(os.path.join(work, "sets"))
 
