@@ -24,8 +24,11 @@ from staylens.sources.tables import load
 
 CHUNK_BYTES = 4096
 # (longest text in bytes, lowest and highest accepted ratio of compressed to raw size)
-BANDS = [(200, 0.30, 4.0), (800, 0.25, 1.0), (3200, 0.22, 0.80), (12800, 0.20, 0.72),
-         (float("inf"), 0.15, 0.72)]
+# The upper limits lie between the ratios of prose and of base64 at each length; up to
+# 120 bytes the two overlap, so there is none that counts.
+BANDS = [(120, 0.30, 4.0), (160, 0.30, 0.96), (200, 0.30, 0.92), (300, 0.25, 0.87),
+         (400, 0.25, 0.84), (500, 0.25, 0.81), (800, 0.25, 0.77), (1600, 0.22, 0.74),
+         (3200, 0.22, 0.72), (12800, 0.20, 0.72), (float("inf"), 0.15, 0.72)]
 CHUNK_BAND = (0.10, 0.74)
 
 MIN_WORDS = 20

@@ -1,12 +1,16 @@
 """Corpus operators on small made-up rows, against plain Python versions."""
 
+import base64
+import random
 import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
+import zstandard
 
 from staylens.llm import text as tx
-from staylens.llm.compression_rules import compression_rules
+from staylens.llm.compression_rules import compression_rules, in_band
 from staylens.llm.license_scan import scan_licenses
 from staylens.llm.mixture import mix_sources
 from staylens.llm.near_duplicates import Similarity, near_duplicates
@@ -81,3 +85,27 @@ def test_licenses_and_quality_rules(spark):
              "notice how much water we had taken during last night's storm.")
     assert compression_rules(documents(spark, [(1, prose, "a")])).first()["kept"]
     assert judged[None]["n_repeat_words"] == 60 and judged[None]["base_failed"]
+
+
+COMMON = """the harbour was quiet when our boat came in and nobody on pier seemed to notice how much
+water we had taken during last night storm then captain asked for bread coffee some dry clothes while
+children ran along shore looking at broken mast with great interest before evening their mother called
+them home because supper stood ready upon old kitchen table near window""".split()
+
+
+def made_up_text(size, encoded):
+    """Random base64 in words of 12 characters, or clean sentences of common words."""
+    rng = random.Random(size)
+    if encoded:
+        code = base64.b64encode(rng.randbytes(size)).decode()
+        words = [code[k:k + 12] for k in range(0, size, 12)]
+    else:
+        words = [rng.choice(COMMON) + "." * (k % 12 == 11) for k in range(size)]
+    return " ".join(words)[:size]
+
+
+@pytest.mark.parametrize("size", [150, 190, 250, 350, 450, 600, 790, 1200, 1600, 2400, 3100, 4000])
+def test_compression_tells_encoded_from_clean_text(size):
+    compressor = zstandard.ZstdCompressor(level=3)
+    assert not in_band(made_up_text(size, encoded=True).encode(), compressor)[1]
+    assert in_band(made_up_text(size, encoded=False).encode(), compressor)[1]
