@@ -2,7 +2,8 @@
 
 Repetitive text compresses far better than prose, and encoded or random text
 hardly at all.  Each document is compressed with zstandard as a whole and in
-fixed chunks, so that one bad stretch inside a long document is seen too.  The
+fixed chunks, the last of which ends with the text, so that one bad stretch
+inside a long document is seen too.  The
 accepted band of ratios depends on the length, because short texts carry the
 fixed cost of a compressed frame.
 
@@ -64,7 +65,11 @@ def duplicate_lines(texts: tx.Texts) -> np.ndarray:
 
 
 def in_band(raw: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, bool]:
-    """Whole-text ratio, and whether it and every full chunk lie in their bands."""
+    """Whole-text ratio, and whether it and every chunk lie in their bands.
+
+    A text longer than a chunk is covered to its end: its last bytes form a chunk as well,
+    which overlaps the one before.
+    """
     if not raw:
         return 1.0, False
     ratio = len(compressor.compress(raw)) / len(raw)
@@ -72,9 +77,11 @@ def in_band(raw: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, bo
     if not low <= ratio <= high:
         return ratio, False
     low, high = CHUNK_BAND
+    last = len(raw) - CHUNK_BYTES
+    starts = [*range(0, last, CHUNK_BYTES), last] if last >= 0 else []
     return ratio, all(
         low <= len(compressor.compress(raw[k:k + CHUNK_BYTES])) / CHUNK_BYTES <= high
-        for k in range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES))
+        for k in starts)
 
 
 def compression_rules(documents: DataFrame, id_column: str = "doc_id",

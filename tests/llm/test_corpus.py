@@ -109,3 +109,10 @@ def test_compression_tells_encoded_from_clean_text(size):
     compressor = zstandard.ZstdCompressor(level=3)
     assert not in_band(made_up_text(size, encoded=True).encode(), compressor)[1]
     assert in_band(made_up_text(size, encoded=False).encode(), compressor)[1]
+
+
+def test_encoded_end_of_a_long_text_is_seen():
+    compressor = zstandard.ZstdCompressor(level=3)
+    clean, encoded = made_up_text(8191, encoded=False), made_up_text(4095, encoded=True)
+    assert in_band(clean.encode(), compressor)[1]
+    assert not in_band((clean[:4096] + encoded).encode(), compressor)[1]
