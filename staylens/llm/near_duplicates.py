@@ -19,12 +19,16 @@ prefixes are joined:
    drop most pairs that differ in too many shingles.  This matters for many copies of one
    text that were each changed a little too much to be similar.  Here a node with shingles
    of its own is a group by itself, as its prefix equals no other.
+6. If links are to be counted, all sets of a component are compared with each other, as no
+   link leaves a component.  Sets are dealt into blocks of similar size, and two blocks are
+   compared at once, so a large component is spread over many tasks and only counts leave them.
 
 Every comparison uses the whole sets.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -43,6 +47,8 @@ from staylens.sources.tables import load
 
 
 MARK_WORDS = 16  # 64-bit words in the bitmap of a set
+BLOCK_SETS = 256  # sets in a block, about
+BLOCK_SHINGLES = 500_000  # shingles in a block of large sets, about
 
 
 class Similarity(NamedTuple):
@@ -247,15 +253,73 @@ def _components(sets: DataFrame, like: Similarity) -> DataFrame:
             .select("node", F.coalesce("merged", "label").alias("component")))
 
 
+def _common(row: np.ndarray, shingle: np.ndarray, rows: int, left: np.ndarray,
+            right: np.ndarray, width: int = 4096) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each of ``right``."""
+    _, column, sets = np.unique(shingle, return_inverse=True, return_counts=True)
+    shared = sets > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, int(shared.sum()), width):
+        begin, end = np.searchsorted(column, [start, start + width])
+        has = np.zeros((rows, width), np.float32)
+        has[row[begin:end], column[begin:end] - start] = 1
+        common += (has[left] @ has[right].T).astype(np.int64)
+    return common
+
+
+def _linked_documents(nodes: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """For each of ``nodes`` (node, component, copies), ``linked``: the documents whose sets
+    are similar to its own without being equal.  Nodes without any are left out."""
+    # Sizes of similar sets differ by less than a step, so their classes by one at most.
+    step = math.log(101 / like.percent)
+    nodes = nodes.join(sets, "node").withColumn("class", F.floor(F.log("size") / step))
+    counts = nodes.groupBy("component", "class").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_SETS + F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    blocks = counts.select("component", F.explode(F.transform(
+        F.sequence(F.lit(1), F.col("blocks")), lambda k: F.struct("class", k.alias("part"))))
+        .alias("a"))
+    pairs = (blocks.join(blocks.withColumnRenamed("a", "b"), "component")
+             .where((F.col("a") <= F.col("b")) & (F.col("b.class") - F.col("a.class") <= 1))
+             .withColumn("block", F.explode(F.array_distinct(F.array("a", "b")))))
+    placed = nodes.join(counts, ["component", "class"]).select(
+        "component", "node", "copies", "shingles", F.struct(
+            "class", (F.pmod(F.xxhash64("node"), "blocks") + 1).alias("part")).alias("block"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        copies, lists = rows["copies"].to_numpy(), rows["shingles"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        a, b = (np.flatnonzero(rows[name].to_numpy()) for name in ("in_a", "in_b"))
+        common = _common(np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy(),
+                         len(sizes), a, b)
+        union = sizes[a][:, None] + sizes[b] - common
+        similar = (common * 100 >= union * like.percent) & (a[:, None] != b)
+        linked = np.zeros(len(sizes), np.int64)
+        linked[a] = similar @ copies[b]
+        linked[b] = copies[a] @ similar  # the same again if both are one block
+        return pa.table({"node": rows["node"], "linked": linked})
+
+    return (placed.join(pairs, ["component", "block"])
+            .select("component", "a", "b", "node", "copies", "shingles",
+                    (F.col("block") == F.col("a")).alias("in_a"),
+                    (F.col("block") == F.col("b")).alias("in_b"))
+            .groupBy("component", "a", "b").applyInArrow(compare, "node bigint, linked bigint")
+            .groupBy("node").agg(F.sum("linked").alias("linked")))
+
+
 def near_duplicates(documents: DataFrame, like: Similarity = Similarity(),
-                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                    id_column: str = "doc_id", text_column: str = "text",
+                    count_links: bool = False) -> DataFrame:
     """Group documents that are linked, directly or through others; one row for each input row.
 
     Words are separated by white space and A-Z is folded.  A text with fewer words than a
     shingle is one shingle.  Returns the id, ``n_shingles``, ``component_id`` (the smallest id in
     the group) and ``node`` (equal for equal sets).  A null or empty text has no shingles, is
     linked with nothing and has a null node.  Repeated ids are fine; null ids are never
-    the smallest.
+    the smallest.  With ``count_links`` there is also ``n_links``, the number of other
+    documents (rows) that this one is linked with directly.
     """
     spark = documents.sparkSession
     work = new_work_dir(spark, "near-duplicates")
@@ -268,15 +332,26 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity(),
     sets.write.parquet(os.path.join(work, "sets"))
     sets = spark.read.schema(sets.schema).parquet(os.path.join(work, "sets"))
 
-    smallest = (rows.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
+    smallest = (rows.where("node is not null").groupBy("node")
+                .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
                 .join(_components(sets, like), "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-    groups = smallest.groupBy("component").agg(F.min("id").alias("component_id"))
-    by_node = smallest.join(groups, "component").select("node", "component_id").checkpoint()
-    return rows.join(by_node, "node", "left").select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
-        F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
-        .alias("component_id"), "node")
+    groups = smallest.groupBy("component").agg(
+        F.min("id").alias("component_id"), F.count(F.lit(1)).alias("nodes"),
+        F.sum("copies").alias("documents"))
+    by_node = smallest.join(groups, "component").drop("id").checkpoint()
+    columns = [F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
+               F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
+               .alias("component_id"), F.col("node")]
+    if count_links:
+        # One or two sets in a component are all linked; more need not be.
+        linked = _linked_documents(by_node.where("nodes > 2").select("node", "component", "copies"),
+                                   sets.select("node", "size", "shingles"), like)
+        by_node = by_node.join(linked, "node", "left").withColumn(
+            "links", F.when(F.col("nodes") <= 2, F.col("documents"))
+            .otherwise(F.col("copies") + F.col("linked")) - 1).checkpoint()
+        columns.append(F.coalesce("links", F.lit(0)).alias("n_links"))
+    return rows.join(by_node, "node", "left").select(*columns)
 
 
 def drop_near_duplicates(documents: DataFrame, like: Similarity = Similarity(),
@@ -315,6 +390,7 @@ def drop_near_duplicates(documents: DataFrame, like: Similarity = Similarity(),
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Groups of stored documents whose three-word shingles are at least 90 % alike."""
-    return near_duplicates(load(spark, base_dir, "documents"), Similarity(words=3, percent=90)
-                           ).drop("node")
+    """Groups of stored documents whose three-word shingles are at least 90 % alike, and how
+    many others each document is alike with."""
+    return near_duplicates(load(spark, base_dir, "documents"), Similarity(words=3, percent=90),
+                           count_links=True).drop("node")

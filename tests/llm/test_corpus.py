@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
+from staylens.llm import near_duplicates as similar
 from staylens.llm import text as tx
 from staylens.llm.compression_rules import compression_rules, in_band
 from staylens.llm.license_scan import scan_licenses
@@ -36,6 +37,28 @@ def test_components_match_all_pairs(spark):
     assert near_duplicates(documents(spark, []), like).count() == 0
 
 
+@pytest.mark.parametrize("block", [4, 256])
+def test_links_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(similar, "BLOCK_SETS", block)
+    rng = random.Random(4)
+    texts = ["alone in the world", None, "", "pair of texts", "Pair of texts"]
+    for start in range(3):  # chains: each text is a little further from the first
+        words = [f"w{start}-{k}" for k in range(150)]
+        for step in range(25):
+            words[rng.randrange(len(words))] = f"new{start}-{step}"
+            words += [f"more{start}-{step}-{k}" for k in range(rng.randrange(6))]
+            texts += [" ".join(words)] * rng.choice([1, 1, 1, 3])
+    sets = []
+    for text in texts:
+        words = (text or "").lower().split()
+        sets.append({tuple(words[k:k + 3]) for k in range(max(1, len(words) - 2))} if words else set())
+    expected = [sum(100 * len(a & b) >= 90 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    rows = [(k, text, "a") for k, text in enumerate(texts)]
+    got = near_duplicates(documents(spark, rows), Similarity(words=3, percent=90), count_links=True)
+    assert [r["n_links"] for r in got.orderBy("doc_id").collect()] == expected
+    assert max(expected) < 40 and min(expected[5:]) > 0
+
+
 def test_pieces_restore_every_text():
     pieces = [(bytes([b]), 0.0) for b in range(256)] + [(b" ab", -1.0), (b"a", -2.0), (b" ", -2.0)]
     vocabulary = make_vocabulary(pieces, np.arange(256))
