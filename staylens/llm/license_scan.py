@@ -1,12 +1,12 @@
 """License scan with ordered signature rules.
 
 A text is reduced to lower-case words joined by single spaces, so one pattern
-matches a notice however it is wrapped, punctuated or capitalised.  Each rule
-is a regular expression with a keyword: the pattern runs only on texts that
-hold the keyword, which most texts do not.  Rules have a priority.  Of two
-overlapping detections, one that lies inside another of equal or higher
-priority is dropped, so "Apache License, Version 2.0" is not also reported as an
-unversioned Apache notice.
+matches a notice however it is wrapped, punctuated or capitalised.  Each rule is a
+regular expression with keywords, of which every match holds at least one: the
+pattern runs only on texts that hold a keyword, which most texts do not.  Rules have
+a priority.  Of two overlapping detections, one that lies inside another of equal or
+higher priority is dropped, so "Apache License, Version 2.0" is not also reported as
+an unversioned Apache notice.
 """
 
 from __future__ import annotations
@@ -25,72 +25,79 @@ from staylens.sources.tables import load
 BASE_PHRASES = {b"cc by": "cc-by", b"general public license": "gpl",
                 b"all rights reserved": "reserved"}
 
-# label: (keyword, name pattern over normalised words); versions are words of their own.
+# label: (keywords with "|" between them, name pattern over normalised words); every match of
+# the pattern holds one of the keywords.  Versions are words of their own.
 LICENSES = {
     "0bsd": ("bsd", r"(?:0bsd|bsd zero clause(?: license)?|zero clause bsd(?: license)?)"),
-    "afl-3.0": ("academic", r"academic free license(?: v| version)? ?3(?: 0)?"),
-    "agpl-3.0": ("affero", r"(?:gnu )?affero general public license(?: v| version)? ?3(?: 0)?"),
-    "agpl": ("affero", r"(?:gnu )?affero general public license"),
+    "afl-3.0": ("academic free", r"academic free license(?: v| version)? ?3(?: 0)?"),
+    "agpl-3.0": ("affero general",
+                 r"(?:gnu )?affero general public license(?: v| version)? ?3(?: 0)?"),
+    "agpl": ("affero general", r"(?:gnu )?affero general public license"),
     "apache-1.1": ("apache", r"apache(?: software)? license(?: v| version)? ?1 1"),
     "apache-2.0": ("apache", r"apache(?: software)? license(?: v| version)? ?2(?: 0)?"),
     "apache": ("apache", r"apache(?: software)? license"),
     "artistic-1.0": ("artistic", r"artistic license(?: v| version)? ?1(?: 0)?"),
     "artistic-2.0": ("artistic", r"artistic license(?: v| version)? ?2(?: 0)?"),
-    "blueoak-1.0.0": ("blue", r"blue oak model license(?: 1 0 0)?"),
+    "blueoak-1.0.0": ("blue oak", r"blue oak model license(?: 1 0 0)?"),
     "bsd-2-clause": ("bsd", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)"
                             r"(?: license)?"),
     "bsd-3-clause": ("bsd", r"(?:(?:new|revised|modified) bsd|bsd 3 clause|3 clause bsd|"
                             r"three clause bsd)(?: license)?"),
     "bsd-4-clause": ("bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?"),
     "bsd": ("bsd", r"bsd(?: style)? license"),
-    "bsl-1.0": ("boost", r"boost software license"),
-    "busl-1.1": ("business", r"business source license"),
+    "bsl-1.0": ("boost software", r"boost software license"),
+    "busl-1.1": ("business source", r"business source license"),
     "cc0-1.0": ("cc0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
-    "cc-by-nc-nd": ("nd", r"(?:cc by nc nd|creative commons attribution non ?commercial "
+    "cc-by-nc-nd": ("cc by nc nd|creative commons",
+                    r"(?:cc by nc nd|creative commons attribution non ?commercial "
                           r"no ?deriv\w*)(?: \d \d)?"),
-    "cc-by-nc-sa": ("sa", r"cc by nc sa(?: \d \d)?"),
-    "cc-by-nc-sa-text": ("alike", r"creative commons attribution non ?commercial share ?alike"
+    "cc-by-nc-sa": ("cc by nc sa", r"cc by nc sa(?: \d \d)?"),
+    "cc-by-nc-sa-text": ("creative commons",
+                         r"creative commons attribution non ?commercial share ?alike"
                                   r"(?: \d \d)?"),
-    "cc-by-nc": ("nc", r"cc by nc(?: \d \d)?"),
-    "cc-by-nc-text": ("commons", r"creative commons attribution non ?commercial(?: \d \d)?"),
-    "cc-by-nd": ("nd", r"cc by nd(?: \d \d)?"),
-    "cc-by-sa": ("sa", r"cc by sa(?: \d \d)?"),
-    "cc-by-sa-text": ("alike", r"creative commons attribution share ?alike(?: \d \d)?"),
-    "cc-by-text": ("commons", r"creative commons attribution(?: \d \d)?"),
-    "cddl-1.0": ("development", r"common development and distribution license"),
+    "cc-by-nc": ("cc by nc", r"cc by nc(?: \d \d)?"),
+    "cc-by-nc-text": ("creative commons",
+                      r"creative commons attribution non ?commercial(?: \d \d)?"),
+    "cc-by-nd": ("cc by nd", r"cc by nd(?: \d \d)?"),
+    "cc-by-sa": ("cc by sa", r"cc by sa(?: \d \d)?"),
+    "cc-by-sa-text": ("creative commons", r"creative commons attribution share ?alike(?: \d \d)?"),
+    "cc-by-text": ("creative commons", r"creative commons attribution(?: \d \d)?"),
+    "cddl-1.0": ("common development", r"common development and distribution license"),
     "cecill": ("cecill", r"cecill(?: [abc])?(?: license)?"),
-    "cpl-1.0": ("common", r"common public license"),
-    "ecl-2.0": ("educational", r"educational community license"),
-    "epl-1.0": ("eclipse", r"eclipse public license(?: v| version)? ?1(?: 0)?"),
-    "epl-2.0": ("eclipse", r"eclipse public license(?: v| version)? ?2(?: 0)?"),
-    "eupl-1.2": ("european", r"european union public licen[cs]e"),
-    "fdl": ("documentation", r"(?:gnu )?free documentation license"),
-    "gpl-1.0": ("general", r"(?:gnu )?general public license(?: v| version)? ?1(?: 0)?"),
-    "gpl-2.0": ("general", r"(?:gnu )?general public license(?: v| version)? ?2(?: 0)?"),
-    "gpl-3.0": ("general", r"(?:gnu )?general public license(?: v| version)? ?3(?: 0)?"),
-    "hpnd": ("permission", r"historical permission notice and disclaimer"),
-    "isc": ("isc", r"isc license"),
-    "lgpl-2.1": ("lesser", r"(?:gnu )?lesser general public license(?: v| version)? ?2 1"),
-    "lgpl-3.0": ("lesser", r"(?:gnu )?lesser general public license(?: v| version)? ?3(?: 0)?"),
-    "lgpl": ("general", r"(?:gnu )?(?:lesser|library) general public license"),
-    "mit-0": ("mit", r"mit no attribution(?: license)?"),
-    "mit": ("mit", r"(?:mit|expat)(?: x11)? license"),
+    "cpl-1.0": ("common public", r"common public license"),
+    "ecl-2.0": ("educational community", r"educational community license"),
+    "epl-1.0": ("eclipse public", r"eclipse public license(?: v| version)? ?1(?: 0)?"),
+    "epl-2.0": ("eclipse public", r"eclipse public license(?: v| version)? ?2(?: 0)?"),
+    "eupl-1.2": ("european union public", r"european union public licen[cs]e"),
+    "fdl": ("free documentation", r"(?:gnu )?free documentation license"),
+    "gpl-1.0": ("general public", r"(?:gnu )?general public license(?: v| version)? ?1(?: 0)?"),
+    "gpl-2.0": ("general public", r"(?:gnu )?general public license(?: v| version)? ?2(?: 0)?"),
+    "gpl-3.0": ("general public", r"(?:gnu )?general public license(?: v| version)? ?3(?: 0)?"),
+    "hpnd": ("historical permission", r"historical permission notice and disclaimer"),
+    "isc": ("isc license", r"isc license"),
+    "lgpl-2.1": ("general public", r"(?:gnu )?lesser general public license(?: v| version)? ?2 1"),
+    "lgpl-3.0": ("general public",
+                 r"(?:gnu )?lesser general public license(?: v| version)? ?3(?: 0)?"),
+    "lgpl": ("general public", r"(?:gnu )?(?:lesser|library) general public license"),
+    "mit-0": ("mit no attribution", r"mit no attribution(?: license)?"),
+    "mit": ("mit license|mit x11|expat", r"(?:mit|expat)(?: x11)? license"),
     "mpl-1.1": ("mozilla", r"mozilla public license(?: v| version)? ?1 1"),
     "mpl-2.0": ("mozilla", r"mozilla public license(?: v| version)? ?2(?: 0)?"),
-    "ms-pl": ("microsoft", r"microsoft public license"),
-    "ms-rl": ("microsoft", r"microsoft reciprocal license"),
-    "ncsa": ("ncsa", r"university of illinois ncsa(?: open source)? license"),
-    "odbl": ("database", r"open (?:data commons open )?database license"),
-    "ofl-1.1": ("font", r"(?:sil )?open font license"),
-    "osl-3.0": ("open", r"open software license(?: v| version)? ?3(?: 0)?"),
+    "ms-pl": ("microsoft public", r"microsoft public license"),
+    "ms-rl": ("microsoft reciprocal", r"microsoft reciprocal license"),
+    "ncsa": ("illinois ncsa", r"university of illinois ncsa(?: open source)? license"),
+    "odbl": ("database license", r"open (?:data commons open )?database license"),
+    "ofl-1.1": ("open font", r"(?:sil )?open font license"),
+    "osl-3.0": ("open software", r"open software license(?: v| version)? ?3(?: 0)?"),
     "postgresql": ("postgresql", r"postgresql license"),
-    "python-2.0": ("python", r"(?:python software foundation|psf|python) license"),
-    "public-domain": ("domain", r"(?:in|into|to) the public domain"),
-    "sspl-1.0": ("server", r"server side public license"),
+    "python-2.0": ("python software|python license|psf license",
+                   r"(?:python software foundation|psf|python) license"),
+    "public-domain": ("public domain", r"(?:in|into|to) the public domain"),
+    "sspl-1.0": ("server side public", r"server side public license"),
     "unlicense": ("unlicense", r"(?:the )?unlicense"),
-    "upl-1.0": ("permissive", r"universal permissive license"),
-    "wtfpl": ("want", r"do what the fuck you want to public license"),
-    "x11": ("x11", r"x11 license"),
+    "upl-1.0": ("universal permissive", r"universal permissive license"),
+    "wtfpl": ("do what the fuck", r"do what the fuck you want to public license"),
+    "x11": ("x11 license", r"x11 license"),
     "zlib": ("zlib", r"zlib(?: libpng)? license"),
 }
 
@@ -105,33 +112,30 @@ NOTICES = [
     (1, 0.4, "copyright", "copyright", r"copyright (?:c )?(?:\d{4} )+\w+"),
     (1, 0.4, "copyright", "copyright", r"copyright (?:c|by|holders?)\b"),
     (1, 0.5, "proprietary", "proprietary", r"proprietary and confidential"),
-    (1, 0.5, "no-copying", "reproduc", r"may not be (?:copied|reproduced)"),
+    (1, 0.5, "no-copying", "may not be", r"may not be (?:copied|reproduced)"),
 ]
 BASE_SCORE = 0.7
-# A text without any of these holds no notice that a rule could match.
-GATES = [b"licen", b"copyright", b"rights", b"spdx", b" cc", b"domain", b"bsd", b"proprietary",
-         b"reproduc", b"attribution", b"cecill"]
 
 
 class Rule(NamedTuple):
     priority: int
     score: float
     label: str
-    keyword: bytes
+    keywords: tuple[bytes, ...]
     pattern: re.Pattern[bytes]
 
 
 def build_rules() -> list[Rule]:
     """All rules, highest priority first."""
-    rules = [(priority, score, label, keyword, form.format(name=name))
-             for priority, score, form in FORMS for label, (keyword, name) in LICENSES.items()]
+    rules = [(priority, score, label, keywords, form.format(name=name))
+             for priority, score, form in FORMS for label, (keywords, name) in LICENSES.items()]
     # An identifier after the SPDX tag: its punctuation became spaces.
     rules += [(4, 1.0, label, "spdx", "spdx license identifier " + re.sub(r"[-.]", " ", label))
               for label in LICENSES]
     rules += NOTICES
-    return sorted((Rule(p, s, label.removesuffix("-text"), keyword.encode(),
+    return sorted((Rule(p, s, label.removesuffix("-text"), tuple(keywords.encode().split(b"|")),
                         re.compile(b" (?:" + pattern.encode() + b")(?= )"))
-                   for p, s, label, keyword, pattern in rules), key=lambda r: -r.priority)
+                   for p, s, label, keywords, pattern in rules), key=lambda r: -r.priority)
 
 
 _TO_WORDS = bytes(tx.LOWER[b] if tx.LETTERS_AND_DIGITS[b] else 32 for b in range(256))
@@ -148,12 +152,19 @@ def base_places(words: bytes) -> list[tuple[int, str]]:
     return found
 
 
-def detect(words: bytes, rules: list[Rule]) -> list[Rule]:
-    """Rules that match, without those contained in a match of equal or higher priority."""
+def detect(words: bytes, rules: list[Rule], keywords: set[bytes]) -> list[Rule]:
+    """Rules that match, without those contained in a match of equal or higher priority.
+
+    ``keywords`` are those of all rules; most texts hold none, so no pattern runs on them.
+    """
+    present = {k for k in keywords if k in words}
+    if not present:
+        return []
+    rules = [r for r in rules if not present.isdisjoint(r.keywords)]
     kept: list[tuple[int, int, Rule]] = []
     for priority in sorted({r.priority for r in rules}, reverse=True):
         found = [(m.start(), m.end(), r) for r in rules
-                 if r.priority == priority and r.keyword in words
+                 if r.priority == priority
                  for m in r.pattern.finditer(words)]
         # Longest first: a longer match of the same priority contains the shorter.
         for begin, end, rule in sorted(found, key=lambda f: (f[0] - f[1], f[0], f[2].label)):
@@ -176,12 +187,10 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id",
     names = [id_column, "n_words", "n_base", "first_word", "last_word", "base_labels", "labels",
              "score"]
 
-    def scan_text(raw: bytes, rules: list[Rule]) -> tuple:
+    def scan_text(raw: bytes, rules: list[Rule], keywords: set[bytes]) -> tuple:
         split = raw.translate(_TO_WORDS).split()
         words = b" " + b" ".join(split) + b" "
-        if not any(gate in words for gate in GATES):
-            return len(split), 0, None, None, "", "", 0.0
-        base, rest = base_places(words), detect(words, rules)
+        base, rest = base_places(words), detect(words, rules, keywords)
         places = [words.count(b" ", 0, at) for at, _ in base]
         labels = {label for _, label in base}
         score = max([BASE_SCORE] * bool(base) + [r.score for r in rest], default=0.0)
@@ -191,11 +200,12 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id",
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = build_rules()
+        keywords = {k for rule in rules for k in rule.keywords}
         types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
         for batch in tx.slices(batches, text_column):
             texts = tx.texts_of(batch.column(1))
             raw = memoryview(texts.data)
-            rows = [scan_text(bytes(raw[a:b]), rules)
+            rows = [scan_text(bytes(raw[a:b]), rules, keywords)
                     for a, b in zip(texts.offsets[:-1], texts.offsets[1:])]
             yield pa.record_batch([batch.column(0), *(pa.array(c, t) for c, t in
                                                       zip(zip(*rows), types))], names=names)

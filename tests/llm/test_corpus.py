@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, against plain Python versions."""
 
 import base64
+import itertools
 import random
 import re
 
@@ -12,7 +13,7 @@ import zstandard
 from staylens.llm import near_duplicates as similar
 from staylens.llm import text as tx
 from staylens.llm.compression_rules import compression_rules, in_band
-from staylens.llm.license_scan import scan_licenses
+from staylens.llm.license_scan import build_rules, detect, scan_licenses
 from staylens.llm.mixture import mix_sources
 from staylens.llm.near_duplicates import Similarity, near_duplicates
 from staylens.llm.sharding import shard_documents
@@ -139,3 +140,38 @@ def test_encoded_end_of_a_long_text_is_seen():
     clean, encoded = made_up_text(8191, encoded=False), made_up_text(4095, encoded=True)
     assert in_band(clean.encode(), compressor)[1]
     assert not in_band((clean[:4096] + encoded).encode(), compressor)[1]
+
+
+def matching_texts(parsed):
+    """One text for each way through the alternatives of a parsed pattern."""
+    parts = []
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            parts.append([chr(value)])
+        elif kind == "SUBPATTERN":
+            parts.append(matching_texts(value[3]))
+        elif kind == "BRANCH":
+            parts.append([t for way in value[1] for t in matching_texts(way)])
+        elif kind.endswith("REPEAT"):
+            parts.append([""] * (not value[0]) + [t * max(1, value[0]) for t in matching_texts(value[2])])
+        elif kind == "IN":
+            parts.append([chr(v) if str(k) == "LITERAL" else "1" if "DIGIT" in str(v) else "a"
+                          for k, v in value if str(k) != "NEGATE"][:4])
+    return ["".join(way) for way in itertools.product(*parts)]
+
+
+def test_every_alternative_of_a_license_rule_is_found():
+    rules = build_rules()
+    keywords = {k for rule in rules for k in rule.keywords}
+    for rule in rules:
+        for text in matching_texts(re._parser.parse(rule.pattern.pattern.decode())):
+            words = text.encode().rstrip() + b" "
+            assert rule.pattern.search(words) and detect(words, [rule], keywords), text
+
+
+def test_notices_without_a_common_license_word(spark):
+    texts = {"These pages may not be copied.": "no-copying", "Under the Expat license": "mit",
+             "Has a PSF license": "python-2.0", "Historical Permission Notice and Disclaimer": "hpnd"}
+    found = scan_licenses(documents(spark, [(k, t, "") for k, t in enumerate(texts)]))
+    assert [r["labels"] for r in found.orderBy("doc_id").collect()] == list(texts.values())
