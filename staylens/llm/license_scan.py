@@ -101,6 +101,66 @@ LICENSES = {
     "zlib": ("zlib", r"zlib(?: libpng)? license"),
 }
 
+# Short names, written like LICENSES; those in WORDS are common words and count only in a phrase
+# such as "released under".
+SHORT_NAMES = {
+    "agpl-3.0": (" agpl| gnu agpl", r"(?:gnu )?agpl ?v? ?3(?: 0)?"),
+    "apache-2.0": (" apache 2| apache2| apache v2| apachev2| asl 2",
+                   r"(?:apache ?v?2|asl 2)(?: 0)?"),
+    "epl-2.0": (" epl", r"epl ?v? ?2(?: 0)?"),
+    "gpl-2.0": (" gpl| gnu gpl", r"(?:gnu )?gpl ?v? ?2(?: 0)?"),
+    "gpl-3.0": (" gpl| gnu gpl", r"(?:gnu )?gpl ?v? ?3(?: 0)?"),
+    "lgpl-2.1": (" lgpl| gnu lgpl", r"(?:gnu )?lgpl ?v? ?2 1"),
+    "lgpl-3.0": (" lgpl| gnu lgpl", r"(?:gnu )?lgpl ?v? ?3(?: 0)?"),
+    "mpl-2.0": (" mpl", r"mpl ?v? ?2(?: 0)?"),
+}
+WORDS = {"apache": "apache", "bsd": "bsd", "gpl": "gpl", "isc": "isc", "lgpl": "lgpl",
+         "mit": "mit", "zlib": "zlib"}
+
+# (label, keyword, pattern): wording of license texts and of the headers in source files.
+# A longer match hides the shorter ones inside it, so a variant spans what it shares with others.
+_GRANT = "permission is hereby granted free of charge"
+_BSD = "redistribution and use in source and binary forms"
+_ISC = r"permission to use copy modify (?:and|or|and or) distribute this software"
+_FSF = r"general public license as published by the free software foundation(?: either)? version"
+SIGNATURES = [
+    ("mit", _GRANT, _GRANT + "(?: to any person obtaining a copy)?"),
+    ("mit-0", _GRANT, _GRANT + r"(?: [^ ]+){20,80}? furnished to do so the software is provided"),
+    ("ncsa", _GRANT, _GRANT + r"(?: [^ ]+){5,30}? to deal with the software"),
+    ("bsl-1.0", _GRANT, _GRANT + " to any person or organization obtaining a copy"),
+    ("bsd", _BSD, _BSD),
+    ("bsd-2-clause", _BSD, _BSD + r"(?: [^ ]+){20,100}? provided with the distribution "
+                                  r"this software is provided"),
+    ("bsd-3-clause", _BSD, _BSD + r"(?: [^ ]+){20,120}? provided with the distribution"
+                                  r"(?: 3)? neither the names?"),
+    ("bsd-4-clause", _BSD, _BSD + r"(?: [^ ]+){20,120}? all advertising materials mentioning"
+                                  r"(?: [^ ]+){5,60}? neither the names?"),
+    ("isc", "permission to use copy", _ISC + " for any purpose with or without fee is hereby "
+                                             "granted provided"),
+    ("0bsd", "permission to use copy", _ISC + " for any purpose with or without fee is hereby "
+                                              "granted the software"),
+    ("hpnd", "permission to use copy", _ISC + " and its documentation for any purpose"),
+    ("postgresql", "permission to use copy", _ISC + " and its documentation for any purpose "
+                                                    "without fee and without a written agreement"),
+    ("zlib", "in no event will the authors", "without any express or implied warranty in no event "
+                                             "will the authors be held liable"),
+    ("apache-2.0", "each contributor hereby grants", "subject to the terms and conditions of "
+                                                     "this license each contributor hereby grants"),
+    ("gpl-2.0", "general public", "(?:gnu )?" + _FSF + " 2"),
+    ("gpl-3.0", "general public", "(?:gnu )?" + _FSF + " 3"),
+    ("lgpl-2.0", "general public", "(?:gnu )?(?:lesser|library) " + _FSF + " 2"),
+    ("lgpl-2.1", "general public", "(?:gnu )?(?:lesser|library) " + _FSF + " 2 1"),
+    ("lgpl-3.0", "general public", "(?:gnu )?lesser " + _FSF + " 3"),
+    ("agpl-3.0", "general public", "(?:gnu )?affero " + _FSF + " 3"),
+    ("artistic-1.0", "the intent of this document", "the intent of this document is to state "
+                                                    "the conditions under which a package may be"),
+    ("python-2.0", "license agreement is between", "this license agreement is between the python "
+                                                   "software foundation"),
+    ("unlicense", "free and unencumbered", "this is free and unencumbered software released into "
+                                           "the public domain"),
+    ("wtfpl", "do what the fuck", "you just do what the fuck you want to"),
+]
+
 # (priority, score, pattern around a license's name): the more explicit, the higher.
 FORMS = [
     (4, 1.0, r"spdx license identifier {name}"),
@@ -132,6 +192,11 @@ def build_rules() -> list[Rule]:
     # An identifier after the SPDX tag: its punctuation became spaces.
     rules += [(4, 1.0, label, "spdx", "spdx license identifier " + re.sub(r"[-.]", " ", label))
               for label in LICENSES]
+    rules += [(priority, score, label, keywords, form.format(name=name))
+              for priority, score, form in FORMS for label, (keywords, name) in SHORT_NAMES.items()]
+    rules += [(3, 0.95, label, " under", FORMS[1][2].format(name=name))
+              for label, name in WORDS.items()]
+    rules += [(3, 0.9, *signature) for signature in SIGNATURES]
     rules += NOTICES
     return sorted((Rule(p, s, label.removesuffix("-text"), tuple(keywords.encode().split(b"|")),
                         re.compile(b" (?:" + pattern.encode() + b")(?= )"))

@@ -149,6 +149,8 @@ def matching_texts(parsed):
         kind = str(kind)
         if kind == "LITERAL":
             parts.append([chr(value)])
+        elif kind == "NOT_LITERAL":
+            parts.append(["a"])
         elif kind == "SUBPATTERN":
             parts.append(matching_texts(value[3]))
         elif kind == "BRANCH":
@@ -175,3 +177,27 @@ def test_notices_without_a_common_license_word(spark):
              "Has a PSF license": "python-2.0", "Historical Permission Notice and Disclaimer": "hpnd"}
     found = scan_licenses(documents(spark, [(k, t, "") for k, t in enumerate(texts)]))
     assert [r["labels"] for r in found.orderBy("doc_id").collect()] == list(texts.values())
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy", {"mit"}),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a "
+     "copy of the software", {"bsl-1.0"}),
+    ("Redistribution and use in source and binary forms, with or without modification", {"bsd"}),
+    ("""Redistribution and use in source and binary forms, with or without modification, are
+     permitted provided that the following conditions are met: 1. Redistributions of source code must
+     retain the above copyright notice, this list of conditions and the following disclaimer. 2.
+     Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+     and the following disclaimer in the documentation and/or other materials provided with the
+     distribution. 3. Neither the name of the holder""", {"bsd-3-clause"}),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+     "without fee is hereby granted, provided that", {"isc"}),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software "
+     "Foundation; either version 2.1 of the License", {"lgpl-2.1"}),
+    ("released under GPLv3", {"gpl-3.0"}), ("Licensed under the MIT", {"mit"}),
+    ("License: Apache-2.0", {"apache-2.0"}), ("He studied at MIT under a professor", set())])
+def test_license_wording_and_short_names(text, labels):
+    rules = build_rules()
+    words = b" " + b" ".join(re.findall(rb"[a-z0-9]+", text.lower().encode())) + b" "
+    found = detect(words, rules, {k for rule in rules for k in rule.keywords})
+    assert {rule.label for rule in found if rule.label != "copyright"} == labels
