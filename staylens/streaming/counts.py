@@ -33,9 +33,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
-    """Stream the Parquet files of ``path``: a folder that receives new files, or one file."""
+    """Stream the Parquet files of ``path``: a folder that receives new files, or one file.
+
+    A new file is taken however old its modification time is; by default Spark would skip
+    those a week older than the newest file seen.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from staylens.llm import quality, toxicity
-from staylens.llm.exact_copies import find_copies
+from staylens.llm.exact_copies import find_copies, track_texts
 
 # Names that the operators also use inside.
 CLASHING = ["id", "label", "weight", "node", "component_id", "size", "taken", "target", "epochs",
@@ -39,6 +39,19 @@ def test_exact_copies_match_brute_force(spark, scratch):
     assert sum(r.kept for r in got) == len(groups)
 
 
+def test_resumed_run_takes_files_with_an_old_time(spark, scratch):
+    path, state, updates = (os.path.join(scratch, "late", name) for name in ("in", "state", "out"))
+    for text in ("first", "second"):
+        known = set(os.listdir(path)) if os.path.isdir(path) else set()
+        spark.createDataFrame([(1, text)], "doc_id bigint, text string").coalesce(1).write.mode(
+            "append").parquet(path)
+        if known:
+            for name in set(os.listdir(path)) - known:
+                os.utime(os.path.join(path, name), (10 ** 9, 10 ** 9))
+        found = track_texts(spark, path, state, updates)
+    assert found.count() == 2
+
+
 def _labelled(good, bad, count=300):
     """Made-up documents of words from one of two lists, with label 1 for ``bad``."""
     rng = random.Random(3)
