@@ -275,5 +275,5 @@ def document_pieces(spark: SparkSession, base_dir: str, model: str | None = None
     ``model`` is the path of a SentencePiece model, by default ``piece_bpe_32k.model`` in the
     folder that the environment variable TOKENIZER_DIR names.
     """
-    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    path = model or os.path.join(tx.tokenizer_folder(), "piece_bpe_32k.model")
     return encode_documents(load(spark, base_dir, "documents"), read_vocabulary(path))

@@ -8,6 +8,7 @@ process, so they can be compared across tasks.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -132,3 +133,11 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     for k in range(length):
         total = total * np.uint64(_BASE) + hashes[k:k + len(total)]
     return mix(total)
+
+
+def tokenizer_folder() -> str:
+    """The folder of tokenizer files that the environment variable TOKENIZER_DIR names."""
+    if not os.environ.get("TOKENIZER_DIR"):
+        raise RuntimeError("set the environment variable TOKENIZER_DIR to the folder that holds "
+                           "the tokenizer files, or pass their path")
+    return os.environ["TOKENIZER_DIR"]
