@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import exact_copies, mixture, near_duplicates, quality, subwords
+from staylens.llm.text import tokenizer_folder
 from staylens.session import new_work_dir
 from staylens.sources.tables import load
 
@@ -43,7 +44,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, base_dir: str) -> Dat
 def encode(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """Piece ids of each text, with the model in the folder TOKENIZER_DIR."""
     vocabulary = subwords.read_vocabulary(
-        os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+        os.path.join(tokenizer_folder(), "piece_bpe_32k.model"))
     return subwords.encode_documents(documents, vocabulary)
 
 
