@@ -14,12 +14,15 @@ prefixes are joined:
 4. For each shingle, two groups (the one with the fewest shingles of its own, and one
    chosen by hash) are compared with all others, and members with the first member of their
    group.  In a cluster of copies this links nearly everything with few comparisons.
-5. Pairs of groups that are still in different components are expanded to pairs of
-   members and compared, so no link between components is lost.  Bitmaps of the sets first
-   drop most pairs that differ in too many shingles.  This matters for many copies of one
-   text that were each changed a little too much to be similar.  Here a node with shingles
-   of its own is a group by itself, as its prefix equals no other.
-6. If links are to be counted, all sets of a component are compared with each other, as no
+5. Many copies of one text may each be changed a little too much to be similar to most others.
+   Where a shingle still joins many components, the middle of the largest one (the node with the
+   fewest shingles of its own) is compared with all nodes that the shingle leads to.
+   That merges those that are similar to it, and tells how far the others are from it.
+6. Pairs of groups that are still in different components are expanded to pairs of
+   members and compared, so no link between components is lost.  Bitmaps of the sets and the
+   distances from the same middle first drop nearly all pairs that differ in too many shingles.
+   Here a node with shingles of its own is a group by itself, as its prefix equals no other.
+7. If links are to be counted, all sets of a component are compared with each other, as no
    link leaves a component.  Sets are dealt into blocks of similar size, and two blocks are
    compared at once, so a large component is spread over many tasks and only counts leave them.
 
@@ -47,6 +50,7 @@ from staylens.sources.tables import load
 
 
 MARK_WORDS = 16  # 64-bit words in the bitmap of a set
+CROWD = 8  # components that a shingle joins before they are compared with a middle
 BLOCK_SETS = 256  # sets in a block, about
 BLOCK_SHINGLES = 500_000  # shingles in a block of large sets, about
 
@@ -179,20 +183,55 @@ def _marks_allow(like: Similarity) -> Column:
     return apart * (100 + like.percent) <= (F.col("size") + F.col("size2")) * (100 - like.percent)
 
 
+def _distances_allow(like: Similarity) -> Column:
+    """Triangle filter of two groups that are ``near`` to ``far`` shingles from the same set.
+
+    Shingles of their own set both apart, and so does a difference between the other shingles
+    in which they differ from that set.  Without a known distance everything passes.
+    """
+    limit = (F.col("size") + F.col("size2")) * (100 - like.percent)
+    bounds = [(F.col(f"near{a}") - F.col(f"far{b}") + 2 * F.least(f"own{b}", f"near{b}"))
+              * (100 + like.percent) <= limit for a, b in (("", "2"), ("2", ""))]
+    return F.coalesce(bounds[0] & bounds[1], F.lit(True))
+
+
 def _postings(groups: DataFrame, *columns: str) -> DataFrame:
     return groups.select(*columns, "size", "own", F.posexplode("prefix").alias("at", "shingle")
                          ).withColumn("place", F.col("own") + F.col("at")).drop("at")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs of nodes (a, b) whose whole sets reach the threshold."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of nodes (a, b) with the sizes of what both have (``common``) and either has."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - common
-    return (pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct().join(left, "a").join(right, "b")
-            .where(common * 100 >= union * like.percent).select("a", "b"))
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", common.alias("common"), (F.size("left") + F.size("right") - common).alias("union"))
+
+
+def _similar(like: Similarity) -> Column:
+    return F.col("common") * 100 >= F.col("union") * like.percent
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs of nodes (a, b) whose whole sets reach the threshold."""
+    pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return _compared(pairs.distinct(), sets).where(_similar(like)).select("a", "b")
+
+
+def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Give ``label`` of each node its new value after links (a, b) between labels."""
+    merged = connected_components(links).toDF("label", "merged")
+    return labels.join(merged, "label", "left").withColumn(
+        "label", F.coalesce("merged", "label")).drop("merged")
+
+
+def _largest(postings: DataFrame, labels: int) -> DataFrame:
+    """For each shingle with more than ``labels`` components, ``main``, the largest."""
+    return (postings.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("shingle").agg(F.max(F.struct("n", "label")).alias("top"),
+                                    F.count(F.lit(1)).alias("labels"))
+            .where(F.col("labels") > labels).select("shingle", F.col("top.label").alias("main")))
 
 
 def _components(sets: DataFrame, like: Similarity) -> DataFrame:
@@ -218,24 +257,36 @@ def _components(sets: DataFrame, like: Similarity) -> DataFrame:
               .withColumn("label", F.coalesce("label", "node"))
               .withColumn("group", F.when(F.col("own") > 0, F.xxhash64("node"))
                           .otherwise(F.col("group"))).checkpoint())
+    postings = _postings(placed, "node", "label")
+    middles = placed.groupBy(F.col("label").alias("main")).agg(
+        F.min(F.struct("own", "node"))["node"].alias("middle"))
+    crowds = _largest(postings, CROWD).join(middles, "main").select("shingle", "middle").checkpoint()
+    pairs = postings.join(crowds, "shingle").select(F.col("node").alias("a"), F.col("middle").alias("b"))
+    seen = _compared(pairs.distinct(), sets).checkpoint()
+    by_node = placed.select("node", "label")
+    joined = (seen.where(_similar(like)).join(by_node.toDF("a", "la"), "a")
+              .join(by_node.toDF("b", "lb"), "b").select(F.col("la").alias("a"), F.col("lb").alias("b")))
+    placed = _merge(placed, joined).checkpoint()
+
     parts = placed.groupBy("group", "label").agg(
         *(F.first(c).alias(c) for c in ("size", "own", "prefix")),
         *(F.array(*(combine(F.col("marks")[k]) for k in range(MARK_WORDS))).alias(name)
           for name, combine in (("all", F.bit_and), ("any", F.bit_or)))).checkpoint()
+    apart = F.col("union") - F.col("common")
+    distances = (seen.join(placed.select(F.col("node").alias("a"), "group", "label"), "a")
+                 .groupBy("group", "label", F.col("b").alias("middle"))
+                 .agg(F.min(apart).alias("near"), F.max(apart).alias("far")))
     postings = _postings(parts, "group", "label")
     # Of each shingle's components, all but the largest are compared with every other.
-    main = (postings.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("shingle").agg(F.max(F.struct("n", "label")).alias("top"),
-                                    F.count(F.lit(1)).alias("labels"))
-            .where("labels > 1").select("shingle", F.col("top.label").alias("main")))
-    postings = (postings.join(main, "shingle")
-                .join(parts.select("group", "label", "all", "any"), ["group", "label"]))
+    postings = (postings.join(_largest(postings, 1), "shingle").join(crowds, "shingle", "left")
+                .join(parts.select("group", "label", "all", "any"), ["group", "label"])
+                .join(distances, ["group", "label", "middle"], "left"))
     others = postings.select("shingle", *(F.col(c).alias(f"{c}2") for c in (
-        "group", "label", "size", "place", "all", "any")))
+        "group", "label", "size", "own", "place", "all", "any", "near", "far")))
     pairs = (postings.where("label != main").join(others, "shingle")
              .where((F.col("label") != F.col("label2"))
                     & ((F.col("label2") == F.col("main")) | (F.col("label") < F.col("label2")))
-                    & _may_link(like) & _marks_allow(like))
+                    & _may_link(like) & _distances_allow(like) & _marks_allow(like))
              .select("group", "label", "group2", "label2").distinct())
     parts2 = parts.toDF(*(f"{c}2" for c in parts.columns))
     pairs = (pairs.join(parts, ["group", "label"]).join(parts2, ["group2", "label2"])
@@ -245,12 +296,10 @@ def _components(sets: DataFrame, like: Similarity) -> DataFrame:
                             F.col("node").alias("b"))
     late = _linked(pairs.join(member, ["group", "label"]).join(member2, ["group2", "label2"])
                    .select("a", "b"), sets, like)
-    by_label = labels.select(F.col("node"), F.col("label"))
-    joined = (late.join(by_label.toDF("a", "la"), "a", "left").join(by_label.toDF("b", "lb"), "b", "left")
-              .select(F.coalesce("la", "a").alias("a"), F.coalesce("lb", "b").alias("b")))
-    merged = connected_components(joined).toDF("label", "merged")
-    return (placed.select("node", "label").join(merged, "label", "left")
-            .select("node", F.coalesce("merged", "label").alias("component")))
+    by_node = placed.select("node", "label")
+    joined = (late.join(by_node.toDF("a", "la"), "a").join(by_node.toDF("b", "lb"), "b")
+              .select(F.col("la").alias("a"), F.col("lb").alias("b")))
+    return _merge(by_node, joined).select("node", F.col("label").alias("component"))
 
 
 def _common(row: np.ndarray, shingle: np.ndarray, rows: int, left: np.ndarray,
