@@ -65,11 +65,13 @@ def zero_filled(parsed: Column) -> Column:
 
 
 def two_decimals(c: Column | str, prefix: str = "") -> Column:
-    """Text with exactly two decimals, rounded half away from zero, no grouping.
+    """Text with exactly two decimals, no grouping.
+
+    The exact value of the double is rounded to the nearest, and a tie to the even digit, so
+    1.005 (a little less in binary) gives '1.00' and 0.125 gives '0.12'.
 
     ``prefix`` goes before the whole text, so a negative price reads '$-5.00'.
     """
     value = _col(c).cast("double")
-    # format_string renders NULL as the text 'null' cut to the precision; keep NULL.
-    text = F.when(value.isNotNull(), F.format_string("%.2f", F.round(value, 2)))
+    text = F.call_function("format_number", value, F.lit("0.00"))
     return F.concat(F.lit(prefix), text) if prefix else text

@@ -8,7 +8,7 @@ of all rows) collapses to one partial row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.money import parse_currency
@@ -101,15 +101,50 @@ def occupancy_by_city_month(calendar: DataFrame, listings: DataFrame) -> DataFra
 def calendar_price_gap_by_listing(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Mean asking price of each listing's free nights against its list price.
 
-    A large ``gap`` points to a stale list price.  Listings count once per id; those
-    without a priced free night are left out.
+    A ``price_ratio`` far from 1 points to a stale list price.  Listings count once per id and
+    keep their row without a priced free night.  Each distinct price text of a listing is
+    parsed once, however many nights ask it.
     """
-    asked = (calendar.where("available = 't'")
-             .select("listing_id", parse_currency("price").alias("asked"))
-             .where("asked IS NOT NULL").groupBy("listing_id")
-             .agg(F.count(F.lit(1)).alias("free_nights"), F.avg("asked").alias("mean_asked")))
-    prices = listings.select(F.col("id").alias("listing_id"),
-                             parse_currency("price").alias("list_price")).distinct()
-    return prices.join(asked, "listing_id").select(
-        "listing_id", "list_price", "free_nights", "mean_asked",
-        (F.col("mean_asked") - F.col("list_price")).alias("gap"))
+    texts = (calendar.where("available = 't' AND price IS NOT NULL").groupBy("listing_id", "price")
+             .agg(F.count(F.lit(1)).alias("nights")))
+    asked = (texts.withColumn("asked", parse_currency("price")).where("asked IS NOT NULL")
+             .groupBy("listing_id").agg(F.sum("nights").alias("priced_nights"),
+                                        F.sum(F.col("asked") * F.col("nights")).alias("total")))
+    prices = listings.select("id", parse_currency("price").alias("list_price")).distinct()
+    average = F.col("total") / F.col("priced_nights")
+    return prices.join(asked, prices["id"] == asked["listing_id"], "left").select(
+        "id", "list_price", F.coalesce("priced_nights", F.lit(0)).cast("bigint").alias("priced_nights"),
+        average.alias("avg_asking_price"),
+        F.try_divide(average, F.col("list_price")).alias("price_ratio"))
+
+
+def booked_stretches(calendar: DataFrame) -> DataFrame:
+    """Runs of consecutive booked nights of each listing, as long as they go.
+
+    A month's booked days are the bits of one number.  The bits where runs start and end give
+    the runs within the month, so at most 16 rows per listing and month are sorted to join
+    runs that go on over the end of a month.
+    """
+    masks = (calendar.where(is_booked())
+             .groupBy("listing_id", F.trunc("date", "month").alias("month"))
+             .agg(F.bit_or(_day_bit()).alias("days")))
+    days = F.col("days")
+
+    def marked(mask: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.lit(30)),
+                        lambda day: F.getbit(mask, day) == 1)
+
+    starts = days.bitwiseAND(F.bitwise_not(F.shiftleft(days, 1)))
+    ends = days.bitwiseAND(F.bitwise_not(F.shiftright(days, 1)))
+    runs = (masks.select("listing_id", "month", F.explode(F.arrays_zip(
+                marked(starts).alias("first"), marked(ends).alias("last"))).alias("run"))
+            .select("listing_id", F.date_add("month", F.col("run.first")).alias("first_night"),
+                    F.date_add("month", F.col("run.last")).alias("last_night")))
+    by_date = Window.partitionBy("listing_id").orderBy("first_night")
+    goes_on = F.date_add(F.lag("last_night").over(by_date), 1).eqNullSafe(F.col("first_night"))
+    stretch = F.sum((~F.col("goes_on")).cast("int")).over(by_date)
+    return (runs.withColumn("goes_on", goes_on).withColumn("stretch", stretch)
+            .groupBy("listing_id", "stretch")
+            .agg(F.min("first_night").alias("first_night"), F.max("last_night").alias("last_night"))
+            .select("listing_id", "first_night", "last_night",
+                    (F.datediff("last_night", "first_night") + 1).cast("bigint").alias("nights")))

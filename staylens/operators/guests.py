@@ -10,7 +10,7 @@ splitting the partition of a listing that carries a large share of reviews.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.money import parse_currency
@@ -83,3 +83,18 @@ def daily_reviews_by_city(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     joined = reviews_with_listing(reviews, listings, review_columns=("date",))
     return joined.groupBy("city", "date").agg(F.count(F.lit(1)).alias("reviews"),
                                               F.countDistinct("reviewer_id").alias("guests"))
+
+
+def guest_cohorts(reviews: DataFrame) -> DataFrame:
+    """Guests by the year of their first review, and how many of them review in each later year.
+
+    A guest is a reviewer id.  Each guest's years are gathered in one small set, so reviews
+    are shuffled once and repeated rows change nothing.
+    """
+    years = reviews.groupBy("reviewer_id").agg(F.collect_set(F.year("date")).alias("years"))
+    counts = (years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+              .groupBy("cohort_year", "year").agg(F.count(F.lit(1)).alias("guests")))
+    # All guests of a cohort have a review in its own year.
+    cohort = F.max(F.when(F.col("year") == F.col("cohort_year"), F.col("guests"))).over(
+        Window.partitionBy("cohort_year"))
+    return counts.withColumn("share", F.col("guests") / cohort)

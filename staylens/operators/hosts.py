@@ -8,11 +8,12 @@ moves listing-sized data, not calendar-sized data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.money import parse_currency
-from staylens.operators.calendar import booked_nights_per_listing
+from staylens.functions.sampling import keyed_sample_predicate
+from staylens.operators.calendar import booked_nights, booked_nights_per_listing
 from staylens.operators.ranking import top_k_per_group, with_global_position
 
 
@@ -74,9 +75,13 @@ def multi_listing_hosts(listings: DataFrame, min_listings: int = 2) -> DataFrame
 
 
 def reviews_per_host_by_year(reviews: DataFrame, listings: DataFrame) -> DataFrame:
-    """Reviews and distinct guest ids per host and year, over listings taken once per id."""
+    """Reviews and distinct guest ids per host and year.
+
+    Rows with equal ids are copies, of reviews and of listings alike, and count once.
+    """
     owners = listings.select(F.col("id").alias("listing_id"), "host_id").distinct()
-    rows = reviews.select("listing_id", "reviewer_id", F.year("date").alias("year"))
+    rows = (reviews.select("id", "listing_id", "reviewer_id", F.year("date").alias("year"))
+            .distinct())
     # Counted per guest before the join, so a listing with many reviews shrinks first.
     per_guest = rows.groupBy("listing_id", "reviewer_id", "year").agg(
         F.count(F.lit(1)).alias("reviews"))
@@ -97,3 +102,32 @@ def host_portfolio(listings: DataFrame, calendar: DataFrame) -> DataFrame:
         F.coalesce(F.sum("booked_nights"), F.lit(0)).cast("bigint").alias("booked_nights"),
         F.sum(F.col("booked_nights") * F.col("price")).alias("income"),
     )
+
+
+def top_hosts_by_city_scaled(listings: DataFrame, calendar: DataFrame, k: int = 3, seed: int = 7,
+                             fraction: float = 0.01) -> DataFrame:
+    """Top hosts by income scaled up from a calendar sample, beside their full income and rank.
+
+    The calendar is read once: each listing's booked nights are counted with and without the
+    sample.  A host is listed if either rank is at most ``k``.
+    """
+    sampled = keyed_sample_predicate([F.col("listing_id"), F.col("date").cast("string")],
+                                     seed=seed, fraction=fraction)
+    nights = booked_nights(calendar).groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("full"), F.count_if(sampled).alias("sampled"))
+    rows = listings.select("id", "host_id", "city", parse_currency("price").alias("price"))
+    earned = F.when(F.col("sampled") > 0, F.col("sampled") * F.col("price"))
+    hosts = (rows.join(nights, rows["id"] == nights["listing_id"]).groupBy("city", "host_id")
+             .agg((F.sum(earned) / fraction).alias("scaled_income"),
+                  F.sum(F.col("full") * F.col("price")).alias("full_income"),
+                  F.max(F.col("sampled") > 0).alias("seen")))
+
+    def rank(income: str) -> Column:
+        return F.row_number().over(Window.partitionBy("city").orderBy(
+            *([F.col("seen").desc()] if income == "scaled_income" else []),
+            F.col(income).desc_nulls_last(), "host_id"))
+
+    return (hosts.withColumn("full_rank", rank("full_income"))
+            .withColumn("scaled_rank", F.when(F.col("seen"), rank("scaled_income")))
+            .where((F.col("full_rank") <= k) | (F.col("scaled_rank") <= k))
+            .select("city", "host_id", "scaled_income", "scaled_rank", "full_income", "full_rank"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.money import parse_currency, parse_digits, strip_space
+from staylens.operators.calendar import month_day_masks
 
 NIGHTS_PER_STAY = 3
 REVIEWED_SHARE = 0.7  # share of stays that leave a review
@@ -154,3 +155,19 @@ def parsed_money_texts(listings: DataFrame, calendar: DataFrame, digits_only: bo
     """(text, value) for each distinct money text, by the currency or the digit-keeping rule."""
     parse = parse_digits if digits_only else parse_currency
     return money_texts(listings, calendar).select("text", parse("text").alias("value"))
+
+
+def booking_estimate_check(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Booked nights estimated from review rates against those of the calendar, per city.
+
+    Listings count once per id, and only with a review rate and at least one calendar row.
+    """
+    nights = (month_day_masks(calendar).groupBy("listing_id")
+              .agg(F.sum(F.bit_count("booked_days")).cast("bigint").alias("booked")))
+    rated = (listings.select("id", "city", "reviews_per_month").distinct()
+             .where("reviews_per_month IS NOT NULL"))
+    estimate = estimated_nights(F.col("reviews_per_month"), NIGHTS_PER_STAY, REVIEWED_SHARE)
+    return (rated.join(nights, rated["id"] == nights["listing_id"]).groupBy("city")
+            .agg(F.count(F.lit(1)).alias("listings"), F.sum(estimate).alias("estimated_nights"),
+                 F.sum("booked").alias("calendar_nights"))
+            .withColumn("ratio", F.try_divide("estimated_nights", "calendar_nights")))

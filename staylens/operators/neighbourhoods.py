@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.geometry import any_polygon_contains, bounding_box, grid_cell
-from staylens.functions.money import parse_currency
+from staylens.functions.money import parse_currency, strip_space
 
 DEFAULT_CELL_SIZE = 0.1  # degrees
 # Broadcast bounds for polygon tables: rows, and positions summed over rows
@@ -164,3 +164,31 @@ def amenity_variety_by_neighbourhood(listings: DataFrame, labels: DataFrame) ->
                 items["neighbourhood"]), "left")
             .select(per_neighbourhood["neighbourhood"], "listings",
                     F.coalesce("amenities", F.lit(0)).alias("amenities")))
+
+
+def listed_amenities(amenities: str = "amenities") -> Column:
+    """Distinct single amenities of a brace list, split at commas outside quotes."""
+    inner = F.regexp_replace(F.col(amenities), r"^\{|\}$", "")
+    items = F.regexp_extract_all(inner, F.lit(r'((?:[^",]|"[^"]*"|")+)'), 1)
+    cleaned = F.transform(items, lambda i: strip_space(F.replace(i, F.lit('"'), F.lit(""))))
+    return F.array_distinct(F.filter(
+        cleaned, lambda i: (i != "") & ~i.startswith("missing label")))
+
+
+def price_by_amenity(listings: DataFrame) -> DataFrame:
+    """Mean parsed price of listings with and without each amenity.
+
+    Listings count once per id; those without amenities or a parsed price are left out.  The
+    figures of all listings without an amenity are the total less those with it, so no
+    listing is paired with the amenities that it lacks.
+    """
+    rows = (listings.select("id", "amenities", parse_currency("price").alias("price")).distinct()
+            .where("amenities IS NOT NULL AND price IS NOT NULL"))
+    total = rows.agg(F.count(F.lit(1)).alias("listings"), F.sum("price").alias("sum"))
+    having = (rows.select("price", F.explode(listed_amenities()).alias("amenity")).groupBy("amenity")
+              .agg(F.count(F.lit(1)).alias("listings_with"), F.sum("price").alias("sum_with")))
+    without = F.col("listings") - F.col("listings_with")
+    return having.crossJoin(F.broadcast(total)).select(  # the total is one row
+        "amenity", "listings_with", (F.col("sum_with") / F.col("listings_with")).alias("avg_price_with"),
+        without.alias("listings_without"),
+        F.try_divide(F.col("sum") - F.col("sum_with"), without).alias("avg_price_without"))

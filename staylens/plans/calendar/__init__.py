@@ -37,6 +37,10 @@ def occupancy_by_city_month(spark: SparkSession, base_dir: str) -> DataFrame:
                                             load(spark, base_dir, LISTINGS))
 
 
+def booked_stretches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.booked_stretches(_calendar(spark, base_dir))
+
+
 def calendar_price_gap_by_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar.calendar_price_gap_by_listing(load(spark, base_dir, LISTINGS),
                                                   _calendar(spark, base_dir))

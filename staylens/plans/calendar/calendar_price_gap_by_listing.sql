@@ -1,16 +1,15 @@
-WITH prices AS (
-  SELECT id, available, listed,
-         CASE WHEN regexp_full_match(p, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-              THEN CAST(p AS DOUBLE) END AS price
-  FROM (SELECT id, available, listed,
-               regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS p
-        FROM (SELECT id, NULL AS available, true AS listed, price FROM listings
-              UNION ALL
-              SELECT listing_id, available, false, price FROM calendar) AS every_price) AS cleaned
-),
-asked AS (
-  SELECT id, count(*) AS free_nights, avg(price) AS mean_asked
-  FROM prices WHERE NOT listed AND available = 't' AND price IS NOT NULL GROUP BY id
+WITH asked AS (
+  SELECT listing_id, count(price) AS priced_nights, avg(price) AS avg_asking_price
+  FROM (SELECT listing_id,
+               CASE WHEN regexp_full_match(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS price
+        FROM calendar WHERE available = 't') AS free
+  GROUP BY listing_id
 )
-SELECT l.id AS listing_id, l.price AS list_price, free_nights, mean_asked, mean_asked - l.price AS gap
-FROM (SELECT DISTINCT id, price FROM prices WHERE listed) AS l JOIN asked USING (id)
+SELECT l.id, l.price AS list_price, coalesce(priced_nights, 0) AS priced_nights, avg_asking_price,
+       avg_asking_price / nullif(l.price, 0) AS price_ratio
+FROM (SELECT DISTINCT id,
+             CASE WHEN regexp_full_match(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS price
+      FROM listings) AS l
+LEFT JOIN asked ON l.id = asked.listing_id

@@ -42,3 +42,7 @@ def approx_distinct_reviewers_by_city(spark: SparkSession, base_dir: str) -> Dat
 
 def daily_reviews_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return guests.daily_reviews_by_city(*_tables(spark, base_dir))
+
+
+def guest_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return guests.guest_cohorts(load(spark, base_dir, REVIEWS))

@@ -58,3 +58,8 @@ def reviews_per_host_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def host_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
     return hosts.host_portfolio(*_tables(spark, base_dir))
+
+
+def top_hosts_by_city_scaled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top hosts by a scaled 1 % calendar sample, with their real income and rank."""
+    return hosts.top_hosts_by_city_scaled(*_tables(spark, base_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import market
+from staylens.operators import alternatives, market, neighbourhoods
 from staylens.sources.tables import CALENDAR, LISTINGS, load
 
 
@@ -79,3 +79,16 @@ def parse_currency(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_digits(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.parsed_money_texts(_listings(spark, base_dir), load(spark, base_dir, CALENDAR),
                                      digits_only=True)
+
+
+def booking_estimate_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.booking_estimate_check(_listings(spark, base_dir), load(spark, base_dir, CALENDAR))
+
+
+def nearby_alternatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three nearest listings that could replace each listing."""
+    return alternatives.nearby_alternatives(_listings(spark, base_dir))
+
+
+def price_by_amenity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return neighbourhoods.price_by_amenity(_listings(spark, base_dir))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import profile
+from staylens.operators import audit, profile
 from staylens.sources.raw_export import RawExport
-from staylens.sources.tables import LISTING_LINES, load
+from staylens.sources.tables import CALENDAR, LISTING_LINES, LISTINGS, NEIGHBOURHOODS, REVIEWS, load
 
 
 def _export(spark: SparkSession, base_dir: str) -> RawExport:
@@ -138,3 +138,11 @@ def formatted_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.listing_profile(_export(spark, base_dir))
+
+
+def join_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many calendar, review and label rows find a listing, and how often."""
+    return audit.join_key_audit(load(spark, base_dir, LISTINGS, ["id"]), {
+        "calendar": load(spark, base_dir, CALENDAR, ["listing_id"]),
+        "reviews": load(spark, base_dir, REVIEWS, ["listing_id"]),
+        "neighbourhoods": load(spark, base_dir, NEIGHBOURHOODS, ["id"])})

@@ -48,10 +48,10 @@ def test_formatted_money_parses_back(spark, amounts):
     assert parsed == [pytest.approx(v, rel=1e-12, abs=1e-9) for v in values]
 
 
-def test_two_decimals_rounds_half_away_from_zero(spark):
-    values = [0.125, -0.125, 2.5, 1.005, -5.0, 1234567.891, None]
+def test_two_decimals_rounds_the_exact_value(spark):
+    values = [0.125, 0.375, -0.125, 2.5, 1.005, -5.0, 1234567.891, None]
     got = _eval(spark, two_decimals, values, "double")
-    assert got == ["0.13", "-0.13", "2.50", "1.01", "-5.00", "1234567.89", None]
+    assert got == ["0.12", "0.38", "-0.12", "2.50", "1.00", "-5.00", "1234567.89", None]
     assert _eval(spark, lambda c: two_decimals(c, "$"), [-5.0], "double") == ["$-5.00"]
 
 
