@@ -23,10 +23,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from staylens.session import shared_root
 from staylens.sources.geojson import read_feature_collection
+from staylens.sources.quoted_text import read_records, split_records
 from staylens.sources.records import typed_value
 from staylens.sources.tables import LISTING_LINES, NEIGHBOURHOOD_SHAPES, table_path
 
@@ -35,7 +36,6 @@ REVIEWS_SCHEMA = ("id bigint, listing_id bigint, date date, reviewer_id bigint,
                   "reviewer_name string, comments string")
 NEIGHBOURHOODS_SCHEMA = "id bigint, neighbourhood string"
 
-_MALFORMED = "_malformed"  # filled by the CSV reader when a record has too few or too many fields
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -70,51 +70,49 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 class TextTable(NamedTuple):
     """``rows`` with the declared types, and the records that are none of them.
 
-    ``rejected`` has file_name, reason ('field_count', or the name of the first column
-    whose text does not convert) and the record's fields as texts.
+    ``rejected`` has file_name, reason ('field_count' or 'value'), column_name (the first column
+    whose text does not convert) and all fields of the record as texts.
     """
 
     rows: DataFrame
     rejected: DataFrame
 
 
-def read_tsv_table(spark: SparkSession, path: str, schema: str,
-                   multi_line: bool = False) -> TextTable:
+def read_tsv_table(spark: SparkSession, path: str, schema: str) -> TextTable:
     """A headered tab-separated table; ``schema`` declares the columns wanted and their types.
 
     Columns are found by their names in the header, in any order; other columns are left
     out.  A missing column is an error, and so is a file whose header differs from the
-    others'.  An empty field is NULL, a quoted empty field an empty text.
-
-    Files are split into blocks read by many tasks unless ``multi_line`` is
-    set for tables whose quoted fields hold line breaks (review comments);
-    such files cannot be split, so they should come as many files.
+    others'.  An empty field is NULL, a quoted empty field an empty text.  Quoted fields may hold
+    line breaks; a file is still read by many tasks (see ``quoted_text``).
     """
-    options = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "emptyValue": "",
-               "nullValue": "\u0000", "multiLine": str(multi_line).lower()}
-    names = spark.read.options(**options).csv(path).columns
+    first = spark.read.text(path, lineSep="\n").first()
+    names = split_records([first["value"]])[0] if first else []
     wanted = StructType.fromDDL(schema)
     if missing := [c.name for c in wanted if c.name not in names]:
         raise ValueError(f"{path} has no column {', '.join(missing)}; its header names {names}")
-    texts = StructType([StructField(n, StringType()) for n in [*names, _MALFORMED]])
-    # Fields are only counted when every column is parsed.
-    raw = spark.read.schema(texts).options(
-        **options, enforceSchema="false", columnPruning="false",
-        columnNameOfCorruptRecord=_MALFORMED).csv(path)
+    records = read_records(spark, path, names)
 
-    reason = F.when(F.col(_MALFORMED).isNotNull(), F.lit("field_count"))
+    reason = F.when(F.size("fields") != len(names), F.lit(""))
     columns = []
     for column in wanted:
-        text, kind = F.col(f"`{column.name}`"), column.dataType.simpleString()
+        text, kind = F.get("fields", F.lit(names.index(column.name))), column.dataType.simpleString()
         value = text if kind == "string" else typed_value(text, kind)
         columns.append(value.alias(column.name))
         reason = reason.when((text != "") & value.isNull(), F.lit(column.name))
+    judged = records.withColumn("misfit", reason)
     return TextTable(
-        raw.where(reason.isNull()).select(*columns),
-        raw.where(reason.isNotNull()).select(
-            F.col("_metadata.file_name").alias("file_name"), reason.alias("reason"),
-            F.when(F.col(_MALFORMED).isNotNull(), F.split(_MALFORMED, "\t", -1))
-            .otherwise(F.array(*[F.col(f"`{n}`") for n in names])).alias("fields")))
+        judged.where("misfit IS NULL").select(*columns),
+        judged.where("misfit IS NOT NULL").select(
+            "file_name", F.when(F.col("misfit") == "", "field_count").otherwise("value").alias("reason"),
+            F.nullif("misfit", F.lit("")).alias("column_name"), "fields"))
+
+
+def load_tsv_table(spark: SparkSession, path: str, schema: str, quarantine: str) -> DataFrame:
+    """The rows of a text table; its rejected records are written to a Parquet folder."""
+    table = read_tsv_table(spark, path, schema)
+    table.rejected.write.parquet(quarantine)
+    return table.rows
 
 
 def import_tables(spark: SparkSession, out_dir: str, listings: str | None = None,
@@ -131,12 +129,11 @@ def import_tables(spark: SparkSession, out_dir: str, listings: str | None = None
     if listings:
         read_export_lines(spark, listings).write.mode(mode).parquet(table_path(out_dir, LISTING_LINES))
         written.append(LISTING_LINES)
-    for name, source, schema, multi_line in (
-            ("calendar", calendar, CALENDAR_SCHEMA, False),
-            ("reviews", reviews, REVIEWS_SCHEMA, True),
-            ("neighbourhoods", neighbourhoods, NEIGHBOURHOODS_SCHEMA, False)):
+    for name, source, schema in (("calendar", calendar, CALENDAR_SCHEMA),
+                                 ("reviews", reviews, REVIEWS_SCHEMA),
+                                 ("neighbourhoods", neighbourhoods, NEIGHBOURHOODS_SCHEMA)):
         if source:
-            table = read_tsv_table(spark, source, schema, multi_line)
+            table = read_tsv_table(spark, source, schema)
             table.rows.write.mode(mode).parquet(table_path(out_dir, name))
             table.rejected.write.mode(mode).parquet(table_path(out_dir, f"{name}_rejected"))
             written += [name, f"{name}_rejected"]

@@ -1,6 +1,7 @@
 """Text files read back line for line, numbered within each file."""
 
 import os
+import random
 
 import pytest
 
@@ -92,7 +93,7 @@ def test_tsv_reviews_with_line_breaks(spark, scratch):
     folder = os.path.join(scratch, "reviews-text")
     df.write.options(sep="\t", header="true", quote='"', escape='"').csv(folder)
     from staylens.sources.text_files import REVIEWS_SCHEMA
-    back = read_tsv_table(spark, folder, REVIEWS_SCHEMA, multi_line=True)
+    back = read_tsv_table(spark, folder, REVIEWS_SCHEMA)
     assert_same_rows(back.rows.collect(), df.collect())
     assert back.rejected.isEmpty()
 
@@ -103,14 +104,13 @@ def test_tsv_columns_by_name_and_rejected_records(spark, scratch):
     _write_files({"a.tsv": ["date\tlisting_id\textra\tprice\tavailable", "2026-01-02\t7\tx\t\"\"\tt",
                             "2026-01-03\t8\tx\t\tf", "soon\t9\tx\t$5\tt", "2026-01-04\t10\tx\t$5\tt\tmore",
                             "2026-01-05\t11"]}, folder)
-    for multi_line in (False, True):
-        table = read_tsv_table(spark, folder, CALENDAR_SCHEMA, multi_line)
-        assert sorted((r.listing_id, str(r.date), r.available, r.price) for r in table.rows.collect()) == \
-            [(7, "2026-01-02", "t", ""), (8, "2026-01-03", "f", None)]
-        assert table.rejected.count() == 3
-        assert {(r.file_name, r.reason, r.fields[0]) for r in table.rejected.collect()} == {
-            ("a.tsv", "date", "soon"), ("a.tsv", "field_count", "2026-01-04"),
-            ("a.tsv", "field_count", "2026-01-05")}
+    table = read_tsv_table(spark, folder, CALENDAR_SCHEMA)
+    assert sorted((r.listing_id, str(r.date), r.available, r.price) for r in table.rows.collect()) == \
+        [(7, "2026-01-02", "t", ""), (8, "2026-01-03", "f", None)]
+    assert sorted((r.file_name, r.reason, r.column_name, r.fields[0])
+                  for r in table.rejected.collect()) == [
+        ("a.tsv", "field_count", None, "2026-01-04"), ("a.tsv", "field_count", None, "2026-01-05"),
+        ("a.tsv", "value", "date", "soon")]
     with pytest.raises(ValueError, match="no column reviewer"):
         read_tsv_table(spark, folder, "listing_id bigint, reviewer string")
 
@@ -120,3 +120,27 @@ def test_tsv_files_must_share_their_header(spark, scratch):
     _write_files({"a.tsv": ["id\tneighbourhood", "1\tx"], "b.tsv": ["neighbourhood\tid", "x\t1"]}, folder)
     with pytest.raises(Exception, match="header"):
         read_tsv_table(spark, folder, "id bigint, neighbourhood string").rows.collect()
+
+
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, scratch):
+    # Made-up comments with quotes, tabs and line breaks, one of them longer than several blocks.
+    rng = random.Random(3)
+    rows = [(k, rng.choice(["", None, "plain", 'a "quoted"\tword', "two\n\nlines\r\n", '"', "\n" * 9]))
+            for k in range(3000)] + [(3000, 'line "x"\n' * 4000), (3001, "last")]
+
+    def field(text):
+        if text is None:
+            return ""
+        return '"' + text.replace('"', '""') + '"' if not text or set(text) & set('\t\n\r"') else text
+
+    folder = os.path.join(scratch, "one-file")
+    _write_files({"a.tsv": ["comments\tid", *(f"{field(text)}\t{k}" for k, text in rows)]}, folder)
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        table = read_tsv_table(spark, folder, "id bigint, comments string")
+        assert table.rows.rdd.getNumPartitions() > 10
+        assert sorted(tuple(r) for r in table.rows.collect()) == sorted(rows)
+        assert table.rejected.isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
