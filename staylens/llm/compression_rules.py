@@ -112,14 +112,14 @@ def compression_rules(documents: DataFrame, id_column: str = "doc_id",
                 batch.column(0), n_words.astype(np.int64),
                 texts.count((tx.NOT_SPACE & tx.CHARACTER_STARTS)[texts.data]),
                 texts.count(symbols[texts.data]), duplicate_lines(texts).astype(np.int64),
-                repeated, failed, ratio, ~failed & (good > 0)], names=names)
+                repeated, failed, ~failed & (good > 0), ratio], names=names)
 
     kind = source.schema[0].dataType.simpleString()
     schema = (f"`{id_column}` {kind}, n_words bigint, word_chars bigint, n_symbols bigint, "
-              "n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, ratio double, "
-              "kept boolean")
+              "n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean, "
+              "ratio double")
     names = [id_column, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-             "base_failed", "ratio", "kept"]
+             "base_failed", "kept", "ratio"]
     return source.mapInArrow(judge, schema)
 
 

@@ -134,11 +134,12 @@ def drop_copies(documents: DataFrame, id_column: str = "doc_id",
     spark = documents.sparkSession
     path = os.path.join(new_work_dir(spark, "arrivals"), "documents")
     documents.write.parquet(path)
+    file, row = tx.unused_names(documents.columns, "file", "row")
     dropped = (find_copies(spark, path, id_column, text_column).where("not kept")
-               .select(F.col("file").alias("_file"), F.col("row").alias("_row")))
+               .select(F.col("file").alias(file), F.col("row").alias(row)))
     stored = spark.read.schema(documents.schema).parquet(path)
-    here = ((F.col("_metadata.file_path") == F.col("_file"))
-            & (F.col("_metadata.row_index") == F.col("_row")))
+    here = ((F.col("_metadata.file_path") == F.col(file))
+            & (F.col("_metadata.row_index") == F.col(row)))
     return stored.join(dropped, here, "left_anti")
 
 

@@ -12,7 +12,10 @@ an unversioned Apache notice.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -227,14 +230,20 @@ def detect(words: bytes, rules: list[Rule], keywords: set[bytes]) -> list[Rule]:
         return []
     rules = [r for r in rules if not present.isdisjoint(r.keywords)]
     kept: list[tuple[int, int, Rule]] = []
+    starts, reach = [], []  # kept matches by start, and the furthest end up to each
     for priority in sorted({r.priority for r in rules}, reverse=True):
         found = [(m.start(), m.end(), r) for r in rules
                  if r.priority == priority
                  for m in r.pattern.finditer(words)]
-        # Longest first: a longer match of the same priority contains the shorter.
-        for begin, end, rule in sorted(found, key=lambda f: (f[0] - f[1], f[0], f[2].label)):
-            if not any(b <= begin and end <= e for b, e, _ in kept):
+        furthest = 0  # of this priority
+        for begin, end, rule in sorted(found, key=lambda f: (f[0], -f[1], f[2].label)):
+            earlier = bisect_right(starts, begin)
+            if end > max(furthest, reach[earlier - 1] if earlier else 0):
                 kept.append((begin, end, rule))
+                furthest = end
+        kept.sort(key=itemgetter(0))
+        starts = [begin for begin, _, _ in kept]
+        reach = list(accumulate((end for _, end, _ in kept), max))
     return [rule for _, _, rule in kept]
 
 
@@ -256,10 +265,11 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id",
         split = raw.translate(_TO_WORDS).split()
         words = b" " + b" ".join(split) + b" "
         base, rest = base_places(words), detect(words, rules, keywords)
-        places = [words.count(b" ", 0, at) for at, _ in base]
+        ends = (min(base)[0], max(base)[0]) if base else ()
+        first, last = [words.count(b" ", 0, at) for at in ends] or (None, None)
         labels = {label for _, label in base}
         score = max([BASE_SCORE] * bool(base) + [r.score for r in rest], default=0.0)
-        return (len(split), len(base), min(places, default=None), max(places, default=None),
+        return (len(split), len(base), first, last,
                 ",".join(sorted(labels)), ",".join(sorted(labels | {r.label for r in rest})),
                 score)
 

@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylens.llm import text as tx
 from staylens.llm.running import running_total
 from staylens.session import shared_root
 from staylens.sources.tables import load
@@ -122,21 +123,23 @@ def mixed_documents(documents: DataFrame, mix: Mix = Mix(), id_column: str = "do
     Only the epochs and the last key of each source are joined to the documents.
     """
     planned = mix_sources(documents, mix, id_column, source_column, text_column)
+    of, full, end, times, copy = tx.unused_names(
+        documents.columns, "source", "epochs", "end", "times", "copy")
     epochs = F.when(F.col("source_size") > 0, F.least(
         F.lit(mix.max_epochs), F.floor(F.try_divide("target", "source_size")))).otherwise(0)
     partly = F.col("taken") - F.col("epochs") * F.col("size")
     ends = (planned.withColumn("epochs", epochs.cast("int"))
-            .groupBy(F.col("source").alias("_source"))
-            .agg(F.max("epochs").alias("_epochs"),
+            .groupBy(F.col("source").alias(of))
+            .agg(F.max("epochs").alias(full),
                  F.max(F.when((F.col("size") > 0) & (2 * partly >= F.col("size")), F.col("key")))
-                 .alias("_end")).checkpoint())
+                 .alias(end)).checkpoint())
     if ends.count() <= BROADCAST_SOURCES:
         ends = F.broadcast(ends)
     key = sampling_key(id_column, word_count(text_column), quality_weight(text_column), mix.seed)
-    times = F.col("_epochs") + F.coalesce((key <= F.col("_end")).cast("int"), F.lit(0))
-    return (documents.join(ends, F.col(source_column).eqNullSafe(F.col("_source")))
-            .withColumn("_times", times).where("_times > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    taken = F.col(full) + F.coalesce((key <= F.col(end)).cast("int"), F.lit(0))
+    return (documents.join(ends, F.col(source_column).eqNullSafe(F.col(of)))
+            .withColumn(times, taken).where(F.col(times) > 0)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times))))
             .select(*(documents[c] for c in documents.columns)))
 
 

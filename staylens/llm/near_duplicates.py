@@ -410,6 +410,7 @@ def drop_near_duplicates(documents: DataFrame, like: Similarity = Similarity(),
     Documents without words all stay.  Of repeated rows with the same id and the same
     shingles one stays.
     """
+    own_set, node, number = tx.unused_names(documents.columns, "set", "node", "id")
     found = near_duplicates(documents, like, id_column, text_column).where("node is not null")
     found = (found.groupBy("node", F.col(id_column).alias("id"), "component_id")
              .agg(F.count(F.lit(1)).alias("copies")))
@@ -418,24 +419,24 @@ def drop_near_duplicates(documents: DataFrame, like: Similarity = Similarity(),
     keep = (found.where(smallest).groupBy(F.col("component_id").alias("component"))
             .agg(F.min("node").alias("kept")))
     judged = (found.join(keep, F.col("component_id").eqNullSafe(F.col("component")), "left")
-              .select(F.col("node").alias("_node"), F.col("id").alias("_id"), "copies",
+              .select(F.col("node").alias(node), F.col("id").alias(number), "copies",
                       (smallest & (F.col("node") == F.col("kept"))).alias("stays")).checkpoint())
 
     def add_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, text_column):
             column = batch.column(batch.schema.get_field_index(text_column))
             nodes = [_node(s) for s in shingle_sets(tx.texts_of(column), like.words)]
-            yield batch.append_column("_set", pa.array(nodes, pa.int64()))
+            yield batch.append_column(own_set, pa.array(nodes, pa.int64()))
 
     marked = documents.mapInArrow(
-        add_node, StructType([*documents.schema, StructField("_set", LongType())]))
-    same = (F.col("_set") == F.col("_node")) & F.col(id_column).eqNullSafe(F.col("_id"))
+        add_node, StructType([*documents.schema, StructField(own_set, LongType())]))
+    same = (F.col(own_set) == F.col(node)) & F.col(id_column).eqNullSafe(F.col(number))
     kept = marked.join(judged.where("not stays"), same, "left_anti")
     repeated = judged.where("stays and copies > 1")
     if not repeated.isEmpty():
         single = kept.join(repeated, same, "left_anti")
-        kept = single.unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["_set"]))
-    return kept.drop("_set")
+        kept = single.unionByName(kept.join(repeated, same, "left_semi").dropDuplicates([own_set]))
+    return kept.drop(own_set)
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

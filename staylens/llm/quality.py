@@ -179,8 +179,9 @@ def score_documents(documents: DataFrame, model: Model, text_column: str = "text
 def drop_poor_documents(documents: DataFrame, model: Model, least: float = 0.5,
                         text_column: str = "text") -> DataFrame:
     """The documents scoring ``least`` or more, with their own columns."""
-    scored = score_documents(documents, model, text_column, "_quality")
-    return scored.where(F.col("_quality") >= least).drop("_quality")
+    [score] = tx.unused_names(documents.columns, "quality")
+    scored = score_documents(documents, model, text_column, score)
+    return scored.where(F.col(score) >= least).drop(score)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -123,7 +123,7 @@ def shard_documents(documents: DataFrame, shards: int = 8, id_column: str = "doc
     order = [F.col("id"), F.col("crc"), F.col("size")]
     return running_total(placed, "shard", "bucket", order, "one", "slot").select(
         F.col("id").alias(id_column), "size", F.col("crc").alias("text_crc32"), "shard",
-        F.col("slot").cast("int").alias("slot"))
+        "slot")
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -135,6 +135,14 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def unused_names(columns: list[str], *names: str) -> list[str]:
+    """``names`` with as many underscores before them as set them apart from all columns."""
+    taken, mark = {c.lower() for c in columns}, "_"
+    while not taken.isdisjoint((mark + name).lower() for name in names):
+        mark += "_"
+    return [mark + name for name in names]
+
+
 def tokenizer_folder() -> str:
     """The folder of tokenizer files that the environment variable TOKENIZER_DIR names."""
     if not os.environ.get("TOKENIZER_DIR"):
