@@ -184,11 +184,11 @@ def price_by_amenity(listings: DataFrame) -> DataFrame:
     """
     rows = (listings.select("id", "amenities", parse_currency("price").alias("price")).distinct()
             .where("amenities IS NOT NULL AND price IS NOT NULL"))
-    total = rows.agg(F.count(F.lit(1)).alias("listings"), F.sum("price").alias("sum"))
+    total = rows.agg(F.struct(F.count(F.lit(1)).alias("listings"), F.sum("price").alias("sum"))).scalar()
     having = (rows.select("price", F.explode(listed_amenities()).alias("amenity")).groupBy("amenity")
               .agg(F.count(F.lit(1)).alias("listings_with"), F.sum("price").alias("sum_with")))
     without = F.col("listings") - F.col("listings_with")
-    return having.crossJoin(F.broadcast(total)).select(  # the total is one row
+    return having.withColumn("listings", total["listings"]).withColumn("sum", total["sum"]).select(
         "amenity", "listings_with", (F.col("sum_with") / F.col("listings_with")).alias("avg_price_with"),
         without.alias("listings_without"),
         F.try_divide(F.col("sum") - F.col("sum_with"), without).alias("avg_price_without"))
