@@ -9,9 +9,8 @@ longitude at that latitude, which makes edges half-open and never divides by a
 horizontal edge.
 
 The tests use higher-order functions (``aggregate``, ``filter``), so they stay
-in the JVM; the join in ``operators.neighbourhoods`` first narrows the
-candidate polygons with a grid-cell equi-join so each point is tested against
-only the few polygons near it.
+in the JVM; ``operators.polygon_index`` first narrows the candidates to the
+polygons and edges that matter in the point's grid cell.
 """
 
 from __future__ import annotations
@@ -20,15 +19,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _edge_crosses(ring: Column, i: Column, x: Column, y: Column) -> Column:
-    start, end = F.get(ring, i), F.get(ring, i + 1)
-    x1, y1 = F.get(start, F.lit(0)), F.get(start, F.lit(1))
-    x2, y2 = F.get(end, F.lit(0)), F.get(end, F.lit(1))
+def edge_crosses(x1: Column, y1: Column, x2: Column, y2: Column, x: Column, y: Column) -> Column:
+    """True when the ray from (x, y) crosses the edge from (x1, y1) to (x2, y2)."""
     straddles = (y1 > y) != (y2 > y)
     edge_x = (x2 - x1) * (y - y1) / (y2 - y1) + x1
     return F.when(straddles, x < edge_x).otherwise(F.lit(False))
 
 
+def _edge_crosses(ring: Column, i: Column, x: Column, y: Column) -> Column:
+    start, end = F.get(ring, i), F.get(ring, i + 1)
+    return edge_crosses(F.get(start, F.lit(0)), F.get(start, F.lit(1)),
+                        F.get(end, F.lit(0)), F.get(end, F.lit(1)), x, y)
+
+
 def ring_crossings(ring: Column, x: Column, y: Column) -> Column:
     """Number of ring edges the ray from (x, y) crosses."""
     edges = F.sequence(F.lit(0), F.size(ring) - 2)
@@ -48,19 +51,6 @@ def any_polygon_contains(polygons: Column, x: Column, y: Column) -> Column:
     return F.exists(polygons, lambda rings: F.coalesce(polygon_contains(rings, x, y), F.lit(False)))
 
 
-def ring_positions(rings: Column) -> Column:
-    """All positions of all rings of a polygon, flattened."""
-    return F.flatten(rings)
-
-
-def bounding_box(rings: Column) -> list[Column]:
-    """[min_x, min_y, max_x, max_y] of a polygon."""
-    positions = ring_positions(rings)
-    xs = F.transform(positions, lambda p: F.get(p, F.lit(0)))
-    ys = F.transform(positions, lambda p: F.get(p, F.lit(1)))
-    return [F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys)]
-
-
 def grid_cell(value: Column, cell_size: float) -> Column:
     """Index of the grid cell holding a coordinate (NULL stays NULL)."""
     return F.floor(value / F.lit(cell_size)).cast("bigint")

@@ -2,14 +2,13 @@
 neighbourhood polygons by their coordinates.
 
 Placing points in polygons is a theta join.  Instead of a nested-loop join of
-every listing with every polygon, each polygon is listed under the grid cells
-its bounding box touches and each listing computes its own cell; an
+every listing with every polygon, polygons are indexed by grid cell
+(``operators.polygon_index``) and each listing computes its own cell; an
 equi-join on the cell finds the few candidates, and the exact ray-casting test
-(``functions.geometry``) runs only on those.  The cell table has one row per
-(cell, neighbourhood) and is broadcast only when its rows and polygon
-positions are checked to be under the bounds below; otherwise it is shuffled
-on the cell key, and adaptive execution splits a cell that holds a large
-share of listings.
+runs only on the edges near the listing.  The index has one row per (cell,
+neighbourhood) and is broadcast only when its rows and edges are checked to be
+under the bounds below; otherwise it is shuffled on the cell key, and adaptive
+execution splits a cell that holds a large share of listings.
 """
 
 from __future__ import annotations
@@ -17,14 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.geometry import any_polygon_contains, bounding_box, grid_cell
+from staylens.functions.geometry import any_polygon_contains, grid_cell
 from staylens.functions.money import parse_currency, strip_space
+from staylens.operators.polygon_index import index_polygons, indexed_polygon_contains
+from staylens.session import shared_root
 
 DEFAULT_CELL_SIZE = 0.1  # degrees
-# Broadcast bounds for polygon tables: rows, and positions summed over rows
-# (16 bytes each, so 4M positions is about 64 MB before compression).
+# Broadcast bounds for polygon tables: rows, and positions or edges summed over rows
+# (up to 56 bytes each, so 1M are about 56 MB before compression).
 MAX_BROADCAST_ROWS = 2_000_000
-MAX_BROADCAST_POSITIONS = 4_000_000
+MAX_BROADCAST_POSITIONS = 1_000_000
 
 
 def listings_with_neighbourhood(listings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -41,36 +42,10 @@ def amenity_sets_by_neighbourhood(listings: DataFrame, labels: DataFrame) -> Dat
     return joined.groupBy("neighbourhood").agg(F.countDistinct("amenities").alias("amenity_sets"))
 
 
-def neighbourhood_cells(shapes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
-    """One row per (cell, neighbourhood) with all polygons of that neighbourhood.
-
-    ``shapes`` is the output of ``sources.geojson.parse_shapes``.
-    """
-    min_x, min_y, max_x, max_y = bounding_box(F.col("rings"))
-    parts = shapes.select(
-        "neighbourhood", "rings",
-        grid_cell(min_x, cell_size).alias("x0"), grid_cell(max_x, cell_size).alias("x1"),
-        grid_cell(min_y, cell_size).alias("y0"), grid_cell(max_y, cell_size).alias("y1"))
-    polygons = shapes.groupBy("neighbourhood").agg(F.collect_list("rings").alias("polygons"))
-    cells = (parts.select("neighbourhood",
-                          F.explode(F.sequence("x0", "x1")).alias("cell_x"), "y0", "y1")
-             .select("neighbourhood", "cell_x", F.explode(F.sequence("y0", "y1")).alias("cell_y"))
-             .distinct())
-    return cells.join(polygons, "neighbourhood")
-
-
-def _positions(polygons: DataFrame) -> DataFrame:
-    """Adds the number of positions over all polygons of each row."""
-    return polygons.withColumn("_positions", F.aggregate(
-        F.col("polygons"), F.lit(0).cast("bigint"),
-        lambda acc, rings: acc + F.size(F.flatten(rings)).cast("bigint")))
-
-
-def sized_for_broadcast(polygons: DataFrame) -> DataFrame:
-    """Mark a polygon table for broadcast only when its rows and positions are checked
-    to be under the bounds; otherwise leave the join to shuffle on its key."""
-    stats = _positions(polygons).agg(F.count(F.lit(1)).alias("rows"),
-                                     F.sum("_positions").alias("positions")).first()
+def sized_for_broadcast(polygons: DataFrame, positions: Column) -> DataFrame:
+    """Mark a polygon table for broadcast only when its rows and their ``positions`` are
+    checked to be under the bounds; otherwise leave the join to shuffle on its key."""
+    stats = polygons.agg(F.count(F.lit(1)).alias("rows"), F.sum(positions).alias("positions")).first()
     small = stats["rows"] <= MAX_BROADCAST_ROWS and (stats["positions"] or 0) <= MAX_BROADCAST_POSITIONS
     return F.broadcast(polygons) if small else polygons
 
@@ -82,11 +57,13 @@ def place_points(points: DataFrame, shapes: DataFrame,
     A point inside no polygon, or with NULL coordinates, keeps one row with a
     NULL neighbourhood; overlapping neighbourhoods give one row each.
     """
-    cells = sized_for_broadcast(neighbourhood_cells(shapes, cell_size))
+    shared_root(points.sparkSession)
+    cells = sized_for_broadcast(index_polygons(shapes, cell_size).checkpoint(), F.col("edges"))
     keyed = points.select("*", grid_cell(F.col("longitude"), cell_size).alias("_cx"),
                           grid_cell(F.col("latitude"), cell_size).alias("_cy"))
     condition = ((keyed["_cx"] == cells["cell_x"]) & (keyed["_cy"] == cells["cell_y"])
-                 & any_polygon_contains(cells["polygons"], keyed["longitude"], keyed["latitude"]))
+                 & indexed_polygon_contains(cells["polygons"], keyed["longitude"],
+                                            keyed["latitude"], cell_size))
     joined = keyed.join(cells, condition, "left")
     return joined.select(*points.columns, "neighbourhood")
 
@@ -126,7 +103,9 @@ def neighbourhood_label_check(listings: DataFrame, labels: DataFrame, shapes: Da
     pairs = (labels.select("id", F.col("neighbourhood").alias("label")).distinct()
              .join(positions, "id", "inner"))
     polygons = sized_for_broadcast(
-        shapes.groupBy("neighbourhood").agg(F.collect_list("rings").alias("polygons")))
+        shapes.groupBy("neighbourhood").agg(F.collect_list("rings").alias("polygons")),
+        F.aggregate("polygons", F.lit(0).cast("bigint"),
+                    lambda total, rings: total + F.size(F.flatten(rings))))
     joined = pairs.join(polygons, pairs["label"] == polygons["neighbourhood"], "left")
     inside = F.coalesce(any_polygon_contains(F.col("polygons"), F.col("longitude"),
                                              F.col("latitude")), F.lit(False))

@@ -16,12 +16,14 @@ from staylens.streaming import counts
 
 def run_booked_nights(spark: SparkSession, source: str, folder: str,
                       max_files_per_trigger: int | None = None,
-                      state_partitions: int | None = None) -> DataFrame:
+                      state_partitions: int | None = None,
+                      snapshot_every: int = counts.SNAPSHOT_EVERY) -> DataFrame:
     """Count booked nights of the calendar files under ``source`` until caught up."""
     stream = counts.parquet_stream(spark, source, max_files_per_trigger)
     query = counts.start_counts(counts.booked_night_counts(stream),
                                 os.path.join(folder, "checkpoint"), os.path.join(folder, "result"),
-                                state_partitions=state_partitions)
+                                state_partitions=state_partitions, value="booked_nights",
+                                snapshot_every=snapshot_every)
     query.awaitTermination()
     return counts.latest_counts(spark, os.path.join(folder, "result"), ["listing_id"],
                                 "booked_nights")
@@ -29,12 +31,14 @@ def run_booked_nights(spark: SparkSession, source: str, folder: str,
 
 def run_review_counts(spark: SparkSession, source: str, listings: DataFrame, folder: str,
                       max_files_per_trigger: int | None = None,
-                      state_partitions: int | None = None) -> DataFrame:
+                      state_partitions: int | None = None,
+                      snapshot_every: int = counts.SNAPSHOT_EVERY) -> DataFrame:
     """Count reviews per city and guest of the review files under ``source`` until caught up."""
     stream = counts.parquet_stream(spark, source, max_files_per_trigger)
     query = counts.start_counts(counts.review_counts(stream, listings),
                                 os.path.join(folder, "checkpoint"), os.path.join(folder, "result"),
-                                state_partitions=state_partitions)
+                                state_partitions=state_partitions, value="num_reviews",
+                                snapshot_every=snapshot_every)
     query.awaitTermination()
     return counts.latest_counts(spark, os.path.join(folder, "result"),
                                 ["city", "reviewer_id", "reviewer_name"], "num_reviews")

@@ -1,11 +1,14 @@
 """Polygon placement against a brute-force ray-casting check."""
 
 import json
+import math
+import random
 
 import pytest
 
 from staylens.operators.neighbourhoods import (neighbourhood_label_check, neighbourhood_match,
                                                neighbourhood_price_summary)
+from staylens.operators.polygon_index import index_polygons
 from staylens.sources.geojson import parse_shapes
 from staylens.sources.tables import LISTINGS, NEIGHBOURHOOD_SHAPES, NEIGHBOURHOODS, load
 from tests.compare import assert_same_rows
@@ -193,6 +196,52 @@ def test_match_without_broadcast(spark, monkeypatch):
     assert_same_rows(shuffled.collect(), broadcast.collect())
 
 
+def _jagged(rng, points, radius, centre=(0.0, 0.0)):
+    """A star-shaped ring with random radii, so that edges turn back and forth."""
+    ring = []
+    for k in range(points):
+        angle, r = 2 * math.pi * k / points, radius * rng.uniform(0.6, 1.0)
+        ring.append([centre[0] + r * math.cos(angle), centre[1] + r * math.sin(angle)])
+    return ring + ring[:1]
+
+
+def test_detailed_polygons_against_brute_force(spark):
+    """Crowded cells, holes, repeated rows, and points on corners and cell borders."""
+    rng = random.Random(5)
+    comb = [[x / 50, 2.9 if x % 2 else 0.05] for x in range(200)] + [[3.98, 0.0], [0.0, 0.0], [0.0, 0.05]]
+    texts = {
+        "coast": [_jagged(rng, 3000, 3.0), _jagged(rng, 400, 1.0, (0.1, -0.2))],
+        "comb": [comb],
+        "slanted": [[[-2, -2], [2, -2.5], [2.5, 2], [-1, 1.5], [-2, -2]]],
+        "boxes": [[[-1, -1], [1, -1], [1, 1], [-1, 1], [-1, -1]]],
+    }
+    rows = [(name, None, json.dumps({"type": "Polygon", "coordinates": rings}))
+            for name, rings in texts.items()]
+    corners = [p for rings in texts.values() for ring in rings for p in rng.sample(ring, min(len(ring), 40))]
+    borders = [(x / 2, y / 2) for x in range(-7, 8) for y in range(-7, 8)]
+    spots = [(rng.uniform(-3.2, 4.2), rng.uniform(-3.2, 3.2)) for _ in range(1500)]
+    points = [(i, float(x), float(y)) for i, (x, y) in enumerate([*corners, *borders, *spots])]
+    expected = []
+    for i, x, y in points:
+        names = [name for name, _, text in rows if _contains(text, x, y)]
+        expected += [(i, x, y, name) for name in names or [None]]
+    listings = spark.createDataFrame(points, "id bigint, longitude double, latitude double")
+    shapes = parse_shapes(_shape_rows(spark, rows + rows[:1]))
+    for cell_size in (0.5, 5.0):
+        assert_same_rows(neighbourhood_match(listings, shapes, cell_size).collect(), expected)
+
+
+def test_large_polygon_is_not_copied_to_each_cell(spark):
+    """Ten thousand edges over ten thousand cells: cells hold a few edges each, not all."""
+    ring = _jagged(random.Random(6), 10_000, 5.0)
+    shapes = parse_shapes(_shape_rows(spark, [
+        ("country", None, json.dumps({"type": "Polygon", "coordinates": [ring]}))]))
+    cells = index_polygons(shapes, 0.1)
+    size = cells.selectExpr("count(*) AS cells", "sum(edges) AS edges").first()
+    assert 4_000 < size.cells <= 10_201
+    assert size.edges < 20 * (size.cells + len(ring))
+
+
 def test_neighbourhood_without_polygons_keeps_its_row(spark):
     stored = spark.createDataFrame(
         [("Empty", None, '{"type": "MultiPolygon", "coordinates": []}')],

@@ -9,6 +9,7 @@ from staylens.operators.calendar import booked_nights_per_listing
 from staylens.operators.guests import review_counts_by_city
 from staylens.plans.streams import run_booked_nights, run_review_counts
 from staylens.sources.tables import CALENDAR, LISTINGS, REVIEWS, load
+from staylens.streaming.counts import SNAPSHOTS
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
@@ -59,6 +60,31 @@ def test_booked_nights_resume_after_stop_and_replay(spark, scratch):
     assert_same_rows(final.collect(), booked_nights_per_listing(calendar).collect())
 
 
+def test_snapshots_replace_earlier_batches(spark, scratch):
+    """Reading takes the newest complete snapshot and later batches; a replay changes nothing."""
+    calendar = load(spark, sf_dir("odd"), CALENDAR)
+    work = os.path.join(scratch, "stream-snapshots")
+    parts = _split(calendar, os.path.join(work, "staged"), 6)
+    incoming, job = os.path.join(work, "incoming"), os.path.join(work, "job")
+    result = os.path.join(job, "result")
+    _move_in(parts[:5], incoming)
+    run_booked_nights(spark, incoming, job, max_files_per_trigger=1, snapshot_every=2)
+    stored = os.listdir(os.path.join(result, SNAPSHOTS))
+    assert sorted(name.split("-")[0] for name in stored) == ["through=1", "through=3"]
+
+    # A snapshot that was cut off (made up here, without the mark of a complete write) is not read.
+    os.makedirs(os.path.join(result, SNAPSHOTS, "through=4-cut-off"))
+    commits = os.path.join(job, "checkpoint", "commits")
+    for name in ("4", ".4.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    _move_in(parts[5:], incoming)
+    final = run_booked_nights(spark, incoming, job, max_files_per_trigger=1, snapshot_every=2)
+    assert_same_rows(final.collect(), booked_nights_per_listing(calendar).collect())
+    read = {part for path in final.inputFiles() for part in path.split("/") if "=" in part}
+    assert {name.split("-")[0] for name in read} == {"through=3", "batch_id=4", "batch_id=5"}
+
+
 def test_review_counts_resume(spark, scratch):
     base = sf_dir("odd")
     reviews, listings = load(spark, base, REVIEWS), load(spark, base, LISTINGS)
