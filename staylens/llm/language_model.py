@@ -5,14 +5,15 @@ worker can hold.  A Bloom filter keeps them in a few bits each, at the price of
 errors:
 
 1. A count is rounded to a level: 1, 2, 3, ... for once, twice, four times the least count
-   kept.  A sequence is put into the filter once for each level up to its own, so that a reader
-   probes level after level until one is missing.
-2. The least count kept is a fixed share of all words.  Levels then add up to at most one over
-   that share, for any corpus, which bounds the filter that is broadcast.  In a corpus of
-   less than one over that share of words, everything is kept.
-3. Filters are built one length at a time.  A sequence can only be frequent if the two shorter
-   ones in it are, so others are neither counted nor probed.  That saves most of the work on a
-   large corpus and most of the errors.
+   in the filter.  A sequence is put into the filter once for each level up to its own, so that
+   a reader probes level after level until one is missing.
+2. Sequences that make up a fixed share of all words are frequent.  Their levels add up to at
+   most one over that share, for any corpus, so their filters are small and are broadcast.
+   They are built one length at a time: a sequence can only be frequent if the two shorter ones in
+   it are, so others aren't counted here.
+3. All other sequences, down to those seen once, are in a filter that grows with the corpus.  It is
+   cut into parts by key.  No worker reads it whole: texts are scored in slices, and each slice
+   sends its keys to the parts and gets their levels back.
 4. Probabilities of a word after two, one and no words are mixed by how often its context
    was seen (Dirichlet smoothing): an unseen context leaves all to the shorter one.
 
@@ -39,7 +40,7 @@ from staylens.session import new_work_dir
 from staylens.sources.tables import load
 
 WORDS = 3  # length of the longest sequences
-LEAST_SHARE = 1e-7  # least count of a sequence in a filter, as a share of all words
+LEAST_SHARE = 1e-5  # least count of a frequent sequence, as a share of all words
 COMMON_SHARE = 1e-6  # least count of a word whose exact count is broadcast
 PROBES = 6  # bits of each level; one in 2**6 unseen sequences looks seen once
 PART_LEVELS = 1 << 20  # levels in a part of a filter, about; a part is built by one task
@@ -113,16 +114,19 @@ class Filter(NamedTuple):
         return self.bits[part, bit >> 3] >> (bit & 7) & 1 == 1
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Middle of the counts that a key's level stands for."""
-        level = self.levels(keys)
-        return np.where(level > 0, self.least * 1.5 * 2.0 ** (level - 1) - 0.5, 0.0)
+        return _middle(self.levels(keys), self.least)
+
+
+def _middle(level: np.ndarray, least: int) -> np.ndarray:
+    """Middle of the counts that a level stands for."""
+    return np.where(level > 0, least * 1.5 * 2.0 ** (level - 1.0) - 0.5, 0.0)
 
 
 def _places(keys: np.ndarray, level: int, probe: int, parts: int, size: int
             ) -> tuple[np.ndarray, np.ndarray]:
     """Part of each key, and the bit in it for a level and probe."""
     mixed = tx.mix(keys + np.uint64(256 * level + probe))
-    return _part(keys, parts), (mixed % np.uint64(size * 8)).astype(np.int64)
+    return _part(keys, parts), _part(mixed, size * 8)
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -130,13 +134,72 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def _fill(keys: np.ndarray, levels: np.ndarray, size: int, probes: int) -> bytes:
+    """A part of a filter with all levels up to each key's own."""
+    bits = np.zeros(size * 8, bool)
+    for level in range(1, int(levels.max()) + 1):
+        keys, levels = keys[levels >= level], levels[levels >= level]
+        for probe in range(probes):
+            bits[_places(keys, level, probe, 1, size)[1]] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _part_size(levels: float, probes: int) -> int:
+    """Bytes of a part, so that about half of its bits are set."""
+    return int(levels * probes / math.log(2) * 1.02) // 8 + 8
+
+
 class Model(NamedTuple):
-    filters: list[Filter]  # for sequences of 1, 2, ... WORDS tokens
+    filters: list[Filter]  # for frequent sequences of 1, 2, ... WORDS tokens
+    rest: str  # folder with the parts of the filter for all others
+    parts: int  # parts for each length
+    probes: int
     tokens: int
     distinct: int
     common: np.ndarray  # keys of common words, sorted
     common_counts: np.ndarray
-    unlisted: float  # mean count of a word that is in no filter
+
+
+def _pack(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps, first bytes first, so that the many zero bytes compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(rows: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(
+        np.cumsum(np.frombuffer(row, np.uint8).reshape(8, -1).T.copy().view(np.uint64),
+                  dtype=np.uint64) for row in rows.to_pylist())])
+
+
+def _short(keys: np.ndarray, parts: int) -> np.ndarray:
+    """32 bits that tell apart the keys of a part, in the same order.
+
+    About one key in a thousand shares them with another, far fewer than a filter mistakes.
+    """
+    low, half, parts = np.uint64(2 ** 32 - 1), np.uint64(32), np.uint64(parts)
+    return ((keys >> half) * parts + ((keys & low) * parts >> half)) & low
+
+
+def _ranges(keys: np.ndarray, parts: int) -> list[tuple[int, slice]]:
+    """Each part that sorted keys fall into, and where its keys are."""
+    part = _part(keys, parts)
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+    return [(int(part[a]), slice(a, b)) for a, b in zip(cuts, cuts[1:])]
+
+
+def _packed(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
+        (pa.int64(), pa.binary(), pa.binary()))], names=["part", "steps", "counts"])
+
+
+def _merge(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of packed rows, and their total counts."""
+    keys = _unpack(rows["steps"])
+    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -152,7 +215,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _count_sequences(texts: DataFrame, length: int, shorter: Filter, parts: int) -> DataFrame:
-    """``key`` and ``n`` of the sequences of a length that occur often enough for a filter.
+    """``key`` and ``n`` of the frequent sequences of a length.
 
     Only those are counted whose shorter parts pass the filter before.  Each slice of texts sends
     its sorted keys and counts in packed form, one row for each of ``parts`` key ranges.
@@ -167,27 +230,41 @@ def _count_sequences(texts: DataFrame, length: int, shorter: Filter, parts: int)
             # What ends at an earlier start mark is always there.
             before = np.append(True, frequent[:-1]) | ~found.is_token
             keys, counts = np.unique(found.keys(length)[frequent & before], return_counts=True)
-            part = _part(keys, parts)
-            cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
-            rows = [(int(part[a]), np.diff(keys[a:b], prepend=np.uint64(0)).tobytes(),
-                     counts[a:b].astype(np.int32).tobytes()) for a, b in zip(cuts, cuts[1:])]
-            yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
-                (pa.int64(), pa.binary(), pa.binary()))], names=["part", "steps", "counts"])
+            yield _packed([(part, _pack(keys[at]), counts[at].astype(np.int32).tobytes())
+                           for part, at in _ranges(keys, parts)])
 
     def merge(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.cumsum(np.frombuffer(row, np.uint64), dtype=np.uint64)
-                               for row in rows["steps"].to_pylist()])
-        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32)
-        order = np.argsort(keys)
-        keys = keys[order]
-        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        n = np.add.reduceat(counts[order], first, dtype=np.int64)
-        return pa.table({"key": keys[first][n >= least].view(np.int64), "n": n[n >= least]})
+        keys, n = _merge(rows)
+        return pa.table({"key": keys[n >= least].view(np.int64), "n": n[n >= least]})
 
     return (texts.mapInArrow(run, "part bigint, steps binary, counts binary").groupBy("part")
             .applyInArrow(merge, "key bigint, n bigint"))
 
 
+def _filter_rest(texts: DataFrame, filters: list[Filter], parts: int, probes: int) -> DataFrame:
+    """``part`` and ``bits`` of a filter for all sequences that are in none of ``filters``."""
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.slices(batches, "text", SLICE_BYTES):
+            found = token_sequences(tx.texts_of(batch.column(0)))
+            for number, frequent in enumerate(shared.value):
+                keys, counts = np.unique(found.keys(number + 1), return_counts=True)
+                rest = ~frequent.holds(keys)
+                keys, counts = keys[rest], counts[rest].astype(np.int32)
+                yield _packed([(number * parts + part, _pack(_short(keys[at], parts)), counts[at].tobytes())
+                               for part, at in _ranges(keys, parts)])
+
+    def build(rows: pa.Table) -> pa.Table:
+        keys, n = _merge(rows)
+        levels = np.frexp(n)[1]  # bits of each count
+        bits = _fill(keys << np.uint64(32), levels, _part_size(levels.sum(), probes), probes)
+        return pa.table({"part": rows["part"][:1], "bits": pa.array([bits])})
+
+    return (texts.mapInArrow(run, "part bigint, steps binary, counts binary").groupBy("part")
+            .applyInArrow(build, "part bigint, bits binary"))
+
+
 def build_filter(counts: DataFrame, least: int, probes: int = PROBES) -> Filter:
     """Put the level of every ``key`` whose count ``n`` is at least ``least`` into a filter.
 
@@ -199,17 +276,11 @@ def build_filter(counts: DataFrame, least: int, probes: int = PROBES) -> Filter:
     if not total:
         return Filter(np.zeros((0, 1), np.uint8), least, probes)
     parts = total // PART_LEVELS + 1
-    size = int(total / parts * probes / math.log(2) * 1.02) // 8 + 8
+    size = _part_size(total / parts, probes)
 
     def build(group: pa.Table) -> pa.Table:
-        keys = group["key"].to_numpy().view(np.uint64)
-        levels, bits = group["level"].to_numpy(), np.zeros(size * 8, bool)
-        for level in range(1, int(levels.max()) + 1):
-            keys, levels = keys[levels >= level], levels[levels >= level]
-            for probe in range(probes):
-                bits[_places(keys, level, probe, parts, size)[1]] = True
-        return pa.table({"part": group["part"][:1],
-                         "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+        bits = _fill(group["key"].to_numpy().view(np.uint64), group["level"].to_numpy(), size, probes)
+        return pa.table({"part": group["part"][:1], "bits": pa.array([bits])})
 
     part = F.shiftright(F.shiftrightunsigned("key", 32) * parts, 32)
     built = (counts.withColumn("part", part).groupBy("part")
@@ -224,8 +295,9 @@ def train(texts: DataFrame, text_column: str = "text", least_share: float = LEAS
           common_share: float = COMMON_SHARE, probes: int = PROBES) -> tuple[Model, DataFrame]:
     """Count the sequences of all texts; returns the model and the exact counts of single words.
 
-    The filters hold at most ``WORDS / least_share`` levels of ``probes / ln 2`` bits each, and
-    the common words are at most ``1 / common_share``.
+    All sequences are counted.  The frequent ones, at least ``least_share`` of all words, are at
+    most ``WORDS / least_share`` levels, and the common words are at most ``1 / common_share``; only
+    these are broadcast.  Another level takes ``probes / ln 2`` bits in the work folder.
     A null text is an empty one; without any texts, every word is unseen.
     """
     spark, work = texts.sparkSession, new_work_dir(texts.sparkSession, "language-model")
@@ -241,15 +313,18 @@ def train(texts: DataFrame, text_column: str = "text", least_share: float = LEAS
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
                      F.count(F.lit(1)).alias("distinct")).first()
     least = max(1, math.ceil(size["tokens"] * least_share))
-    filters = [build_filter(singles, least, probes)]
+    parts = size["tokens"] // PART_TOKENS + 1
+    # A sequence that wrongly looks frequent costs more than one that wrongly looks seen.
+    filters = [build_filter(singles, least, 2 * probes)]
     for length in range(2, WORDS + 1):
-        counts = _count_sequences(texts, length, filters[-1], size["tokens"] // PART_TOKENS + 1)
-        filters.append(build_filter(stored(counts, str(length)), least, probes))
+        counts = _count_sequences(texts, length, filters[-1], parts)
+        filters.append(build_filter(stored(counts, str(length)), least, 2 * probes))
+    rest = os.path.join(work, "rest")
+    _filter_rest(texts, filters, parts, probes).write.parquet(rest)
 
-    rare = words.where(F.col("n") < least).agg(F.avg("n")).first()[0] or 0.0
     common = words.where(F.col("n") >= size["tokens"] * common_share).toArrow().sort_by("key")
-    return Model(filters, size["tokens"], size["distinct"], common["key"].to_numpy(),
-                 common["n"].to_numpy(), rare), words
+    return Model(filters, rest, parts, probes, size["tokens"], size["distinct"],
+                 common["key"].to_numpy(), common["n"].to_numpy()), words
 
 
 def _share(counts, model: Model):
@@ -257,24 +332,78 @@ def _share(counts, model: Model):
     return (counts + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
 
 
-def log_probabilities(found: Sequences, words: np.ndarray, word: np.ndarray, model: Model
-                      ) -> np.ndarray:
+def log_probabilities(found: Sequences, words: np.ndarray, word: np.ndarray, model: Model,
+                      levels: np.ndarray) -> np.ndarray:
     """log10 of the probability of each token after the ones before it.
 
     ``words`` are the distinct keys of single tokens, ``word`` the number of each end's.
+    ``levels`` are those of the distinct sequences that aren't frequent, by length and key.
     Ends that are no tokens have a value without meaning.
     """
-    seen = model.filters[0].counts(words)[word]
-    chance = _share(np.where(seen > 0, seen, model.unlisted), model)
-    for length in range(2, WORDS + 1):
+    seen = chance = np.zeros(0)
+    for length, frequent in enumerate(model.filters, 1):
+        keys, key = (words, word) if length == 1 else np.unique(found.keys(length), return_inverse=True)
+        counts = frequent.counts(keys)
+        rest = np.flatnonzero(counts == 0)
+        counts[rest], levels = _middle(levels[:len(rest)], 1), levels[len(rest):]
+        if length == 1:
+            seen = counts[key]
+            chance = _share(seen, model)
+            continue
         context = np.append(0.0, seen[:-1])
-        known = np.flatnonzero((seen > 0) & ((context > 0) | ~found.is_token))
-        seen = np.zeros(len(seen))
-        seen[known] = model.filters[length - 1].counts(found.keys(length)[known])
+        seen = np.where((seen > 0) & ((context > 0) | ~found.is_token), counts[key], 0.0)
         chance = (np.minimum(seen, context) + CONTEXT_WEIGHT * chance) / (context + CONTEXT_WEIGHT)
     return np.log10(chance)
 
 
+def _look_up(texts: DataFrame, model: Model) -> DataFrame:
+    """Levels of the sequences that aren't frequent, one byte each, by ``part`` of the filter.
+
+    A run of rows of a ``slice`` that one task reads is looked up at once; ``first`` is its first row.
+    """
+    filters = texts.sparkSession.sparkContext.broadcast(model.filters)
+    parts, probes = model.parts, model.probes
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number, row = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            cuts = np.flatnonzero((np.diff(number) != 0) | (np.diff(row) != 1)) + 1
+            for begin, end in zip([0, *cuts], [*cuts, len(row)]):
+                found = token_sequences(tx.texts_of(batch.column(2).slice(begin, end - begin)))
+                packed = [(0, b"")]  # tells of the run if all its sequences are frequent
+                for length, frequent in enumerate(filters.value):
+                    keys = np.sort(found.keys(length + 1))
+                    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+                    keys = keys[~frequent.holds(keys)]
+                    packed += [(length * parts + part, _pack(_short(keys[at], parts)))
+                               for part, at in _ranges(keys, parts)]
+                yield pa.record_batch([
+                    np.full(len(packed), number[begin]), np.full(len(packed), row[begin]),
+                    pa.array([part for part, _ in packed], pa.int64()),
+                    pa.array([steps for _, steps in packed], pa.binary())],
+                    names=["slice", "first", "part", "steps"])
+
+    def answer(rows: pa.Table, built: pa.Table) -> pa.Table:
+        found = np.zeros(0, np.uint8)
+        if rows.num_rows and built.num_rows:
+            bits = np.frombuffer(built["bits"][0].as_py(), np.uint8)
+            built, keys = Filter(bits[None], 1, probes), _unpack(rows["steps"]) << np.uint64(32)
+            # Short runs of keys stay in the processor's cache.
+            found = np.concatenate([built.levels(keys[at:at + 2 ** 15])
+                                    for at in range(0, len(keys) + 1, 2 ** 15)])
+        elif rows.num_rows:
+            found = np.zeros(len(_unpack(rows["steps"])))
+        ends = np.cumsum([len(steps) // 8 for steps in rows["steps"].to_pylist()], dtype=np.int64)
+        return rows.drop_columns("steps").append_column("levels", pa.array(
+            [part.tobytes() for part in np.split(found.astype(np.uint8), ends)[:-1]], pa.binary()))
+
+    rest = texts.sparkSession.read.schema("part bigint, bits binary").parquet(model.rest)
+    return (texts.select("slice", "row", "text")
+            .mapInArrow(send, "slice bigint, first bigint, part bigint, steps binary").groupBy("part")
+            .cogroup(rest.groupBy("part"))
+            .applyInArrow(answer, "slice bigint, first bigint, part bigint, levels binary"))
+
+
 def score_documents(documents: DataFrame, model: Model, words: DataFrame,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every whole text with the results of ``train``; one output row for each input row.
@@ -288,38 +417,56 @@ def score_documents(documents: DataFrame, model: Model, words: DataFrame,
     spark = documents.sparkSession
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    shared = spark.sparkContext.broadcast(model)
+    shared, work = spark.sparkContext.broadcast(model), new_work_dir(spark, "language-scores")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(os.path.join(work, name))
+        return spark.read.schema(rows.schema).parquet(os.path.join(work, name))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, "text", SLICE_BYTES):
-            found = token_sequences(tx.texts_of(batch.column(1)))
             rows = batch.num_rows
-            words, word = np.unique(found.keys(1), return_inverse=True)
-            scores = log_probabilities(found, words, word, model)[found.is_token]
-            text, word, words = found.text[found.is_token], word[found.is_token], words.view(np.int64)
-
-            at = np.searchsorted(model.common, words)
-            common = np.append(model.common, 0)[at] == words
-            base = np.log10(_share(np.append(model.common_counts, 0)[at], model))
-            listed = common[word]
-            # The other words of each text, to be looked up by a join.
-            pairs, times = np.unique(text[~listed] * len(words) + word[~listed], return_counts=True)
-            ends = np.searchsorted(pairs, np.arange(rows + 1) * len(words)).astype(np.int32)
-            yield pa.record_batch([
-                batch.column(0), np.full(rows, secrets.randbits(63)), np.arange(rows),
-                np.bincount(text, minlength=rows), np.bincount(text[listed], minlength=rows),
-                np.bincount(text, np.where(listed, base[word], 0), minlength=rows),
-                np.bincount(text, scores, minlength=rows),
-                pa.ListArray.from_arrays(ends, words[pairs % len(words)]),
-                pa.ListArray.from_arrays(ends, times)],
-                names=["id", "slice", "row", "n_tokens", "n_known", "base", "score", "rare", "times"])
-
-    schema = (f"id {kind}, slice bigint, row bigint, n_tokens bigint, n_known bigint, base double, "
-              "score double, rare array<bigint>, times array<bigint>")
-    path = os.path.join(new_work_dir(spark, "language-scores"), "rows")
-    source.mapInArrow(run, schema).write.parquet(path)
-    rows = spark.read.schema(schema).parquet(path)
+            yield pa.record_batch([np.full(rows, secrets.randbits(63)), np.arange(rows), *batch.columns],
+                                  names=["slice", "row", "id", "text"])
+
+    def score(texts: pa.Table, levels: pa.Table) -> pa.Table:
+        texts, levels = texts.sort_by("row").combine_chunks(), levels.sort_by([
+            ("first", "ascending"), ("part", "ascending")])
+        firsts, starts = np.unique(levels["first"].to_numpy(), return_index=True)
+        return pa.concat_tables(
+            score_run(texts.slice(row, end - row), np.frombuffer(
+                b"".join(levels["levels"].slice(a, b - a).to_pylist()), np.uint8))
+            for row, end, a, b in zip(firsts, [*firsts[1:], texts.num_rows],
+                                      starts, [*starts[1:], levels.num_rows]))
+
+    def score_run(texts: pa.Table, levels: np.ndarray) -> pa.Table:
+        model, rows = shared.value, texts.num_rows
+        found = token_sequences(tx.texts_of(texts["text"].combine_chunks()))
+        words, word = np.unique(found.keys(1), return_inverse=True)
+        scores = log_probabilities(found, words, word, model, levels)[found.is_token]
+        text, word, words = found.text[found.is_token], word[found.is_token], words.view(np.int64)
+
+        at = np.searchsorted(model.common, words)
+        common = np.append(model.common, 0)[at] == words
+        base = np.log10(_share(np.append(model.common_counts, 0)[at], model))
+        listed = common[word]
+        # The other words of each text, to be looked up by a join.
+        pairs, times = np.unique(text[~listed] * len(words) + word[~listed], return_counts=True)
+        ends = np.searchsorted(pairs, np.arange(rows + 1) * len(words)).astype(np.int32)
+        return pa.table({
+            "id": texts["id"], "slice": texts["slice"], "row": texts["row"],
+            "n_tokens": np.bincount(text, minlength=rows),
+            "n_known": np.bincount(text[listed], minlength=rows),
+            "base": np.bincount(text, np.where(listed, base[word], 0), minlength=rows),
+            "score": np.bincount(text, scores, minlength=rows),
+            "rare": pa.ListArray.from_arrays(ends, words[pairs % len(words)]),
+            "times": pa.ListArray.from_arrays(ends, times)})
+
+    texts = stored(source.mapInArrow(cut, f"slice bigint, row bigint, id {kind}, text string"), "texts")
+    levels = stored(_look_up(texts, model), "levels")
+    rows = stored(texts.groupBy("slice").cogroup(levels.groupBy("slice")).applyInArrow(score, (
+        f"id {kind}, slice bigint, row bigint, n_tokens bigint, n_known bigint, base double, "
+        "score double, rare array<bigint>, times array<bigint>")), "rows")
 
     count = F.coalesce("n", F.lit(0))
     looked_up = (rows.select("slice", "row", F.explode(F.arrays_zip("rare", "times")).alias("word"))

@@ -34,12 +34,11 @@ def plain_scores(texts, training, least):
     counts = [sequences(training, n) for n in range(1, lm.WORDS + 1)]
     words = {w: n for w, n in counts[0].items() if w != ("<s>",)}
     total, distinct = sum(words.values()), len(words)
-    rare = [n for n in words.values() if n < least]
-    unlisted = sum(rare) / len(rare) if rare else 0.0
 
     def rounded(sequence):
         n = counts[len(sequence) - 1][sequence]
-        return least * 1.5 * 2 ** math.floor(math.log2(n / least) + 1e-9) - 0.5 if n >= least else 0
+        unit = least if n >= least else 1
+        return unit * 1.5 * 2 ** math.floor(math.log2(n / unit) + 1e-9) - 0.5 if n else 0
 
     def share(n):
         return (n + 0.5) / (total + 0.5 * (distinct + 1))
@@ -48,7 +47,7 @@ def plain_scores(texts, training, least):
         t = tokens_of(text)
         base = score = known = 0
         for k in range(lm.WORDS, len(t)):
-            chance = share(rounded((t[k],)) or unlisted)
+            chance = share(rounded((t[k],)))
             for n in range(2, lm.WORDS + 1):
                 before = rounded(tuple(t[k - n + 1:k]))
                 seen = min(before, rounded(tuple(t[k - n + 1:k + 1])))
@@ -62,6 +61,7 @@ def plain_scores(texts, training, least):
 @pytest.mark.parametrize("least_share, common_share", [(2e-8, 1e-6), (2e-8, 0.02), (4e-4, 0.02)])
 def test_scores_match_exact_counts(spark, monkeypatch, least_share, common_share):
     monkeypatch.setattr(lm, "PART_LEVELS", 1000)
+    monkeypatch.setattr(lm, "PART_TOKENS", 5000)
     training = [*made_up_texts(300, 1), None, ""]
     texts = [*made_up_texts(60, 2), None, "", "unseen words", *training[:20]]
     source = spark.createDataFrame([(k, t, "") for k, t in enumerate(training)], SCHEMA)
