@@ -8,7 +8,8 @@ Instead, search widens only as far as it must:
    flats costs no more than one flat.
 2. Spots look around in a small radius first, in the grid cells that it touches.  Whoever finds
    enough there is done, as nothing outside is nearer.  The others look again in a wider radius, where
-   a cell then can't hold many alternatives for them.
+   a cell then can't hold many alternatives for them.  The denser the listings, the smaller the
+   first radius, so that the pairs to compare grow with the listings and not with their square.
 3. Cells are rows of latitude cut into columns that are at least a radius wide, fewer near the
    poles, and the last column touches the first, so the date line and the poles need no special care.
 """
@@ -22,7 +23,9 @@ from staylens.operators.ranking import top_k_per_group
 from staylens.session import shared_root
 
 EARTH_RADIUS_KM = 6371.0
-RADII_KM = (0.04, 0.2, 1.0, 5.0)
+RADII_KM = (0.00032, 0.0016, 0.008, 0.04, 0.2, 1.0, 5.0)
+TASK_SPOTS = 10_000  # spots that one task sends to the cells around them
+CROWD = 4.0  # listings in the cell of a listing, on average, that the first search may meet
 SPOT = ["latitude", "longitude", "room_type", "accommodates"]
 
 
@@ -59,27 +62,40 @@ def _size_class(accommodates: Column) -> Column:
     return F.floor(F.log2(F.greatest(accommodates, F.lit(1)))).cast("int")
 
 
+def uncrowded_radii(offered: DataFrame, radii: tuple[float, ...]) -> tuple[float, ...]:
+    """The largest radius whose cells are not crowded, and all above it; else all."""
+    cells = []
+    for at, radius in enumerate(radii):
+        row = _row(F.col("latitude"), radius)
+        cells.append(F.struct(F.lit(at).alias("at"), row.alias("row"),
+                              _column(row, F.col("longitude"), radius)[0].alias("column")))
+    crowds = (offered.select("room_type", F.inline(F.array(*cells)))
+              .groupBy("at", "row", "column", "room_type").agg(F.count(F.lit(1)).cast("double").alias("n"))
+              .groupBy("at").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("crowd")))
+    return radii[max((r["at"] for r in crowds.collect() if r["crowd"] <= CROWD), default=0):]
+
+
 def _found(asking: DataFrame, offered: DataFrame, radius: float, k: int) -> DataFrame:
     """The ``k`` nearest of ``offered`` within the radius, for each spot that asks."""
     row = _row(F.col("latitude"), radius)
     column, _ = _column(F.col("row"), F.col("longitude"), radius)
     cells = (offered.withColumn("row", row).withColumn("column", column)
              .withColumn("class", _size_class(F.col("accommodates")))
-             .select("row", "column", "class", F.col("room_type").alias("room_type2"),
+             .select("row", "column", "class", "room_type",
                      F.col("latitude").alias("latitude2"), F.col("longitude").alias("longitude2"),
                      F.col("accommodates").alias("accommodates2"), "alternative_id"))
     column, columns = _column(F.col("row"), F.col("longitude"), radius)
     around = F.array_distinct(F.array(*(F.pmod(column + step, columns) for step in (-1, 0, 1))))
-    asked = (asking.withColumn("row", F.explode(F.array(row - 1, row, row + 1)))
+    # Each spot becomes dozens of rows, so few spots are already much for a task.
+    asked = (asking.repartition(asking.count() // TASK_SPOTS + 1).withColumn("row", F.explode(F.array(row - 1, row, row + 1)))
              .withColumn("column", F.explode(around))
              .withColumn("class", F.explode(F.sequence(_size_class(F.col("accommodates")), F.lit(30)))))
     # Few classes exist, so most rows end here.
     classes = cells.select("class").distinct()
     asked = asked.join(F.broadcast(classes), "class", "left_semi")
     distance = distance_km(F.col("latitude"), F.col("longitude"), F.col("latitude2"), F.col("longitude2"))
-    pairs = (asked.join(cells, ["row", "column", "class"])
-             .where((F.col("room_type") == F.col("room_type2"))
-                    & (F.col("accommodates2") >= F.col("accommodates")))
+    pairs = (asked.join(cells, ["row", "column", "class", "room_type"])
+             .where(F.col("accommodates2") >= F.col("accommodates"))
              .withColumn("distance_km", distance).where(F.col("distance_km") <= radius)
              .select("spot", "alternative_id", "distance_km"))
     return top_k_per_group(pairs, ["spot"], [F.col("distance_km"), F.col("alternative_id")], k)
@@ -102,7 +118,7 @@ def nearby_alternatives(listings: DataFrame, k: int = 3,
     # One more than asked for, as a listing may find itself.
     offered = (top_k_per_group(placed, SPOT, [F.col("id")], k + 1)
                .select(*SPOT, F.col("id").alias("alternative_id")).checkpoint())
-    asking, results = spots, []
+    asking, results, radii = spots, [], uncrowded_radii(offered, radii)
     for radius in radii:
         found = _found(asking, offered, radius, k + 1).checkpoint()
         enough = found.where(F.col("rank") == k + 1).select("spot")

@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from staylens.operators.alternatives import EARTH_RADIUS_KM, nearby_alternatives
+from staylens.operators.alternatives import (EARTH_RADIUS_KM, RADII_KM, nearby_alternatives,
+                                             uncrowded_radii)
 
 SCHEMA = "id bigint, latitude double, longitude double, room_type string, accommodates int"
 
@@ -49,5 +50,15 @@ def test_alternatives_match_all_pairs(spark, radii):
         assert row["alternative_id"] == other
 
 
+def test_search_starts_smaller_where_listings_are_dense(spark):
+    for step, first in ((1e-6, 0.00032), (1e-4, 0.008), (1e-2, 1.0)):
+        rows = [(k, 45 + k // 40 * step, 7 + k % 40 * step, "A", 2) for k in range(1600)]
+        listings = spark.createDataFrame(rows, SCHEMA)
+        radii = uncrowded_radii(listings, RADII_KM)
+        assert radii[0] == first and radii[-1] == 5
+    got = nearby_alternatives(listings).where("id = 0").orderBy("rank").collect()
+    assert [r["alternative_id"] for r in got] == [1, 40, 41]
+
+
 def test_no_listings(spark):
     assert nearby_alternatives(spark.createDataFrame([], SCHEMA)).collect() == []
