@@ -312,7 +312,8 @@ def train(texts: DataFrame, text_column: str = "text", least_share: float = LEAS
     words = singles.where(F.col("key") != start)
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
                      F.count(F.lit(1)).alias("distinct")).first()
-    least = max(1, math.ceil(size["tokens"] * least_share))
+    # A power of two, so that levels stand for the same counts in all filters.
+    least = 1 << (max(1, math.ceil(size["tokens"] * least_share)) - 1).bit_length()
     parts = size["tokens"] // PART_TOKENS + 1
     # A sequence that wrongly looks frequent costs more than one that wrongly looks seen.
     filters = [build_filter(singles, least, 2 * probes)]

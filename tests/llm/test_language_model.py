@@ -34,11 +34,12 @@ def plain_scores(texts, training, least):
     counts = [sequences(training, n) for n in range(1, lm.WORDS + 1)]
     words = {w: n for w, n in counts[0].items() if w != ("<s>",)}
     total, distinct = sum(words.values()), len(words)
+    rare = [n for n in words.values() if n < least]
+    unlisted = sum(rare) / len(rare) if rare else 0.0
 
     def rounded(sequence):
         n = counts[len(sequence) - 1][sequence]
-        unit = least if n >= least else 1
-        return unit * 1.5 * 2 ** math.floor(math.log2(n / unit) + 1e-9) - 0.5 if n else 0
+        return least * 1.5 * 2 ** math.floor(math.log2(n / least) + 1e-9) - 0.5 if n >= least else 0
 
     def share(n):
         return (n + 0.5) / (total + 0.5 * (distinct + 1))
@@ -47,7 +48,7 @@ def plain_scores(texts, training, least):
         t = tokens_of(text)
         base = score = known = 0
         for k in range(lm.WORDS, len(t)):
-            chance = share(rounded((t[k],)))
+            chance = share(rounded((t[k],)) or unlisted)
             for n in range(2, lm.WORDS + 1):
                 before = rounded(tuple(t[k - n + 1:k]))
                 seen = min(before, rounded(tuple(t[k - n + 1:k + 1])))
@@ -69,8 +70,7 @@ def test_scores_match_exact_counts(spark, monkeypatch, least_share, common_share
     model, words = lm.train(source, "text", least_share, common_share, probes=24)
     rows = spark.createDataFrame([(k or None, t, "") for k, t in enumerate(texts)], SCHEMA)
     got = sorted(lm.score_documents(rows, model, words).collect(), key=lambda r: r["doc_id"] or 0)
-    least = max(1, math.ceil(model.tokens * least_share))
-    for row, expected in zip(got, plain_scores(texts, training, least), strict=True):
+    for row, expected in zip(got, plain_scores(texts, training, least=1), strict=True):
         assert tuple(row)[1:4] == expected[:3]
         assert tuple(row)[4:] == pytest.approx(expected[3:])
 
