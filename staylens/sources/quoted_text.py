@@ -50,22 +50,35 @@ def split_records(records: list[str]) -> list[list[str | None]]:
     return found
 
 
+def _split_plain(lines: pa.Array) -> pa.Array:
+    """Fields of lines without quotes, as ``split_records`` gives them."""
+    fields = pc.split_pattern(lines, "\t")
+    texts = fields.values
+    return pa.ListArray.from_arrays(fields.offsets, pc.if_else(
+        pc.equal(pc.binary_length(texts), 0), pa.scalar(None, texts.type), texts))
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(
-        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"))
+        "value", F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"))
+
 
+def _blocks_inside_quotes(lines: DataFrame) -> tuple[dict[tuple[int, int], tuple[bool, str]], bool]:
+    """For each block of each file, whether it starts inside a quoted field, and the file's name.
 
-def _blocks_inside_quotes(lines: DataFrame) -> dict[tuple[str, int], bool]:
-    """For each block of each file, whether it starts inside a quoted field.
+    The second result is whether any block ends inside one.
 
     The driver holds one entry for each block, as it does to schedule the scan.
     """
     quotes = F.length("value") - F.length(F.translate("value", '"', ""))
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    odd = (lines.groupBy("path", "block").agg(F.sum(quotes).alias("quotes"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    odd = (lines.groupBy("file", "block")
+           .agg(F.sum(quotes).alias("quotes"), F.first("file_name").alias("file_name"))
            .withColumn("before", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1))
-    return {(row["path"], row["block"]): row["before"] for row in odd.collect()}
+    rows = odd.collect()
+    return ({(row["file"], row["block"]): (row["before"], row["file_name"]) for row in rows},
+            any((row["before"] + row["quotes"]) % 2 for row in rows))
 
 
 def read_records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
@@ -75,9 +88,11 @@ def read_records(spark: SparkSession, path: str, header: list[str]) -> DataFrame
     one record.
     """
     lines = _lines(spark, path)
-    inside = spark.sparkContext.broadcast(_blocks_inside_quotes(lines))
+    starts_inside, any_cut = _blocks_inside_quotes(lines)
+    inside = spark.sparkContext.broadcast(starts_inside)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+        """Fields of the ``whole`` records of each block, or else the pieces at its ends."""
         current, file_name, open_lines, head = None, "", [], False
 
         def piece(text: list[str], part: int, starts: bool) -> pa.RecordBatch:
@@ -86,30 +101,37 @@ def read_records(spark: SparkSession, path: str, header: list[str]) -> DataFrame
                 "text": "\n".join(text), "fields": None}], schema=SCHEMA)
 
         for batch in batches:
-            place = [*zip(batch.column(1).to_pylist(), batch.column(3).to_pylist())]
-            cuts = [0, *(k for k in range(1, len(place)) if place[k] != place[k - 1]), len(place)]
+            files, blocks = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            cuts = np.flatnonzero((np.diff(files) != 0) | (np.diff(blocks) != 0)) + 1
+            cuts = [0, *cuts.tolist(), len(blocks)]
             for begin, end in zip(cuts, cuts[1:]):
                 if begin == end:
                     continue
-                if place[begin] != current:
-                    if open_lines:  # goes on in the next block
+                place = (int(files[begin]), int(blocks[begin]))
+                if place != current:
+                    if open_lines and not whole:  # goes on in the next block
                         yield piece(open_lines, 0 if head else 1, not head)
-                    current, file_name = place[begin], batch.column(2)[begin].as_py()
-                    if current not in inside.value:
-                        raise RuntimeError(f"{current[0]} was cut differently by the second scan")
-                    open_lines, head = [], inside.value[current]
+                    if place not in inside.value:
+                        raise RuntimeError(f"{path} was cut differently by the second scan")
+                    current, open_lines, (head, file_name) = place, [], inside.value[place]
                     expects_header, is_open = current[1] == 0, head
                 value = batch.column(0).slice(begin, end - begin)
                 quotes = pc.count_substring(value, '"').to_numpy(zero_copy_only=False)
                 closed = (np.cumsum(quotes) + is_open) % 2 == 0
+                # Most lines are records without quotes; they need no parser.
+                plain = (quotes == 0) & closed & ~pc.match_substring(value, "\r").to_numpy(
+                    zero_copy_only=False)
+                plain[0] &= not expects_header
+                simple, value = value.filter(pa.array(plain)), value.filter(pa.array(~plain))
+                closed = closed[~plain]
                 texts, start, records = value.to_pylist(), 0, []
                 for stop in np.flatnonzero(closed).tolist():
                     if open_lines or head:
                         record = "\n".join([*open_lines, *texts[start:stop + 1]])
-                        if head:  # began in an earlier block
-                            yield piece([record], 0, False)
-                        else:
+                        if not head:
                             records.append(record)
+                        elif not whole:  # began in an earlier block
+                            yield piece([record], 0, False)
                         open_lines, head = [], False
                     else:
                         records.append(texts[stop] if stop == start
@@ -117,20 +139,23 @@ def read_records(spark: SparkSession, path: str, header: list[str]) -> DataFrame
                     start = stop + 1
                 open_lines += texts[start:]
                 is_open = bool(open_lines) or head
+                if not whole:
+                    continue
                 fields = split_records(records)
                 if expects_header and fields:
                     if fields[0] != header:
                         raise ValueError(f"{file_name} has another header than {header}")
                     fields, expects_header = fields[1:], False
-                count = len(fields)
-                yield pa.record_batch([
-                    pa.array([file_name] * count, pa.string()), pa.array(fields, SCHEMA.field(1).type),
-                    *(pa.nulls(count, field.type) for field in list(SCHEMA)[2:])], schema=SCHEMA)
-        if open_lines:
+                for found in (pa.array(fields, SCHEMA.field(1).type), _split_plain(simple)):
+                    yield pa.record_batch([pa.repeat(file_name, len(found)), found],
+                                          names=["file_name", "fields"])
+        if open_lines and not whole:
             yield piece(open_lines, 0 if head else 1, not head)
 
-    cut_up = lines.mapInArrow(cut, PIECE)
-    whole = cut_up.where("text IS NULL").select("file_name", "fields")
+    lines = lines.drop("file_name")
+    records = lines.mapInArrow(lambda batches: cut(batches, True), RECORD)
+    if not any_cut:
+        return records
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,8 +165,8 @@ def read_records(spark: SparkSession, path: str, header: list[str]) -> DataFrame
 
     # At most two pieces for each block.
     order = Window.partitionBy("file_name").orderBy("block", "part")
-    pieces = cut_up.where("text IS NOT NULL").withColumn(
+    pieces = lines.mapInArrow(lambda batches: cut(batches, False), PIECE).withColumn(
         "record", F.sum(F.col("starts").cast("int")).over(order))
     joined = pieces.groupBy("file_name", "record").agg(F.array_join(F.transform(F.sort_array(
         F.collect_list(F.struct("block", "part", "text"))), lambda p: p["text"]), "\n").alias("text"))
-    return whole.unionByName(joined.select("file_name", "text").mapInArrow(parse, RECORD))
+    return records.unionByName(joined.select("file_name", "text").mapInArrow(parse, RECORD))

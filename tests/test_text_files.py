@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from staylens.sources.quoted_text import read_records
 from staylens.sources.tables import LISTING_LINES, load
 from staylens.sources.text_files import CALENDAR_SCHEMA, read_export_lines, read_tsv_table
 from tests.compare import assert_same_rows
@@ -144,3 +145,12 @@ def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, scratch):
         assert table.rejected.isEmpty()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+
+
+def test_text_without_broken_records_is_cut_once(spark, tmp_path, capsys):
+    (tmp_path / "a.tsv").write_text('a\tb\n1\t\n\n\t""\n"x ""y"""\tz\n')
+    records = read_records(spark, str(tmp_path), ["a", "b"])
+    assert sorted(map(str, (r["fields"] for r in records.collect()))) == sorted(map(str, (
+        ["1", None], [None], [None, ""], ['x "y"', "z"])))
+    records.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
