@@ -9,8 +9,6 @@ errors:
    a reader probes level after level until one is missing.
 2. Sequences that make up a fixed share of all words are frequent.  Their levels add up to at
    most one over that share, for any corpus, so their filters are small and are broadcast.
-   They are built one length at a time: a sequence can only be frequent if the two shorter ones in
-   it are, so others aren't counted here.
 3. All other sequences, down to those seen once, are in a filter that grows with the corpus.  It is
    cut into parts by key.  No worker reads it whole: texts are scored in slices, and each slice
    sends its keys to the parts and gets their levels back.
@@ -27,6 +25,7 @@ import math
 import os
 import secrets
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +35,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm import text as tx
 from staylens.llm.training import fold
-from staylens.session import new_work_dir
+from staylens.session import new_work_dir, without_old_shuffles
 from staylens.sources.tables import load
 
 WORDS = 3  # length of the longest sequences
@@ -47,7 +46,9 @@ PART_LEVELS = 1 << 20  # levels in a part of a filter, about; a part is built by
 PART_TOKENS = 1 << 22  # places in the corpus whose sequences are counted by one task, about
 CONTEXT_WEIGHT = 4.0  # how often a context must be seen to weigh as much as the shorter one
 SLICE_BYTES = 1 << 22
+SLICES_COUNTED = 4  # slices whose words are counted together; common words are then sent less often
 
+_MASKS = np.left_shift(1, np.arange(8)).astype(np.uint8)
 START, END = (tx.mix(np.array([n], np.uint64))[0] for n in (101, 102))
 
 
@@ -92,26 +93,33 @@ class Filter(NamedTuple):
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Highest level of each key that is there with all levels below it; 0 if none."""
         found = np.zeros(len(keys), np.int64)
-        left, level = np.flatnonzero(self.holds(keys)), 1
+        left, level = self._holding(keys, 1), 1
         while len(left):
             found[left] = level
             level += 1
-            for probe in range(self.probes):
-                left = left[self._set(keys[left], level, probe)]
+            left = left[self._holding(keys[left], level)]
         return found
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key is there at all."""
         found = np.zeros(len(keys), bool)
-        left = np.arange(len(keys) if len(self.bits) else 0)
-        for probe in range(self.probes):
-            left = left[self._set(keys[left], 1, probe)]
-        found[left] = True
+        found[self._holding(keys, 1)] = True
         return found
 
-    def _set(self, keys: np.ndarray, level: int, probe: int) -> np.ndarray:
-        part, bit = _places(keys, level, probe, *self.bits.shape)
-        return self.bits[part, bit >> 3] >> (bit & 7) & 1 == 1
+    def _holding(self, keys: np.ndarray, level: int) -> np.ndarray:
+        """Numbers of the keys that have all bits of a level."""
+        parts, size = self.bits.shape
+        left = np.arange(len(keys) if parts else 0)
+        if not len(left):
+            return left
+        bits, start = self.bits.reshape(-1), _part(keys, parts) * size
+        place, step = _places(keys, level)
+        for _ in range(self.probes):
+            bit = _part(place, size * 8)
+            there = np.flatnonzero(bits[start + (bit >> 3)] & _MASKS[bit & 7])
+            left, start, step = left[there], start[there], step[there]
+            place = place[there] + step
+        return left
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         return _middle(self.levels(keys), self.least)
@@ -122,11 +130,13 @@ def _middle(level: np.ndarray, least: int) -> np.ndarray:
     return np.where(level > 0, least * 1.5 * 2.0 ** (level - 1.0) - 0.5, 0.0)
 
 
-def _places(keys: np.ndarray, level: int, probe: int, parts: int, size: int
-            ) -> tuple[np.ndarray, np.ndarray]:
-    """Part of each key, and the bit in it for a level and probe."""
-    mixed = tx.mix(keys + np.uint64(256 * level + probe))
-    return _part(keys, parts), _part(mixed, size * 8)
+def _places(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place of the first bit for a level, as a 64-bit fraction of its part, and the step to each next one.
+
+    The step is made of the lower half of the same hash, so all probes need only one.
+    """
+    place = tx.mix(keys + np.uint64(256 * level))
+    return place, place << np.uint64(32)
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -137,10 +147,12 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
 def _fill(keys: np.ndarray, levels: np.ndarray, size: int, probes: int) -> bytes:
     """A part of a filter with all levels up to each key's own."""
     bits = np.zeros(size * 8, bool)
-    for level in range(1, int(levels.max()) + 1):
+    for level in range(1, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        for probe in range(probes):
-            bits[_places(keys, level, probe, 1, size)[1]] = True
+        place, step = _places(keys, level)
+        for _ in range(probes):
+            bits[_part(place, size * 8)] = True
+            place += step
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -180,6 +192,11 @@ def _short(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> half) * parts + ((keys & low) * parts >> half)) & low
 
 
+def _reduced(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Scrambled part and ``_short`` of each key, by which frequent sequences are known."""
+    return tx.mix(_part(keys, parts).view(np.uint64) << np.uint64(32) | _short(keys, parts))
+
+
 def _ranges(keys: np.ndarray, parts: int) -> list[tuple[int, slice]]:
     """Each part that sorted keys fall into, and where its keys are."""
     part = _part(keys, parts)
@@ -205,64 +222,41 @@ def _merge(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _count_words(texts: DataFrame) -> DataFrame:
     """``key`` and ``n`` of every single token, and of the start mark."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.slices(batches, "text", SLICE_BYTES):
-            keys, counts = np.unique(token_sequences(tx.texts_of(batch.column(0))).keys(1),
-                                     return_counts=True)
+        for some in batched(tx.slices(batches, "text", SLICE_BYTES), SLICES_COUNTED):
+            keys, counts = np.unique(np.concatenate([
+                token_sequences(tx.texts_of(batch.column(0))).keys(1) for batch in some]), return_counts=True)
             yield pa.record_batch([keys.view(np.int64), counts], names=["key", "n"])
 
     return (texts.mapInArrow(run, "key bigint, n bigint").groupBy("key")
             .agg(F.sum("n").alias("n")))
 
 
-def _count_sequences(texts: DataFrame, length: int, shorter: Filter, parts: int) -> DataFrame:
-    """``key`` and ``n`` of the frequent sequences of a length.
+def _count_sequences(texts: DataFrame, least: int, parts: int, probes: int) -> DataFrame:
+    """Counts of the sequences of every length, by ``part``.
 
-    Only those are counted whose shorter parts pass the filter before.  Each slice of texts sends
-    its sorted keys and counts in packed form, one row for each of ``parts`` key ranges.
+    Sequences seen at least ``least`` times are listed in ``keys`` (as ``_reduced`` gives them) and
+    ``counts``; ``bits`` is a filter for all others.  Each slice of texts sends its sorted keys and
+    counts in packed form, one row for each of ``parts`` key ranges.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(shorter)
-    least = shorter.least
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.slices(batches, "text", SLICE_BYTES):
-            found = token_sequences(tx.texts_of(batch.column(0)))
-            frequent = shared.value.holds(found.keys(length - 1))
-            # What ends at an earlier start mark is always there.
-            before = np.append(True, frequent[:-1]) | ~found.is_token
-            keys, counts = np.unique(found.keys(length)[frequent & before], return_counts=True)
-            yield _packed([(part, _pack(keys[at]), counts[at].astype(np.int32).tobytes())
-                           for part, at in _ranges(keys, parts)])
-
-    def merge(rows: pa.Table) -> pa.Table:
-        keys, n = _merge(rows)
-        return pa.table({"key": keys[n >= least].view(np.int64), "n": n[n >= least]})
-
-    return (texts.mapInArrow(run, "part bigint, steps binary, counts binary").groupBy("part")
-            .applyInArrow(merge, "key bigint, n bigint"))
-
-
-def _filter_rest(texts: DataFrame, filters: list[Filter], parts: int, probes: int) -> DataFrame:
-    """``part`` and ``bits`` of a filter for all sequences that are in none of ``filters``."""
-    shared = texts.sparkSession.sparkContext.broadcast(filters)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, "text", SLICE_BYTES):
             found = token_sequences(tx.texts_of(batch.column(0)))
-            for number, frequent in enumerate(shared.value):
+            for number in range(WORDS):
                 keys, counts = np.unique(found.keys(number + 1), return_counts=True)
-                rest = ~frequent.holds(keys)
-                keys, counts = keys[rest], counts[rest].astype(np.int32)
-                yield _packed([(number * parts + part, _pack(_short(keys[at], parts)), counts[at].tobytes())
+                yield _packed([(number * parts + part, _pack(_short(keys[at], parts)),
+                                counts[at].astype(np.int32).tobytes())
                                for part, at in _ranges(keys, parts)])
 
     def build(rows: pa.Table) -> pa.Table:
         keys, n = _merge(rows)
-        levels = np.frexp(n)[1]  # bits of each count
-        bits = _fill(keys << np.uint64(32), levels, _part_size(levels.sum(), probes), probes)
-        return pa.table({"part": rows["part"][:1], "bits": pa.array([bits])})
+        frequent, part = n >= least, rows["part"][0].as_py()
+        levels = np.frexp(n[~frequent])[1]  # bits of each count
+        bits = _fill(keys[~frequent] << np.uint64(32), levels, _part_size(levels.sum(), probes), probes)
+        listed = tx.mix(keys[frequent] | np.uint64(part % parts << 32)).view(np.int64)
+        return pa.table({"part": [part], "bits": [bits], "keys": [listed], "counts": [n[frequent]]})
 
     return (texts.mapInArrow(run, "part bigint, steps binary, counts binary").groupBy("part")
-            .applyInArrow(build, "part bigint, bits binary"))
+            .applyInArrow(build, "part bigint, bits binary, keys array<bigint>, counts array<bigint>"))
 
 
 def build_filter(counts: DataFrame, least: int, probes: int = PROBES) -> Filter:
@@ -291,6 +285,7 @@ def build_filter(counts: DataFrame, least: int, probes: int = PROBES) -> Filter:
     return Filter(bits, least, probes)
 
 
+@without_old_shuffles
 def train(texts: DataFrame, text_column: str = "text", least_share: float = LEAST_SHARE,
           common_share: float = COMMON_SHARE, probes: int = PROBES) -> tuple[Model, DataFrame]:
     """Count the sequences of all texts; returns the model and the exact counts of single words.
@@ -303,11 +298,8 @@ def train(texts: DataFrame, text_column: str = "text", least_share: float = LEAS
     spark, work = texts.sparkSession, new_work_dir(texts.sparkSession, "language-model")
     texts = texts.select(F.col(text_column).alias("text"))
 
-    def stored(counts: DataFrame, name: str) -> DataFrame:
-        counts.write.parquet(os.path.join(work, name))
-        return spark.read.schema("key bigint, n bigint").parquet(os.path.join(work, name))
-
-    singles = stored(_count_words(texts), "1")
+    _count_words(texts).write.parquet(os.path.join(work, "words"))
+    singles = spark.read.schema("key bigint, n bigint").parquet(os.path.join(work, "words"))
     start = F.lit(int(tx.mix(np.array([START]))[:1].view(np.int64)[0]))
     words = singles.where(F.col("key") != start)
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
@@ -315,13 +307,15 @@ def train(texts: DataFrame, text_column: str = "text", least_share: float = LEAS
     # A power of two, so that levels stand for the same counts in all filters.
     least = 1 << (max(1, math.ceil(size["tokens"] * least_share)) - 1).bit_length()
     parts = size["tokens"] // PART_TOKENS + 1
+    rest = os.path.join(work, "sequences")
+    _count_sequences(texts, least, parts, probes).write.parquet(rest)
+    frequent = (spark.read.schema("part bigint, keys array<bigint>, counts array<bigint>").parquet(rest)
+                .select(F.floor(F.col("part") / parts).alias("number"),
+                        F.explode(F.arrays_zip("keys", "counts")).alias("one"))
+                .select("number", F.col("one.keys").alias("key"), F.col("one.counts").alias("n")))
     # A sequence that wrongly looks frequent costs more than one that wrongly looks seen.
-    filters = [build_filter(singles, least, 2 * probes)]
-    for length in range(2, WORDS + 1):
-        counts = _count_sequences(texts, length, filters[-1], parts)
-        filters.append(build_filter(stored(counts, str(length)), least, 2 * probes))
-    rest = os.path.join(work, "rest")
-    _filter_rest(texts, filters, parts, probes).write.parquet(rest)
+    filters = [build_filter(frequent.where(F.col("number") == number), least, 2 * probes)
+               for number in range(WORDS)]
 
     common = words.where(F.col("n") >= size["tokens"] * common_share).toArrow().sort_by("key")
     return Model(filters, rest, parts, probes, size["tokens"], size["distinct"],
@@ -344,7 +338,7 @@ def log_probabilities(found: Sequences, words: np.ndarray, word: np.ndarray, mod
     seen = chance = np.zeros(0)
     for length, frequent in enumerate(model.filters, 1):
         keys, key = (words, word) if length == 1 else np.unique(found.keys(length), return_inverse=True)
-        counts = frequent.counts(keys)
+        counts = frequent.counts(_reduced(keys, model.parts))
         rest = np.flatnonzero(counts == 0)
         counts[rest], levels = _middle(levels[:len(rest)], 1), levels[len(rest):]
         if length == 1:
@@ -375,7 +369,7 @@ def _look_up(texts: DataFrame, model: Model) -> DataFrame:
                 for length, frequent in enumerate(filters.value):
                     keys = np.sort(found.keys(length + 1))
                     keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
-                    keys = keys[~frequent.holds(keys)]
+                    keys = keys[~frequent.holds(_reduced(keys, parts))]
                     packed += [(length * parts + part, _pack(_short(keys[at], parts)))
                                for part, at in _ranges(keys, parts)]
                 yield pa.record_batch([
@@ -405,6 +399,7 @@ def _look_up(texts: DataFrame, model: Model) -> DataFrame:
             .applyInArrow(answer, "slice bigint, first bigint, part bigint, levels binary"))
 
 
+@without_old_shuffles
 def score_documents(documents: DataFrame, model: Model, words: DataFrame,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every whole text with the results of ``train``; one output row for each input row.

@@ -12,8 +12,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution to coalesce small shuffle
 # partitions, split skewed join partitions and turn joins with a small side
@@ -67,3 +69,25 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder path under the shared root for one run of a job."""
     return os.path.join(shared_root(spark), "staylens", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def without_old_shuffles(job: Callable) -> Callable:
+    """Let each query that a job runs delete its shuffle files when it ends.
+
+    Spark otherwise keeps them until the driver collects garbage, so the disks hold those of all steps
+    at once.  This suits jobs that store each step and read it back.  The job's first argument is
+    a DataFrame; its session's own setting returns afterwards.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    @wraps(job)
+    def run(rows: DataFrame, *args, **kwargs):
+        conf = rows.sparkSession.conf
+        before = conf.get(setting, "false")
+        conf.set(setting, "true")
+        try:
+            return job(rows, *args, **kwargs)
+        finally:
+            conf.set(setting, before)
+
+    return run
