@@ -64,6 +64,13 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"))
 
 
+def _count_quotes(lines: DataFrame) -> DataFrame:
+    """Number of ``quotes`` in each block of each file."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    # The name is a key, as an aggregate of texts would sort all lines.
+    return lines.groupBy("file", "file_name", "block").agg(F.sum(quotes).alias("quotes"))
+
+
 def _blocks_inside_quotes(lines: DataFrame) -> tuple[dict[tuple[int, int], tuple[bool, str]], bool]:
     """For each block of each file, whether it starts inside a quoted field, and the file's name.
 
@@ -71,11 +78,9 @@ def _blocks_inside_quotes(lines: DataFrame) -> tuple[dict[tuple[int, int], tuple
 
     The driver holds one entry for each block, as it does to schedule the scan.
     """
-    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    odd = (lines.groupBy("file", "block")
-           .agg(F.sum(quotes).alias("quotes"), F.first("file_name").alias("file_name"))
-           .withColumn("before", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1))
+    odd = _count_quotes(lines).withColumn(
+        "before", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
     rows = odd.collect()
     return ({(row["file"], row["block"]): (row["before"], row["file_name"]) for row in rows},
             any((row["before"] + row["quotes"]) % 2 for row in rows))
